@@ -1,0 +1,41 @@
+"""The options of a request to the station feed, applied to stored data."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dockcast.defaults import FEED_PAGE_SIZE, LOCAL_ZONE, MUNICIPALITY
+from dockcast.operators import selections
+from dockcast.operators.snapshots import newest_records
+from dockcast.operators.updates import COUNTS
+from dockcast.sources import tables
+
+_IDENTITY = ("reading_id", "stationcode", "duedate")
+
+
+def installed_paris_readings(
+    spark: SparkSession, data_dir: str, municipality: str = MUNICIPALITY, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """The readings of the municipality's installed stations, with their times in local time."""
+    installed = selections.installed_in(tables.station_readings(spark, data_dir), municipality)
+    return selections.with_local_time(installed, zone).select(
+        *_IDENTITY, "local_time", "utc_offset_minutes", *COUNTS
+    )
+
+
+def newest_readings(
+    spark: SparkSession, data_dir: str, municipality: str = MUNICIPALITY, count: int = FEED_PAGE_SIZE
+) -> DataFrame:
+    """The most recently updated readings of the municipality's installed stations."""
+    installed = selections.installed_in(tables.station_readings(spark, data_dir), municipality)
+    return selections.newest(installed.select(*_IDENTITY, *COUNTS), count)
+
+
+def newest_records_per_snapshot(
+    spark: SparkSession, data_dir: str, municipality: str = MUNICIPALITY, count: int = FEED_PAGE_SIZE
+) -> DataFrame:
+    """Each landed response's newest records of the municipality's installed stations."""
+    return newest_records(tables.station_responses(spark, data_dir), municipality, count)
+
+
+def station_facet_counts(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Station readings per name, flag, municipality and local day."""
+    return selections.facet_counts(tables.station_readings(spark, data_dir), zone=zone)
