@@ -37,13 +37,16 @@ def merged_sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in PAIR_SUMS]
 
 
+def _cross(a: str, b: str, c: str, d: str) -> Column:
+    """``a * b - c * d``, rounded only after the subtraction."""
+    exact = F.try_subtract(F.try_multiply(a, b), F.try_multiply(c, d))
+    beyond_38_digits = F.col(a).cast("double") * F.col(b) - F.col(c).cast("double") * F.col(d)
+    return F.coalesce(exact.cast("double"), beyond_38_digits)
+
+
 def _comoment(a: str, b: str) -> Column:
     """The covariance of ``a`` and ``b`` times the squared number of pairs."""
-    pairs, products = F.col("pairs"), F.col(f"sum_{a}{b}")
-    sum_a, sum_b = F.col(f"sum_{a}"), F.col(f"sum_{b}")
-    exact = F.try_subtract(F.try_multiply(pairs, products), F.try_multiply(sum_a, sum_b))
-    beyond_38_digits = pairs * products.cast("double") - sum_a.cast("double") * sum_b
-    return F.coalesce(exact.cast("double"), beyond_38_digits)
+    return _cross("pairs", f"sum_{a}{b}", f"sum_{a}", f"sum_{b}")
 
 
 def slope() -> Column:
@@ -54,9 +57,9 @@ def slope() -> Column:
 def line_fit() -> list[Column]:
     """``pearson_r``, ``slope`` and ``intercept`` from a row of :data:`PAIR_SUMS`."""
     spread = F.sqrt(_comoment("x", "x") * _comoment("y", "y"))
-    level = F.col("sum_y").cast("double") - slope() * F.col("sum_x").cast("double")
+    level = _cross("sum_y", "sum_xx", "sum_x", "sum_xy")
     return [
         F.try_divide(_comoment("x", "y"), spread).alias("pearson_r"),
         slope().alias("slope"),
-        F.try_divide(level, "pairs").alias("intercept"),
+        F.try_divide(level, _comoment("x", "x")).alias("intercept"),
     ]

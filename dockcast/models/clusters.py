@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.defaults import LOCAL_ZONE
+from dockcast.functions.literals import matrix_literal, no_rows
 from dockcast.functions.times import local_hour
 from dockcast.operators.series import STATION, with_occupancy
-from dockcast.storage.frames import no_rows
 from dockcast.storage.scratch import materialize
 
 HOURS_OF_DAY = 24
@@ -60,7 +60,7 @@ def cluster_profiles(
     groups = sorted(groups.collect(), key=lambda group: group["least"])
 
     cluster = F.array_position(F.lit([group["group"] for group in groups]), F.col("group")) - 1
-    centre = F.lit([group["centre"] for group in groups])[F.col("cluster")]
+    centre = matrix_literal(group["centre"] for group in groups)[F.col("cluster")]
     gaps = F.zip_with("profile", centre, lambda own, mean: (own - mean) * (own - mean))
     return assigned.withColumn("cluster", cluster.cast("int")).select(
         *STATION,

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.defaults import LOCAL_ZONE, WEATHER_FACTORS
+from dockcast.functions.literals import literal_rows, matrix_literal
 from dockcast.functions.times import local_hour, local_weekday
 from dockcast.operators.joins import with_hourly_weather
 from dockcast.operators.series import STATION, with_occupancy
-from dockcast.storage.frames import literal_rows
 from dockcast.storage.scratch import materialize
 
 HOURS_OF_WEEK = 168
@@ -44,9 +44,9 @@ def adjusted_weather_effects(
             *(F.col(name).cast("double") for name in variables),
         )
     )
-    products = _cross_products(rows, variables)
+    products, means = _cross_products(rows, variables)
     count = int(products.diagonal()[:HOURS_OF_WEEK].sum())
-    solution = _solve(products, _station_products(rows, variables)) if count else None
+    solution = _solve(products, _station_products(rows, variables, means)) if count else None
     coefficients = [None] * len(factors) if solution is None else solution.tolist()
     return literal_rows(
         updates.sparkSession,
@@ -55,36 +55,43 @@ def adjusted_weather_effects(
     )
 
 
-def _cross_products(rows: DataFrame, variables: Sequence[str]) -> np.ndarray:
-    """Z'Z, where Z holds an indicator for each hour of the week and then the variables."""
+def _cross_products(rows: DataFrame, variables: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Z'Z, and the variables' means in each hour of the week.
+
+    Z holds an indicator for each hour of the week, and then the variables as measured from those
+    means. That shift changes no coefficient, and keeps a huge level from drowning small variation.
+    """
     per_hour = rows.groupBy("hour_of_week").agg(
         F.count("*"),
-        F.array(*(F.sum(name) for name in variables)),
-        F.array(*(F.sum(F.col(a) * F.col(b)) for a in variables for b in variables)),
+        F.array(*map(F.avg, variables)),
+        F.array(*(F.min(name) < F.max(name) for name in variables)),
+        F.array(*(F.array(*(F.covar_pop(*sorted([a, b])) for a in variables)) for b in variables)),
     )
     size, rest = HOURS_OF_WEEK + len(variables), slice(HOURS_OF_WEEK, None)
-    matrix = np.zeros((size, size))
-    for hour, count, sums, products in sorted(per_hour.collect()):
-        matrix[hour, hour] = count
-        matrix[hour, rest] = matrix[rest, hour] = sums
-        matrix[rest, rest] += np.reshape(products, (len(variables), -1))
-    return matrix
+    matrix, means = np.zeros((size, size)), np.zeros((HOURS_OF_WEEK, len(variables)))
+    for hour, count, mean, varies, covariances in sorted(per_hour.collect()):
+        matrix[hour, hour], means[hour] = count, mean
+        matrix[rest, rest] += count * np.array(covariances) * np.outer(varies, varies)
+    return matrix, means
 
 
-def _station_products(rows: DataFrame, variables: Sequence[str]) -> np.ndarray:
+def _station_products(rows: DataFrame, variables: Sequence[str], means: np.ndarray) -> np.ndarray:
     """The part of Z'Z that the station means account for: the sum of s s' / n over the stations.
 
     Here s is the sum of a station's rows of Z, and n is their number.
     """
-    sums = [F.sum(name).alias(name) for name in variables]
+    hour_means = matrix_literal(means)[F.col("hour_of_week")]
     stations = (
         rows.groupBy(*STATION, "hour_of_week")
-        .agg(F.count("*").alias("rows"), *sums)
+        .agg(
+            F.count("*").alias("rows"),
+            *(F.sum(F.col(name) - hour_means[i]).alias(name) for i, name in enumerate(variables)),
+        )
         .groupBy(*STATION)
         .agg(
             F.map_from_entries(F.collect_list(F.struct("hour_of_week", "rows"))).alias("by_hour"),
             F.sum("rows").alias("total"),
-            *sums,
+            *(F.sum(name).alias(name) for name in variables),
         )
     )
     hour_counts = F.transform(

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.defaults import LOCAL_ZONE, WEATHER_FACTORS
+from dockcast.functions.literals import no_rows, rows_literal
 from dockcast.functions.measures import BAND_WIDTHS, band_start, sky_state
 from dockcast.functions.times import DAY, hour_start, local_hour, local_weekend, period_number
 from dockcast.models.scoring import credible_weather
 from dockcast.operators.series import with_occupancy
-from dockcast.storage.frames import no_rows
 from dockcast.storage.scratch import materialize
 
 # The sky states of the weather feed. Anything else is taken as unknown.
@@ -44,7 +44,7 @@ def factor_importance(
     """
     examples = materialize(_hourly_examples(updates, hours, zone))
     held_out = F.pmod(period_number("hour_start", DAY), F.lit(held_out_every)) == 0
-    if 0 in examples.agg(F.count_if(held_out), F.count_if(~held_out)).first():
+    if not all(examples.agg(F.count_if(held_out), F.count_if(~held_out)).first()):
         return no_rows(updates.sparkSession, _SCHEMA)
 
     forest = RandomForestRegressor(
@@ -132,8 +132,8 @@ def _levels(examples: DataFrame) -> list[tuple[str, str, float | None, float]]:
 
 def _at_every_level(rows: DataFrame, levels: list[tuple]) -> DataFrame:
     """A copy of each row for each level, in which that level's factor is set to it."""
-    structs = F.array(*(F.struct(*map(F.lit, level)) for level in levels))
-    copies = rows.select("*", F.inline(structs).alias("factor", "level", "value", "share"))
+    listed = rows_literal(levels, "factor STRING, level STRING, value DOUBLE, share DOUBLE")
+    copies = rows.select("*", F.inline(listed))
     replacements = {"sky": "level"} | dict.fromkeys(WEATHER_FACTORS, "value")
     return copies.withColumns(
         {

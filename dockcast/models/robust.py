@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.defaults import WEATHER_FACTORS
+from dockcast.functions.literals import literal_rows, matrix_literal
 from dockcast.functions.times import hour_start
 from dockcast.models.linear import least_squares
 from dockcast.schemas import BIKES
-from dockcast.storage.frames import literal_rows
 from dockcast.storage.scratch import materialize
 
 # Newton's move ends the search once the outliers are known, but may overshoot before that. The
@@ -125,7 +125,7 @@ def _trials_over(
         return matrix
 
     def evaluate(candidates: list[np.ndarray]) -> list[_Trial]:
-        listed = F.lit([candidate.tolist() for candidate in candidates])
+        listed = matrix_literal(candidates)
         results = (
             cells.select("*", F.posexplode(listed).alias("index", "candidate"))
             .withColumn("residual", F.col(BIKES) - fitted)

@@ -49,7 +49,7 @@ def stream_running_weather_relation(
     folder = work_folder(spark, "running-relation", output)
     topic, table = tables.station_topic(data_dir), join(folder, "table")
     read_weather = partial(tables.weather_readings, data_dir=data_dir)
-    start_relation(spark, topic, read_weather, table, Run.inside(folder)).awaitTermination()
+    start_relation(spark, topic, table, Run.inside(folder), read_weather).awaitTermination()
     return relation_table(table).read(spark)
 
 

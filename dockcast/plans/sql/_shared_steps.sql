@@ -54,8 +54,8 @@ hours AS (
 
 hour_factors AS (
     SELECT hour_start, factor,
-           CASE factor WHEN 'temperature' THEN temperature WHEN 'wind' THEN wind
-                       ELSE humidity END AS x
+           CAST(CASE factor WHEN 'temperature' THEN temperature WHEN 'wind' THEN wind
+                            ELSE humidity END AS HUGEINT) AS x
     FROM hours, factors
     WHERE x IS NOT NULL
 ),

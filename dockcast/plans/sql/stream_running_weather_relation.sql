@@ -4,8 +4,10 @@ WITH paired AS (
 )
 SELECT municipality, factor, count(*) AS pairs,
        CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) END AS pearson_r,
-       CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS slope,
-       CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS intercept
+       (count(x) * sum(x * y) - sum(x) * sum(y))
+           / nullif(count(x) * sum(x * x) - sum(x) * sum(x), 0) AS slope,
+       (sum(y) * sum(x * x) - sum(x) * sum(x * y))
+           / nullif(count(x) * sum(x * x) - sum(x) * sum(x), 0) AS intercept
 FROM paired
 WHERE municipality IS NOT NULL AND y IS NOT NULL AND factor <> 'humidity'
 GROUP BY municipality, factor

@@ -3,10 +3,29 @@
 from pyspark.sql import DataFrame
 
 from dockcast.storage.files import Folder
-from dockcast.storage.frames import format_options, write_partitioned
+from dockcast.storage.frames import write_partitioned
 
 CURRENT = "current"
 
+_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+# File format -> the options with which it reads back exactly what it wrote.
+FORMATS = {
+    "parquet": {},
+    "json": _EXACT_TIMES,
+    "csv": {
+        **_EXACT_TIMES,
+        "header": "true",
+        "escape": '"',
+        "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+}
+
+# Without a marker for null that never occurs, the CSV reader takes quoted empty text for null too.
+_READ_OPTIONS = {"nullValue": "\0"}
+
 
 def export_table(
     rows: DataFrame, folder: str, partition_by: str | None = None, file_format: str = "parquet"
@@ -16,15 +35,15 @@ def export_table(
     A rerun replaces the export, and only once the new one is complete. The one before it is kept
     under ``<folder>/_previous``.
     """
-    spark, options = rows.sparkSession, format_options(file_format)
+    spark, options = rows.sparkSession, FORMATS[file_format]
 
     def write(path: str) -> None:
         if partition_by:
-            write_partitioned(rows, partition_by, path, file_format)
+            write_partitioned(rows, partition_by, path, file_format, **options)
         else:
-            rows.write.format(file_format).options(**options).save(path)
+            rows.write.save(path, file_format, **options)
 
     target = Folder(spark, folder)
     target.publish(CURRENT, write)
-    reader = spark.read.format(file_format).options(**options).schema(rows.schema)
-    return reader.load(target.join(CURRENT)).select(*rows.columns)
+    reader = spark.read.options(**options, **_READ_OPTIONS)
+    return reader.load(target.join(CURRENT), file_format, rows.schema).select(*rows.columns)

@@ -13,8 +13,9 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from dockcast.functions.literals import no_rows
 from dockcast.storage.files import Folder, unique_name
-from dockcast.storage.frames import no_rows, write_partitioned
+from dockcast.storage.frames import write_partitioned
 
 
 @dataclass(frozen=True)

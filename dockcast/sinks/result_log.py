@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockcast.functions.literals import no_rows
 from dockcast.operators.ordered import first_per_key
 from dockcast.storage.files import Folder
-from dockcast.storage.frames import format_options, no_rows
+
+_JSON_OPTIONS = {"timeZone": "UTC", "ignoreNullFields": "true"}
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,7 @@ class ResultLog:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """A sink that adds ``rows``, unless the log already holds this batch."""
-        writer = rows.write.format(self.file_format).options(**format_options(self.file_format))
+        writer = rows.write.format(self.file_format).options(**_JSON_OPTIONS)
         Folder(rows.sparkSession, self.path).publish_once(f"batch={batch}", writer.save)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -32,7 +34,7 @@ class ResultLog:
         schema = f"{self.schema}, batch STRING"
         if not Folder(spark, self.path).exists():
             return no_rows(spark, schema)
-        reader = spark.read.format(self.file_format).options(**format_options(self.file_format))
+        reader = spark.read.format(self.file_format).options(**_JSON_OPTIONS)
         return reader.schema(schema).load(self.path)
 
     def last_batch(self, spark: SparkSession) -> DataFrame:

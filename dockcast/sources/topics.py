@@ -17,6 +17,9 @@ from dockcast.storage.files import Folder
 
 StartingPosition = Literal["earliest", "latest"]
 
+KAFKA_FORMAT = "kafka"
+
+# A message id is its offset followed by this many bits for its partition.
 _KAFKA_PARTITION_BITS = 16
 
 
@@ -54,14 +57,14 @@ class KafkaTopic:
         return self._load(spark.read)
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        writer = rows.select(F.col("value").cast("binary")).write.format("kafka")
+        writer = rows.select(F.col("value").cast("binary")).write.format(KAFKA_FORMAT)
         writer.options(**self._connection(), topic=self.name).mode("append").save()
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, **self.options}
 
     def _load(self, reader) -> DataFrame:
-        records = reader.format("kafka").options(**self._connection(), subscribe=self.name).load()
+        records = reader.format(KAFKA_FORMAT).options(**self._connection(), subscribe=self.name).load()
         message_id = F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")
         return records.select(
             message_id.alias("message_id"), F.col("timestamp").alias("received_at"), "value"

@@ -1,11 +1,9 @@
 """Helpers shared by everything that stores DataFrames."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from dockcast.session import configured
 
@@ -14,33 +12,12 @@ from dockcast.session import configured
 PARALLEL_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
-def write_partitioned(rows: DataFrame, column: str, path: str, file_format: str = "parquet") -> None:
+def write_partitioned(
+    rows: DataFrame, column: str, path: str, file_format: str = "parquet", **options: str
+) -> None:
     """Write one folder per value of ``column``, in evenly sized files however large a value is."""
     with configured(rows.sparkSession, PARALLEL_SMALL_WRITES):
-        writer = rows.hint("rebalance", column).write.partitionBy(column)
-        writer.format(file_format).options(**format_options(file_format)).save(path)
-
-
-def format_options(file_format: str) -> dict[str, str]:
-    """Options with which a file format reads back what it wrote, in any session time zone."""
-    if file_format == "json":
-        return {"timeZone": "UTC", "ignoreNullFields": "true"}
-    if file_format == "csv":
-        return {
-            "timeZone": "UTC",
-            "header": "true",
-            "escape": '"',
-            "multiLine": "true",
-            "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false",
-        }
-    return {}
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty DataFrame with the columns of a DDL string."""
-    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
-    return spark.range(1).select(*columns).limit(0)
+        rows.hint("rebalance", column).write.save(path, file_format, partitionBy=column, **options)
 
 
 @contextmanager
@@ -50,13 +27,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few rows, such as a model's coefficients, as a DataFrame that needs no Python workers."""
-    fields = StructType.fromDDL(schema).fields
-    structs = [
-        F.struct(*(F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields, strict=True)))
-        for row in rows
-    ]
-    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
