@@ -93,7 +93,8 @@ def _run_application(spark: SparkSession, args: Namespace, totals: Sink, average
     for source, topic, sink in zip(sources, _both_topics(args), (totals, averages), strict=True):
         if isinstance(topic, FolderTopic):
             topic.create(spark)
-        routes.append(Route(read_responses(spark, source, args.layout, streaming=True), topic, sink))
+        responses = read_responses(spark, source, args.layout, streaming=True)
+        routes.append(Route(responses, topic, sink))
     app = Application(*routes, args.position, args.municipality, windows_of(args), args.lateness)
     app.run(run_of(spark, args))
 
@@ -183,7 +184,7 @@ def weather_hours(spark: SparkSession, args: Namespace) -> None:
     opt.windows,
     opt.lateness(JOIN_LATENESS),
     opt.console_run,
-    opt.option("--close", action="store_true", help="after the backlog, close all windows for good"),
+    opt.option("--close", action="store_true", help="close all windows for good at the end"),
 )
 def bikes_weather_console(spark: SparkSession, args: Namespace) -> None:
     """Match both topics on time and print each window when it closes."""

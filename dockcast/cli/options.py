@@ -34,6 +34,11 @@ def instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
 
 
+def position(text: str) -> int | None:
+    """Read the position of a record, or ``all``."""
+    return None if text == "all" else int(text)
+
+
 def pair(text: str) -> tuple[str, str]:
     """Read ``NAME=VALUE``."""
     name, separator, value = text.partition("=")
@@ -77,9 +82,9 @@ def responses(parser: ArgumentParser) -> None:
     )
     parser.add_argument(
         "--position",
-        type=int,
+        type=position,
         default=defaults.PUBLISHED_POSITION,
-        help="the record to publish, counted from 1 (default: %(default)s)",
+        help="the record to publish, counted from 1, or all (default: %(default)s)",
     )
 
 
@@ -89,7 +94,7 @@ def topics(*flags: str) -> Group:
     def add(parser: ArgumentParser) -> None:
         for flag in flags:
             parser.add_argument(flag, required=True, help="a Kafka topic, or else a folder")
-        parser.add_argument("--brokers", help="Kafka bootstrap servers; without, topics are folders")
+        parser.add_argument("--brokers", help="Kafka servers; without them, topics are folders")
         parser.add_argument("--kafka-option", help="passed to the Kafka connector", **REPEATED_PAIR)
         parser.add_argument(
             "--starting",

@@ -16,7 +16,7 @@ _PARAMETERS = {
     "zone": {"help": "local time zone (default: %(default)s)"},
     "position": {"type": int, "help": "the published record, from 1 (default: %(default)s)"},
     "count": {"type": int, "help": "how many to return (default: %(default)s)"},
-    "cutoff": {"type": options.instant, "help": "where settled history ends (default: %(default)s)"},
+    "cutoff": {"type": options.instant, "help": "end of settled history (default: %(default)s)"},
     "output": {"help": "where the plan keeps its tables and progress (default: a new folder)"},
     "file_format": {"choices": FORMATS, "help": "of the plan's own export (default: %(default)s)"},
 }

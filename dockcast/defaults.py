@@ -17,5 +17,5 @@ JOIN_LATENESS = timedelta(minutes=5)
 
 WEATHER_FACTORS = ("temperature", "wind", "humidity")
 
-# Where settled history ends: forecasts learn from what lies before, backfills apply what came since.
+# The end of settled history: forecasts learn from before it, and backfills apply what came since.
 STUDY_CUTOFF = datetime(2024, 4, 1, tzinfo=timezone.utc)

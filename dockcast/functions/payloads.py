@@ -5,11 +5,20 @@ mistyped member gives a null field while its neighbours survive.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructType, TimestampType, VariantType
-
+from pyspark.sql.types import (
+    BooleanType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampType,
+    VariantType,
+)
+
+from dockcast.functions.evaluation import let
 from dockcast.functions.times import DAY, MINUTE, micros
 from dockcast.schemas import struct_of
 
@@ -31,55 +40,87 @@ def payload_text(value: Column | str) -> Column:
     return F.try_validate_utf8(value)
 
 
-def once(expression: Column) -> Column:
-    """Select ``expression`` so that it is evaluated one time per row.
-
-    The optimizer copies a projected expression into every filter that mentions it, which would
-    parse a payload again for each tested member. It does not look through a generator.
-    """
-    return F.explode(F.array(expression))
-
-
-def parse_object(text: Column, schema: StructType) -> Column:
-    """Parse ``text`` as one JSON object. Pass the result through :func:`typed_members`.
-
-    ``from_json`` alone ignores whatever follows the first object and returns a struct of nulls
-    for garbage, just as for ``{}``. Parsing the text as a member of an envelope, whose last member
-    is reached only if the text was sound, tells these apart in the same pass.
+@dataclass(frozen=True, eq=False)
+class JsonObject:
+    """The JSON object that ``text`` should be, or the one in its member ``inside``."""
+
+    text: Column
+    inside: str | None = None
+
+    def parse(self, schema: StructType) -> Column:
+        """A struct of the members in ``schema``, with times still as text; null if no object.
+
+        ``from_json`` alone ignores whatever follows the first object and returns a struct of nulls
+        for garbage, just as for ``{}``. Parsing the text inside an envelope, whose last member is
+        reached only if the text was sound, tells these apart in the same pass.
+        """
+        envelope = F.from_json(
+            F.concat(F.lit('{"object":'), self.text, F.lit(',"complete":true}')),
+            struct_of(object=self._wrap(with_times_as_text(schema)), complete=BooleanType()),
+            {"allowSingleQuotes": "false"},
+        )
+        sound = F.get(F.filter(F.array(envelope), lambda parsed: parsed["complete"]), 0)
+        return self._unwrap(sound["object"])
+
+    def typed(self, parsed: Column, schema: StructType) -> list[Column]:
+        """One column per field of ``schema``, from the struct that :meth:`parse` returned."""
+        return [
+            self._instant(parsed[field.name], field.name).alias(field.name)
+            if field.dataType == TimestampType()
+            else parsed[field.name].alias(field.name)
+            for field in schema
+        ]
+
+    def copy(self, names: Sequence[str]) -> Column:
+        """The JSON text of an object with just these members; missing ones are written as null.
+
+        Values keep their type, so ``"3"`` and ``3.0`` do not turn into valid counts on the way.
+        """
+
+        def write(parsed: Column) -> Column:
+            pairs = []
+            for name in names:
+                # A variant knows strings from other values, but prints 3.0 as 3; plain text is the
+                # other way about.
+                quoted = F.to_json(parsed["typed"][name])
+                value = F.when(quoted.startswith('"'), quoted).otherwise(parsed["plain"][name])
+                pairs.append(F.concat(F.lit(f'"{name}":'), F.coalesce(value, F.lit("null"))))
+            return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))
+
+        both = F.struct(
+            self.parse(struct_of(**dict.fromkeys(names, VariantType()))).alias("typed"),
+            self.parse(struct_of(**dict.fromkeys(names, StringType()))).alias("plain"),
+        )
+        return let(both, write)
+
+    def _instant(self, text: Column, name: str) -> Column:
+        """An ISO time or a bare day, or else a JSON integer of epoch seconds.
+
+        Only a member that consists of digits is parsed again, to learn whether it stood in quotes.
+        """
+        as_number = F.from_json(self.text, self._wrap(struct_of(**{name: LongType()})))
+        in_range = text.try_cast("long").between(EARLIEST_SECOND, LATEST_SECOND)
+        from_seconds = F.when(in_range, F.timestamp_seconds(self._unwrap(as_number)[name]))
+        return F.coalesce(iso_instant(text), from_seconds)
+
+    def _wrap(self, schema: StructType) -> StructType:
+        return schema if self.inside is None else struct_of(**{self.inside: schema})
+
+    def _unwrap(self, parsed: Column) -> Column:
+        return parsed if self.inside is None else parsed[self.inside]
+
+
+def with_times_as_text(schema: StructType) -> StructType:
+    """``schema`` with text in place of each timestamp."""
+    times = {field.name: StringType() for field in schema if field.dataType == TimestampType()}
+    return struct_of(**{field.name: field.dataType for field in schema} | times)
+
+
+def iso_instant(text: Column) -> Column:
+    """An ISO date and time, in UTC unless it has an offset, or a bare day such as ``2024-1-5``.
+
+    Anything else is null. A plain cast would take ``9:00`` for nine o'clock today.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"object":'), text, F.lit(',"complete":true}')),
-        struct_of(object=_with_raw_times(schema), complete=BooleanType()),
-        {"allowSingleQuotes": "false"},
-    )
-    return F.get(F.filter(F.array(envelope), lambda parsed: parsed["complete"]), 0)["object"]
-
-
-def typed_members(parsed: Column, schema: StructType) -> list[Column]:
-    """One column per field of ``schema`` from a struct that :func:`parse_object` returned."""
-    return [
-        (_instant(parsed[name]) if schema[name].dataType == TimestampType() else parsed[name])
-        .alias(name)
-        for name in schema.names
-    ]
-
-
-def _with_raw_times(schema: StructType) -> StructType:
-    """Keep times as JSON values: Spark's own reader would take ``9:00`` for nine o'clock today."""
-    types = {}
-    for field in schema:
-        if isinstance(field.dataType, StructType):
-            types[field.name] = _with_raw_times(field.dataType)
-        elif isinstance(field.dataType, TimestampType):
-            types[field.name] = VariantType()
-        else:
-            types[field.name] = field.dataType
-    return struct_of(**types)
-
-
-def _instant(value: Column) -> Column:
-    """An ISO time (UTC unless it has an offset), a bare day, or an integer of epoch seconds."""
-    text = value.try_cast("string")
 
     def part(group: int, otherwise: str) -> Column:
         found = F.regexp_extract(text, _ISO_TIME, group)
@@ -90,11 +131,7 @@ def _instant(value: Column) -> Column:
         .when(text.rlike(rf"^{_DAY}\z"), F.concat(text, F.lit("T00:00:00Z")))
         .when(text.rlike(_ISO_TIME), F.concat(part(1, ""), part(2, ":00"), part(3, "Z")))
     )
-    seconds = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
-    return F.coalesce(
-        in_full.try_cast("timestamp"),
-        F.when(seconds.between(EARLIEST_SECOND, LATEST_SECOND), F.timestamp_seconds(seconds)),
-    )
+    return in_full.try_cast("timestamp")
 
 
 def weather_event_time(date: str = "date", hour_label: str = "hour_data") -> Column:
@@ -114,33 +151,6 @@ def weather_event_time(date: str = "date", hour_label: str = "hour_data") -> Col
     )
 
 
-def copy_members(text: Column, names: Sequence[str], inside: str | None = None) -> Column:
-    """A JSON object with just the named members of ``text``, or of its member ``inside``.
-
-    Values keep their JSON type, so ``"3"`` and ``3.0`` do not turn into valid counts on the way.
-    Missing members are written as null.
-    """
-
-    def members(kind: StringType | VariantType) -> Column:
-        schema = struct_of(**dict.fromkeys(names, kind))
-        if inside is None:
-            return parse_object(text, schema)
-        return parse_object(text, struct_of(**{inside: schema}))[inside]
-
-    def write(parsed: Column) -> Column:
-        pairs = []
-        for name in names:
-            # A variant knows strings from other values, but prints 3.0 as 3; plain text is the
-            # other way about.
-            quoted = F.to_json(parsed["typed"][name])
-            value = F.when(quoted.startswith('"'), quoted).otherwise(parsed["plain"][name])
-            pairs.append(F.concat(F.lit(f'"{name}":'), F.coalesce(value, F.lit("null"))))
-        return F.concat(F.lit("{"), F.concat_ws(",", *pairs), F.lit("}"))
-
-    both = F.struct(members(VariantType()).alias("typed"), members(StringType()).alias("plain"))
-    return F.transform(F.array(both), write)[0]
-
-
 def encode_message(names: Sequence[str], zone: str) -> Column:
     """The named columns as a JSON message: nulls kept, times on the zone's clock with offset."""
     options = {

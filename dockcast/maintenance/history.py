@@ -38,7 +38,7 @@ def merge_messages(table: KeyedTable, messages: DataFrame) -> None:
     therefore writes nothing, and a merge that was cut short leaves the table as it was.
     """
     spark, key = messages.sparkSession, list(UPDATE_KEY)
-    offered = materialize(station_updates(messages, "message_id").select(*key, *_VALUES))
+    offered = materialize(station_updates(messages, id_column="message_id").select(*key, *_VALUES))
     stored = table.read(spark, table.partitions_of(offered)).select(
         *key, F.col("received_at").alias("stored_at"), F.struct(*COUNTS).alias("stored_counts")
     )

@@ -47,7 +47,8 @@ def cluster_profiles(
     spark = profiles.sparkSession
     # k-means draws its first centres partition by partition, so the layout must be reproducible.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    profiles = materialize(profiles.repartition(partitions, *STATION).sortWithinPartitions(*STATION))
+    laid_out = profiles.repartition(partitions, *STATION).sortWithinPartitions(*STATION)
+    profiles = materialize(laid_out)
     clusters = profiles.select("profile").distinct().limit(clusters).count()
     if clusters == 0:
         return no_rows(spark, _SCHEMA)

@@ -12,10 +12,11 @@ import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.defaults import LOCAL_ZONE, WEATHER_FACTORS
+from dockcast.functions.evaluation import let
 from dockcast.functions.literals import literal_rows, matrix_literal
 from dockcast.functions.times import local_hour, local_weekday
 from dockcast.operators.joins import with_hourly_weather
@@ -94,12 +95,15 @@ def _station_products(rows: DataFrame, variables: Sequence[str], means: np.ndarr
             *(F.sum(name).alias(name) for name in variables),
         )
     )
-    hour_counts = F.transform(
-        F.sequence(F.lit(0), F.lit(HOURS_OF_WEEK - 1)),
-        lambda hour: F.coalesce(F.try_element_at("by_hour", hour), F.lit(0)).cast("double"),
-    )
-    scaled = F.transform(F.concat(hour_counts, F.array(*variables)), lambda s: s / F.sqrt("total"))
-    vectors = MLUtils.convertVectorColumnsFromML(stations.select(array_to_vector(scaled).alias("s")))
+
+    def every_hour(counts: Column) -> Column:
+        hours = F.sequence(F.lit(0), F.lit(HOURS_OF_WEEK - 1))
+        return F.transform(hours, lambda hour: F.zeroifnull(F.try_element_at(counts, hour)))
+
+    sums = F.concat(let(F.col("by_hour"), every_hour), F.array(*variables))
+    scaled = F.transform(sums, lambda value: value / F.sqrt("total"))
+    vectors = stations.select(array_to_vector(scaled).alias("sums"))
+    vectors = MLUtils.convertVectorColumnsFromML(vectors)
     matrix = RowMatrix(vectors, numCols=HOURS_OF_WEEK + len(variables))
     return matrix.computeGramianMatrix().toArray()
 

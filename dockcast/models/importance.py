@@ -84,7 +84,7 @@ def factor_importance(
 
 
 def _hourly_examples(updates: DataFrame, hours: DataFrame, zone: str) -> DataFrame:
-    """One row per hour with complete weather, laid out so that the forest's draws are repeatable."""
+    """One row per hour with complete weather, laid out so that the forest's draws repeat."""
     partitions = int(updates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         with_occupancy(updates)
@@ -120,8 +120,9 @@ def _levels(examples: DataFrame) -> list[tuple[str, str, float | None, float]]:
         )
 
     banded = [level(n, band_start(n, width), F.col(n)) for n, width in BAND_WIDTHS.items()]
+    sky = level("sky", F.col("sky"), F.lit(None))
     levels = (
-        examples.select("updates", F.inline(F.array(*banded, level("sky", F.col("sky"), F.lit(None)))))
+        examples.select("updates", F.inline(F.array(*banded, sky)))
         .groupBy("factor", "level")
         .agg(F.avg("value"), F.sum("updates"))
         .collect()

@@ -52,11 +52,13 @@ def least_squares(
         )
         for name in factors
     }
-    solved = moments.withColumn("determinant", determinant_with(factors)).withColumns(by_cramers_rule)
+    solved = moments.withColumn("determinant", determinant_with(factors))
+    solved = solved.withColumns(by_cramers_rule)
 
     at_means = reduce(add, (F.col(f"{name}_coef") * F.col(f"mean_{name}") for name in factors))
     explained = reduce(add, (F.col(f"{name}_coef") * cov(name, response) for name in factors))
-    r_squared = F.when(F.col(f"varies_{response}"), F.try_divide(explained, cov(response, response)))
+    variance = F.when(F.col(f"varies_{response}"), cov(response, response))
+    r_squared = F.try_divide(explained, variance)
     return solved.select(
         *by,
         "rows",

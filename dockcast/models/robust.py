@@ -79,7 +79,9 @@ def huber_fit(
     )
 
 
-def _minimise(evaluate: Callable[[list[np.ndarray]], list[_Trial]], start: np.ndarray) -> np.ndarray:
+def _minimise(
+    evaluate: Callable[[list[np.ndarray]], list[_Trial]], start: np.ndarray
+) -> np.ndarray:
     candidates = [start, np.zeros_like(start)]
     for _ in range(_MAX_STEPS):
         trials = evaluate(candidates)

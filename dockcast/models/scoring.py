@@ -20,6 +20,9 @@ _CREDIBLE = {"temperature": (-60, 60), "wind": (0, 250), "humidity": (0, 105)}
 # Tasks finish in any order, which moves the last digits of a fit. Dropping them makes reruns agree.
 _COEFFICIENT_DECIMALS = 6
 
+# Each iteration is a pass over the data; gains below this share of the loss are not worth one.
+_LOSS_TOLERANCE = 1e-3
+
 
 def credible_weather(hours: DataFrame) -> DataFrame:
     """The hourly weather with physically impossible values set to null."""
@@ -43,7 +46,9 @@ def with_weather_inputs(rows: DataFrame, hours: DataFrame, cutoff: datetime) ->
     return joined.fillna(0.0, list(WEATHER_INPUTS))
 
 
-def fit_value(training: DataFrame, inputs: Sequence[Column], target: Column, ridge: float) -> Column:
+def fit_value(
+    training: DataFrame, inputs: Sequence[Column], target: Column, ridge: float
+) -> Column:
     """A ridge regression's estimate of ``target``; 0 if there is nothing to learn from."""
     points = _points(training, inputs, target)
     low, high = points.agg(F.min("label"), F.max("label")).first()
@@ -63,8 +68,8 @@ def fit_probability(
     count, positives = points.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, count):
         return F.lit((positives + 1) / (count + 2))
-    log_odds = _linear_score(LogisticRegression(regParam=ridge).fit(points), inputs)
-    return 1 / (1 + F.exp(-log_odds))
+    model = LogisticRegression(regParam=ridge, tol=_LOSS_TOLERANCE).fit(points)
+    return 1 / (1 + F.exp(-_linear_score(model, inputs)))
 
 
 def _points(rows: DataFrame, inputs: Sequence[Column], label: Column) -> DataFrame:

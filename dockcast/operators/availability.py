@@ -6,12 +6,21 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.defaults import LOCAL_ZONE
 from dockcast.functions.measures import BAND_WIDTHS, band_start, empty_share, is_wet, sky_state
-from dockcast.functions.times import hour_start, local_day, local_hour, local_weekend
+from dockcast.functions.times import (
+    HOUR,
+    hour_start,
+    local_day,
+    local_hour,
+    local_weekend,
+    period_number,
+    period_start,
+    shifted,
+)
 from dockcast.operators.joins import with_hourly_weather
 from dockcast.operators.ordered import top_per_key
 from dockcast.operators.series import hourly_usage, with_occupancy
@@ -87,6 +96,51 @@ def usage_by_rain_and_temperature(
     )
 
 
+def usage_around_rain(
+    updates: DataFrame,
+    hours: DataFrame,
+    hours_before: int = 3,
+    hours_after: int = 6,
+    zone: str = LOCAL_ZONE,
+) -> DataFrame:
+    """Departures per station in the hours around each wet hour that follows a dry one.
+
+    ``usual_rate`` is what the same local hours of a workday or weekend see in dry weather, and
+    ``relative_use`` is the one over the other. ``onsets`` counts the onsets that have both.
+    """
+    sky = hours.select("hour_start", is_wet().alias("wet"))
+    after_dry = sky.where(~F.col("wet")).select(shifted("hour_start", HOUR).alias("hour_start"))
+    offsets = F.explode(F.sequence(F.lit(-hours_before), F.lit(hours_after)))
+    hour_at_offset = period_start(period_number("hour_start", HOUR) + F.col("hours_since"), HOUR)
+    around_onsets = (
+        sky.where("wet")
+        .join(after_dry, "hour_start")
+        .withColumn("hours_since", offsets)
+        .select(hour_at_offset.alias("hour_start"), "hours_since")
+    )
+
+    like_hours = Window.partitionBy(
+        local_weekend("hour_start", zone), local_hour("hour_start", zone)
+    )
+    usage = (
+        hourly_usage(updates)
+        .join(sky, "hour_start", "left")
+        .withColumn("rate", F.col("departures") / F.col("stations"))
+        .withColumn("usual", F.avg(F.when(~F.col("wet"), F.col("rate"))).over(like_hours))
+        .where(F.isnotnull("usual"))
+    )
+    return (
+        usage.join(around_onsets, "hour_start")
+        .groupBy("hours_since")
+        .agg(
+            F.count("*").alias("onsets"),
+            F.avg("rate").alias("usage_rate"),
+            F.avg("usual").alias("usual_rate"),
+        )
+        .withColumn("relative_use", F.try_divide("usage_rate", "usual_rate"))
+    )
+
+
 def wet_and_dry_occupancy(
     updates: DataFrame, hours: DataFrame, zone: str = LOCAL_ZONE
 ) -> DataFrame:
@@ -135,7 +189,9 @@ def cube(updates: DataFrame, hours: DataFrame, zone: str = LOCAL_ZONE) -> DataFr
         F.count_distinct("stationcode").alias("stations"),
         (F.sum("bikes") / F.sum("rows")).alias("avg_bikes"),
     )
-    labels = [F.coalesce(F.col(name).cast("string"), F.lit("all")).alias(name) for name in dimensions]
+    labels = [
+        F.coalesce(F.col(name).cast("string"), F.lit("all")).alias(name) for name in dimensions
+    ]
     return totals.select("rolled_up", *labels, "updates", "stations", "avg_bikes")
 
 

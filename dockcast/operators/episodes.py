@@ -38,17 +38,14 @@ def empty_full_episodes(updates: DataFrame, max_gap: timedelta = CONTINUITY_GAP)
     ``ended_at`` is null if the station fell silent before it reported anything else.
     """
     states = updates.dropna(subset=[BIKES, DOCKS]).withColumn("state", station_state())
-    return (
-        runs(states, STATION, "duedate", ["state"], max_gap)
-        .where(F.col("state") != "ok")
-        .select(
-            *STATION,
-            F.col("first_at").alias("started_at"),
-            "state",
-            F.col("last_at").alias("last_seen_at"),
-            F.when(within("last_at", "next_at", max_gap), F.col("next_at")).alias("ended_at"),
-            F.col("length").alias("updates"),
-        )
+    stuck = F.col("state") != "ok"
+    return runs(states, STATION, "duedate", ["state"], max_gap, wanted=stuck).select(
+        *STATION,
+        F.col("first_at").alias("started_at"),
+        "state",
+        F.col("last_at").alias("last_seen_at"),
+        F.when(within("last_at", "next_at", max_gap), F.col("next_at")).alias("ended_at"),
+        F.col("length").alias("updates"),
     )
 
 
@@ -77,5 +74,6 @@ def feed_faults(
         fault("frozen", frozen, "first_at", "last_at", F.col("length")),
         fault("silent", silent, "last_at", "next_at", F.lit(2)),
     )
-    steady = runs(updates.where(F.isnotnull(BIKES)), STATION, "duedate", [BIKES], silence)
+    counted = updates.where(F.isnotnull(BIKES))
+    steady = runs(counted, STATION, "duedate", [BIKES], silence, wanted=frozen | silent)
     return steady.select(*STATION, F.inline(candidates)).where("found").drop("found")

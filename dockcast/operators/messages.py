@@ -1,20 +1,15 @@
 """Topic messages: decoding, validating and encoding them. Works on batches and streams alike."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
 from dockcast.defaults import LOCAL_ZONE
-from dockcast.functions.payloads import (
-    encode_message,
-    once,
-    parse_object,
-    payload_text,
-    typed_members,
-)
+from dockcast.functions.evaluation import computed_once, let
+from dockcast.functions.payloads import JsonObject, encode_message, payload_text, with_times_as_text
 from dockcast.schemas import STATION_MESSAGE, WEATHER_MESSAGE, struct_of
 
 
@@ -37,14 +32,14 @@ WEATHER_FEED = Feed("weather", WEATHER_MESSAGE, time="date")
 
 
 def expand_object(
-    rows: DataFrame, keep: Sequence[str], parsed: Column, schema: StructType
+    rows: DataFrame, keep: Sequence[str], source: JsonObject, schema: StructType
 ) -> DataFrame:
-    """The ``keep`` columns, one typed column per member of ``parsed``, and ``is_object``."""
-    with_parsed = rows.select(*keep, once(parsed).alias("parsed"))
-    members = F.struct(*typed_members(F.col("parsed"), schema))
-    return with_parsed.select(
-        *keep, once(members).alias("members"), F.col("parsed").isNotNull().alias("is_object")
-    ).select(*keep, "members.*", "is_object")
+    """The ``keep`` columns, one typed column per member of ``source``, and ``is_object``."""
+    parsed, added = F.col("parsed"), [*schema.names, "is_object"]
+    typed = rows.withColumn("parsed", source.parse(schema)).select(
+        *keep, *source.typed(parsed, schema), parsed.isNotNull().alias("is_object")
+    )
+    return typed.select(*keep, computed_once(*added))
 
 
 def decode(records: DataFrame, feed: Feed) -> DataFrame:
@@ -53,8 +48,11 @@ def decode(records: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _decode(records: DataFrame, feed: Feed) -> DataFrame:
-    parsed = parse_object(payload_text("value"), feed.schema)
-    return expand_object(records, records.columns, parsed, feed.schema)
+    return expand_object(records, records.columns, _payload(), feed.schema)
+
+
+def _payload() -> JsonObject:
+    return JsonObject(payload_text("value"))
 
 
 def validate(records: DataFrame, feed: Feed) -> DataFrame:
@@ -74,8 +72,8 @@ def _has_mistyped_number(feed: Feed) -> Column:
     """Only the few messages with a null number are parsed again, to see if a value stood there."""
     as_text = struct_of(**dict.fromkeys(feed.numbers, StringType()))
     undecoded = F.greatest(*(F.isnull(name) for name in feed.numbers))
-    return undecoded & F.exists(
-        F.array(parse_object(payload_text("value"), as_text)),
+    return undecoded & let(
+        _payload().parse(as_text),
         lambda raw: F.greatest(*(F.isnull(name) & raw[name].isNotNull() for name in feed.numbers)),
     )
 
@@ -87,5 +85,4 @@ def encode(readings: DataFrame, feed: Feed, zone: str = LOCAL_ZONE) -> DataFrame
 
 def as_published(records: DataFrame, feed: Feed) -> DataFrame:
     """Like :func:`decode`, but the time stays the text that was sent, readable or not."""
-    types = {field.name: field.dataType for field in feed.schema} | {feed.time: StringType()}
-    return decode(records, Feed(feed.name, struct_of(**types), feed.time, feed.station))
+    return decode(records, replace(feed, schema=with_times_as_text(feed.schema)))

@@ -10,6 +10,8 @@ updates however large the history is. Pass a narrower ``slice_width`` for finer
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -67,9 +69,9 @@ def with_next_time(
 
     Times must be non-null and unique within a key.
     """
-    following = F.lead(time).over(_slice_order(key, time))
-    added = {"next_at": F.when(within(time, following, reach), following)}
-    return _in_overlapping_slices(rows, time, (shifted(time, -reach), time), slice_width, added)
+    added = {"next_at": F.lead(time).over(_slice_order(key, time))}
+    followed = _in_overlapping_slices(rows, time, (shifted(time, -reach), time), slice_width, added)
+    return followed.withColumn("next_at", F.when(within(time, "next_at", reach), F.col("next_at")))
 
 
 def _slice_order(key: Sequence[str], time: str) -> WindowSpec:
@@ -100,55 +102,73 @@ def runs(
     values: Sequence[str],
     max_gap: timedelta | None = None,
     slice_width: timedelta = DAY,
+    wanted: Column | None = None,
 ) -> DataFrame:
-    """Longest stretches of a key's rows with equal ``values``, neighbours at most ``max_gap`` apart.
+    """Longest stretches of a key's rows with equal ``values`` and no gap beyond ``max_gap``.
 
     Returns the key, the values, ``first_at``, ``last_at``, the run's ``length`` in rows and
     ``next_at``, the time of the key's next row. Times must be non-null and unique within a key.
 
     Runs are found slice by slice. Only a slice's first and last run can continue in another slice,
-    so just these two meet the key's other slices to be stitched together.
+    so just these two meet the key's other slices to be stitched together. A condition on the
+    result is best given as ``wanted``, which drops the runs in between before that second shuffle.
     """
+    wanted = F.lit(True) if wanted is None else wanted
+    order = _slice_order(key, "first_at")
+    following = F.lead("first_at").over(order)
+
     single_rows = rows.select(
         *key,
-        period_number(time, slice_width).alias("slice"),
         *values,
+        period_number(time, slice_width).alias("slice"),
         F.col(time).alias("first_at"),
-    ).repartition(*key, "slice")
-    single_rows = single_rows.withColumns(
-        {"last_at": F.col("first_at"), "length": F.lit(1), "next_at": F.lit(None).cast("timestamp")}
-    )
-    pieces = _merge_pieces(single_rows, [*key, "slice"], values, max_gap)
-    at_edge = (F.col("run") == 1) | F.col("next_at").isNull()
-    columns = [*key, *values, "first_at", "last_at", "length", "next_at"]
-    stitched = _merge_pieces(pieces.where(at_edge).select(*columns), key, values, max_gap)
-    return pieces.where(~at_edge).select(*columns).union(stitched.select(*columns))
-
-
-def _merge_pieces(
-    pieces: DataFrame, group: Sequence[str], values: Sequence[str], max_gap: timedelta | None
-) -> DataFrame:
-    """Join each piece of a run to the one before, unless that is already known to have ended."""
-    order = Window.partitionBy(*group).orderBy("first_at")
-    value = F.struct(*values)
-    continues = F.lag("next_at").over(order).isNull() & (F.lag(value).over(order) == value)
-    if max_gap is not None:
-        continues &= within(F.lag("last_at").over(order), "first_at", max_gap)
-    marked = pieces.withColumns(
+    ).withColumns(
         {
-            "starts_run": F.when(continues, 0).otherwise(1),
-            "followed_at": F.coalesce("next_at", F.lead("first_at").over(order)),
+            "continues": _continues(order, values, "first_at", max_gap),
+            "last_at": F.col("first_at"),
+            "length": F.lit(1),
+            "next_at": following,
         }
     )
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = _merge(single_rows, key, values)
+
+    inside = (F.col("run") > 1) & F.isnotnull("next_at")
+    # The piece before is a real neighbour only if it reached the end of its slice.
+    adjoins = F.lag("next_at").over(order).isNull()
+    regrouped = (
+        pieces.where(~inside | wanted)
+        .withColumn("slice", F.when(inside, F.col("slice")))
+        .withColumns(
+            {
+                "continues": adjoins & _continues(order, values, "last_at", max_gap),
+                "next_at": F.coalesce("next_at", following),
+            }
+        )
+    )
+    return _merge(regrouped, key, values).where(wanted).drop("slice", "run")
+
+
+def _continues(
+    order: WindowSpec, values: Sequence[str], end: str, max_gap: timedelta | None
+) -> Column:
+    """Whether a piece has the values of the one before it and starts soon after that one's end."""
+    before = F.lag(end).over(order)
+    follows = before.isNotNull() if max_gap is None else within(before, "first_at", max_gap)
+    unchanged = (F.lag(name).over(order).eqNullSafe(F.col(name)) for name in values)
+    return reduce(and_, unchanged, follows)
+
+
+def _merge(pieces: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Join each piece that ``continues`` to the one before, numbering a slice's runs from 1."""
+    so_far = _slice_order(key, "first_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        marked.withColumn("run", F.sum("starts_run").over(so_far))
-        .groupBy(*group, "run", *values)
+        pieces.withColumn("run", F.sum(F.when(F.col("continues"), 0).otherwise(1)).over(so_far))
+        .groupBy(*key, "slice", "run", *values)
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("length").alias("length"),
-            F.max_by("followed_at", "last_at").alias("next_at"),
+            F.max_by("next_at", "last_at").alias("next_at"),
         )
     )
 

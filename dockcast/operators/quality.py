@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.defaults import WEATHER_FACTORS
+from dockcast.defaults import PUBLISHED_POSITION, WEATHER_FACTORS
 from dockcast.functions.measures import NO, YES
 from dockcast.functions.times import (
     HOUR,
@@ -21,7 +21,7 @@ from dockcast.functions.times import (
 from dockcast.operators.joins import with_hourly_weather
 from dockcast.operators.messages import STATION_FEED, WEATHER_FEED, Feed, decode
 from dockcast.operators.ordered import with_extreme_before
-from dockcast.operators.updates import COUNTS
+from dockcast.operators.updates import COUNTS, UPDATE_KEY, station_updates
 from dockcast.schemas import BIKES, DOCKS, FLAGS
 from dockcast.storage.scratch import materialize
 
@@ -87,6 +87,48 @@ def daily_lateness(messages: DataFrame) -> DataFrame:
     )
 
 
+def reconcile(readings: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per UTC day, the updates that only the history or only the topic has, and those in both.
+
+    An update in both is ``agreeing`` if its three counts, as last received on each side, are equal.
+    """
+
+    def final_counts(rows: DataFrame, id_column: str, name: str) -> DataFrame:
+        updates = station_updates(rows, id_column=id_column)
+        return updates.select(*UPDATE_KEY, F.struct(*COUNTS).alias(name))
+
+    stored, sent = F.col("stored"), F.col("sent")
+    return (
+        final_counts(readings, "reading_id", "stored")
+        .join(final_counts(messages, "message_id", "sent"), list(UPDATE_KEY), "full")
+        .groupBy(utc_day("duedate").alias("day"))
+        .agg(
+            F.count_if(sent.isNull()).alias("only_stored"),
+            F.count_if(stored.isNull()).alias("only_sent"),
+            F.count_if(stored == sent).alias("agreeing"),
+            F.count_if(stored != sent).alias("differing"),
+        )
+    )
+
+
+def publishing_loss(records: DataFrame, position: int = PUBLISHED_POSITION) -> DataFrame:
+    """Per UTC day of update, all landed records beside those at ``position``."""
+
+    def summary(side: str, belongs: Column) -> list[Column]:
+        return [
+            F.count_if(belongs).alias(f"{side}_records"),
+            F.count_distinct(F.when(belongs, F.col("stationcode"))).alias(f"{side}_stations"),
+            F.avg(F.when(belongs, F.col(BIKES))).alias(f"{side}_avg_bikes"),
+        ]
+
+    published = F.col("record_index") == position - 1
+    return (
+        records.dropna(subset=UPDATE_KEY)
+        .groupBy(utc_day("duedate").alias("day"))
+        .agg(*summary("landed", F.lit(True)), *summary("published", published))
+    )
+
+
 def hourly_traffic(station_records: DataFrame, weather_records: DataFrame) -> DataFrame:
     """Volume, unusable messages and freshness of both topics per UTC hour of arrival."""
 

@@ -9,14 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from dockcast.defaults import FEED_PAGE_SIZE, MUNICIPALITY, PUBLISHED_POSITION
+from dockcast.functions.evaluation import computed_once, let
 from dockcast.functions.measures import YES
-from dockcast.functions.payloads import (
-    copy_members,
-    once,
-    parse_object,
-    typed_members,
-    weather_event_time,
-)
+from dockcast.functions.payloads import JsonObject, weather_event_time
 from dockcast.functions.times import utc_day
 from dockcast.operators.messages import expand_object
 from dockcast.schemas import (
@@ -36,24 +31,46 @@ _HOUR_KEY = r"^hour([1-9]\d{0,8})\z"
 
 
 def _station_body() -> Column:
-    return parse_object(F.col("body"), STATION_RESPONSE)
+    return JsonObject(F.col("body")).parse(STATION_RESPONSE)
 
 
 def _weather_body() -> Column:
-    return parse_object(F.col("body"), WEATHER_RESPONSE)
+    return JsonObject(F.col("body")).parse(WEATHER_RESPONSE)
 
 
-def _record_fields(record: Column) -> Column:
-    return parse_object(record, struct_of(fields=STATION_RECORD))["fields"]
+def _record_fields(record: Column) -> JsonObject:
+    return JsonObject(record, inside="fields")
 
 
 def _is_entry(text: Column) -> Column:
-    return parse_object(text, WEATHER_MESSAGE).isNotNull()
+    return JsonObject(text).parse(WEATHER_MESSAGE).isNotNull()
 
 
-def _check_position(position: int) -> None:
+def _checked(position: int) -> int:
     if position < 1:
         raise ValueError(f"positions count from 1, got {position}")
+    return position
+
+
+def _hour_at(body: Column, position: int) -> Column:
+    return F.try_element_at(body["hour_hour"], F.lit(f"hour{_checked(position)}"))
+
+
+def _hour_elements(responses: DataFrame) -> DataFrame:
+    """One row per member ``hourN``, with N as ``hour_index`` and its text as ``entry``."""
+    return (
+        responses.select("*", F.explode(_weather_body()["hour_hour"]).alias("key", "entry"))
+        .withColumn("hour_index", F.regexp_extract("key", _HOUR_KEY, 1).try_cast("int"))
+        .dropna(subset="hour_index")
+    )
+
+
+def _as_topic_records(rows: DataFrame, value: Column) -> DataFrame:
+    return rows.select(
+        F.col("snapshot_id").alias("message_id"),
+        F.col("fetched_at").alias("received_at"),
+        value.alias("value"),
+    )
 
 
 def station_records(responses: DataFrame) -> DataFrame:
@@ -68,14 +85,8 @@ def station_records(responses: DataFrame) -> DataFrame:
 
 def weather_entries(responses: DataFrame) -> DataFrame:
     """One typed row per ``hourN`` entry of each weather response, with N and its event time."""
-    elements = (
-        responses.select(
-            "snapshot_id", F.explode(_weather_body()["hour_hour"]).alias("key", "entry")
-        )
-        .withColumn("hour_index", F.regexp_extract("key", _HOUR_KEY, 1).try_cast("int"))
-        .dropna(subset="hour_index")
-    )
-    entry = parse_object(F.col("entry"), WEATHER_ENTRY)
+    elements = _hour_elements(responses)
+    entry = JsonObject(F.col("entry"))
     key = ["snapshot_id", "hour_index"]
     return expand_object(elements, key, entry, WEATHER_ENTRY).select(
         *key,
@@ -89,26 +100,30 @@ def weather_entries(responses: DataFrame) -> DataFrame:
     )
 
 
-def station_message_at(responses: DataFrame, position: int = PUBLISHED_POSITION) -> DataFrame:
-    """The message ``value`` for each response's record at ``position``, counted from 1.
+def station_messages(responses: DataFrame, position: int | None = PUBLISHED_POSITION) -> DataFrame:
+    """A message for each response's record at ``position``, counted from 1, or for all if None.
 
-    Failed, empty and shorter responses give no row.
+    Failed, empty and shorter responses give none. A message has its response's id and time.
     """
-    _check_position(position)
-    picked = F.explode(F.slice(_station_body()["records"], position, 1))
-    message = copy_members(F.col("record"), STATION_MESSAGE.names, inside="fields")
-    return responses.select(picked.alias("record")).select(message.alias("value"))
-
-
-def weather_message_at(responses: DataFrame, position: int = PUBLISHED_POSITION) -> DataFrame:
-    """The message ``value`` for each response's entry ``hour<position>``, if that is an object."""
-    _check_position(position)
-    picked = F.try_element_at(_weather_body()["hour_hour"], F.lit(f"hour{position}"))
-    return (
-        responses.select(once(picked).alias("entry"))
-        .where(_is_entry(F.col("entry")))
-        .select(copy_members(F.col("entry"), WEATHER_MESSAGE.names).alias("value"))
-    )
+    records = _station_body()["records"]
+    if position is not None:
+        records = F.slice(records, _checked(position), 1)
+    message = _record_fields(F.col("record")).copy(STATION_MESSAGE.names)
+    return _as_topic_records(responses.withColumn("record", F.explode(records)), message)
+
+
+def weather_messages(responses: DataFrame, position: int | None = PUBLISHED_POSITION) -> DataFrame:
+    """A message for each response's object ``hour<position>``, or for all its hours if None."""
+    if position is None:
+        entries = _hour_elements(responses)
+    else:
+        picked = _hour_at(_weather_body(), position)
+        entries = responses.withColumn("entry", picked).select(
+            *responses.columns, computed_once("entry")
+        )
+    entry = F.col("entry")
+    message = JsonObject(entry).copy(WEATHER_MESSAGE.names)
+    return _as_topic_records(entries.where(_is_entry(entry)), message)
 
 
 def newest_records(
@@ -120,8 +135,14 @@ def newest_records(
     arrives as one row, so it is sorted where it lies and nothing is shuffled.
     """
 
-    def typed(fields: Column, index: Column) -> Column:
-        return F.struct(index.alias("record_index"), *typed_members(fields, STATION_RECORD))
+    def typed(record: Column, index: Column) -> Column:
+        fields = _record_fields(record)
+        return let(
+            fields.parse(STATION_RECORD),
+            lambda parsed: F.struct(
+                index.alias("record_index"), *fields.typed(parsed, STATION_RECORD)
+            ),
+        )
 
     def is_requested(record: Column) -> Column:
         return (record[COMMUNE] == municipality) & (record["is_installed"] == YES)
@@ -131,10 +152,11 @@ def newest_records(
             record["duedate"].isNull().alias("no_time"),
             (-F.unix_micros(record["duedate"])).alias("age"),
             record["stationcode"].isNull().alias("no_station"),
-            *(record[name].alias(name) for name in ("stationcode", "record_index", "duedate", BIKES)),
+            record["stationcode"].alias("stationcode"),
+            *(record[name].alias(name) for name in ("record_index", "duedate", BIKES)),
         )
 
-    records = F.transform(F.transform(_station_body()["records"], _record_fields), typed)
+    records = F.transform(_station_body()["records"], typed)
     ranked = F.sort_array(F.transform(F.filter(records, is_requested), sortable))
     return responses.select(
         "snapshot_id", F.posexplode(F.slice(ranked, 1, count)).alias("offset", "record")
@@ -156,20 +178,11 @@ def poll_health(
     A response is ``unreadable`` if it is no JSON object, ``empty`` if it has no entries, ``short``
     if it lacks the one at ``position``, and otherwise ``ok``.
     """
-    _check_position(position)
-    records = F.array_size("parsed.records")
-    hours = F.col("parsed.hour_hour")
-    published_hour = F.try_element_at(hours, F.lit(f"hour{position}"))
-    station = _poll_status(
-        station_responses, "station", _station_body(), records, records >= position
-    )
-    weather = _poll_status(
-        weather_responses,
-        "weather",
-        _weather_body(),
-        F.array_size(F.map_keys(hours)),
-        _is_entry(published_hour),
-    )
+    parsed = F.col("parsed")
+    records, hours = F.array_size(parsed["records"]), F.array_size(F.map_keys(parsed["hour_hour"]))
+    has_record, has_hour = records >= _checked(position), _is_entry(_hour_at(parsed, position))
+    station = _poll_status(station_responses, "station", _station_body(), records, has_record)
+    weather = _poll_status(weather_responses, "weather", _weather_body(), hours, has_hour)
     return (
         station.unionByName(weather)
         .groupBy("feed", "day", "status")
@@ -187,7 +200,7 @@ def _poll_status(
         .when(publishable, "ok")
         .otherwise("short")
     )
-    return responses.select("fetched_at", once(body).alias("parsed")).select(
+    return responses.select("fetched_at", body.alias("parsed")).select(
         F.lit(feed).alias("feed"),
         utc_day("fetched_at").alias("day"),
         status.alias("status"),

@@ -4,7 +4,7 @@ Both feeds are polled far more often than they change, and a later poll may corr
 one. Most analyses therefore start from the last row received for each fact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.times import hour_start
@@ -16,13 +16,19 @@ UPDATE_KEY = ("duedate", "stationcode")
 COUNTS = (BIKES, DOCKS, "capacity")
 
 
-def station_updates(readings: DataFrame, id_column: str = "reading_id") -> DataFrame:
-    """The last row received for each station and ``duedate``.
+def station_updates(
+    readings: DataFrame, where: Column | None = None, id_column: str = "reading_id"
+) -> DataFrame:
+    """The last row received for each station and ``duedate``, if that row meets ``where``.
 
-    Filter the result, not the input: a correction may move an update out of a selection.
+    The readings cannot be filtered first, since a correction may move an update out of a
+    selection. The condition is tested first all the same, so that only its outcome is shuffled.
     """
     keyed = readings.where(F.isnotnull("duedate") & F.isnotnull("stationcode"))
-    return first_per_key(keyed, UPDATE_KEY, last_arrival_first(id_column))
+    if where is None:
+        return first_per_key(keyed, UPDATE_KEY, last_arrival_first(id_column))
+    tested = keyed.withColumn("selected", where)
+    return station_updates(tested, id_column=id_column).where("selected").drop("selected")
 
 
 def updates_with_copies(readings: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ def feeds_to_results(
     averages = ResultLog(join(folder, "weather_averages"), LABELLED_AVERAGES_SCHEMA)
     app = _application(spark, data_dir, folder, municipality, totals.append, averages.append)
     app.run(Run.inside(folder))
-    return _side_by_side(newest_versions(totals.read(spark), TOTALS_KEY), averages.last_batch(spark))
+    newest_totals = newest_versions(totals.read(spark), TOTALS_KEY)
+    return _side_by_side(newest_totals, averages.last_batch(spark))
 
 
 def live_continuous_run(
@@ -61,12 +62,13 @@ def live_continuous_run(
 def _application(
     spark: SparkSession, data_dir: str, folder: str, municipality: str, totals: Sink, averages: Sink
 ) -> Application:
-    def topic(name: str) -> FolderTopic:
-        return FolderTopic(join(folder, "topics", name)).create(spark)
+    def route(name: str, read_responses, sink: Sink) -> Route:
+        topic = FolderTopic(join(folder, "topics", name)).create(spark)
+        return Route(read_responses(spark, data_dir, streaming=True), topic, sink)
 
     return Application(
-        Route(tables.station_responses(spark, data_dir, streaming=True), topic("station"), totals),
-        Route(tables.weather_responses(spark, data_dir, streaming=True), topic("weather"), averages),
+        route("station", tables.station_responses, totals),
+        route("weather", tables.weather_responses, averages),
         municipality=municipality,
     )
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from dockcast.plans import (
     application,
     dashboard,
+    feed_requests,
     forecasts,
     ingest,
     matching,
     monitoring,
     relation,
-    requests,
     stations,
     totals,
     weather,
@@ -21,7 +21,7 @@ from dockcast.plans import (
 
 _MODULES = (
     ingest,
-    requests,
+    feed_requests,
     totals,
     weather,
     matching,

@@ -42,6 +42,12 @@ def usage_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.usage_by_rain_and_temperature(updates, load_hours(spark, data_dir))
 
 
+def rain_onset_response(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
+    """How bike use falls and recovers in the hours around the start of rain or snow."""
+    updates = load_updates(spark, data_dir)
+    return availability.usage_around_rain(updates, load_hours(spark, data_dir), zone=zone)
+
+
 def availability_cube(
     spark: SparkSession,
     data_dir: str,

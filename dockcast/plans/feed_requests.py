@@ -22,7 +22,10 @@ def installed_paris_readings(
 
 
 def newest_readings(
-    spark: SparkSession, data_dir: str, municipality: str = MUNICIPALITY, count: int = FEED_PAGE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    municipality: str = MUNICIPALITY,
+    count: int = FEED_PAGE_SIZE,
 ) -> DataFrame:
     """The most recently updated readings of the municipality's installed stations."""
     installed = selections.installed_in(tables.station_readings(spark, data_dir), municipality)
@@ -30,7 +33,10 @@ def newest_readings(
 
 
 def newest_records_per_snapshot(
-    spark: SparkSession, data_dir: str, municipality: str = MUNICIPALITY, count: int = FEED_PAGE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    municipality: str = MUNICIPALITY,
+    count: int = FEED_PAGE_SIZE,
 ) -> DataFrame:
     """Each landed response's newest records of the municipality's installed stations."""
     return newest_records(tables.station_responses(spark, data_dir), municipality, count)

@@ -29,7 +29,7 @@ def availability_forecast(
 def empty_station_risk(
     spark: SparkSession, data_dir: str, cutoff: datetime = STUDY_CUTOFF, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """The chance that a station has no bikes three hours ahead, for every hour from ``cutoff`` on."""
+    """The chance that a station is empty three hours ahead, for every hour from ``cutoff`` on."""
     updates, hours = load_updates(spark, data_dir), load_hours(spark, data_dir)
     return predict_empty(forecast_examples(updates, hours, cutoff, zone=zone))
 
@@ -37,5 +37,5 @@ def empty_station_risk(
 def usage_forecast_from_weather(
     spark: SparkSession, data_dir: str, cutoff: datetime = STUDY_CUTOFF, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Hourly bike use from ``cutoff`` on, predicted from the time of day and from the weather too."""
+    """Hourly bike use from ``cutoff`` on, predicted with and without the weather."""
     return predict_usage(load_updates(spark, data_dir), load_hours(spark, data_dir), cutoff, zone)

@@ -48,7 +48,10 @@ def weather_snapshots_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_feed_publish(
-    spark: SparkSession, data_dir: str, position: int = PUBLISHED_POSITION, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    position: int | None = PUBLISHED_POSITION,
+    output: str | None = None,
 ) -> DataFrame:
     """Run the station producer over the landed responses and return what is then on its topic."""
     folder = work_folder(spark, "station-producer", output)
@@ -58,8 +61,18 @@ def station_feed_publish(
     return as_published(topic.read(spark), STATION_FEED).select(*STATION_MESSAGE.names)
 
 
+def station_feed_publish_all(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish every record of the landed station responses, not just one of each."""
+    return station_feed_publish(spark, data_dir, position=None, output=output)
+
+
 def weather_feed_publish(
-    spark: SparkSession, data_dir: str, position: int = PUBLISHED_POSITION, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    position: int | None = PUBLISHED_POSITION,
+    output: str | None = None,
 ) -> DataFrame:
     """Run the weather producer over the landed responses and return what is then on its topic."""
     folder = work_folder(spark, "weather-producer", output)
@@ -72,7 +85,7 @@ def weather_feed_publish(
 def station_history_republish(
     spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE, output: str | None = None
 ) -> DataFrame:
-    """Replay the stored station history into a topic; return each message and its parsed members."""
+    """Replay the stored station history into a topic; return each message and its members."""
     topic = FolderTopic(join(work_folder(spark, "republish", output), "topic"))
     republish_readings(tables.station_readings(spark, data_dir), topic, zone, batch="history")
     return as_published(topic.read(spark), STATION_FEED).select(
@@ -108,8 +121,8 @@ def station_topic_archive(
 ) -> DataFrame:
     """Archive the station topic by day, and count what each day and the quarantine then hold."""
     folder = work_folder(spark, "archive", output)
-    archive = join(folder, "archive")
-    start_archive(spark, tables.station_topic(data_dir), archive, Run.inside(folder)).awaitTermination()
+    topic, archive = tables.station_topic(data_dir), join(folder, "archive")
+    start_archive(spark, topic, archive, Run.inside(folder)).awaitTermination()
     return (
         read_archive(spark, archive)
         .groupBy("destination")

@@ -9,8 +9,8 @@ from dockcast.sources import tables
 
 def load_updates(spark: SparkSession, data_dir: str, municipality: str | None = None) -> DataFrame:
     """The station updates of one municipality, or of all."""
-    updates = station_updates(tables.station_readings(spark, data_dir))
-    return updates if municipality is None else updates.where(in_municipality(municipality))
+    selected = None if municipality is None else in_municipality(municipality)
+    return station_updates(tables.station_readings(spark, data_dir), selected)
 
 
 def load_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,6 @@ def bikes_weather_to_console(
     folder = work_folder(spark, "bikes-weather-console", output)
     printed = ResultLog(join(folder, "printed"), PAIRED_WINDOWS_SCHEMA, "parquet")
     job, sink = _both_topics(data_dir, municipality), fan_out(print_batch, printed.append)
-    job.start_windows(spark, sink, Run.inside(folder)).awaitTermination()
     job.close_windows(spark, sink, Run.inside(folder)).awaitTermination()
     return printed.read(spark).drop("window", "pairs", "batch")
 

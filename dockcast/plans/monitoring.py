@@ -9,7 +9,7 @@ from dockcast.functions.measures import in_municipality
 from dockcast.operators import quality, sketches
 from dockcast.operators.episodes import feed_faults
 from dockcast.operators.messages import STATION_FEED, decode
-from dockcast.operators.snapshots import poll_health
+from dockcast.operators.snapshots import poll_health, station_records
 from dockcast.plans.inputs import load_updates
 from dockcast.sources import tables
 from dockcast.storage.scratch import work_folder
@@ -43,6 +43,20 @@ def late_message_audit(
     return quality.daily_lateness(messages.where(in_municipality(municipality)))
 
 
+def topic_history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the station updates that the topic and the stored history lack or disagree on."""
+    messages = decode(tables.station_topic(data_dir).read(spark), STATION_FEED)
+    return quality.reconcile(tables.station_readings(spark, data_dir), messages)
+
+
+def published_record_coverage(
+    spark: SparkSession, data_dir: str, position: int = PUBLISHED_POSITION
+) -> DataFrame:
+    """Per day, how much of the landed station data is left if one record per poll is published."""
+    records = station_records(tables.station_responses(spark, data_dir))
+    return quality.publishing_loss(records, position)
+
+
 def stream_feed_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table of both topics' hourly volume, unusable messages and freshness; return it."""
     folder = work_folder(spark, "feed-monitor", output)

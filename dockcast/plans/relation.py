@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.defaults import LOCAL_ZONE, MUNICIPALITY
 from dockcast.functions.times import local_hour, local_weekend
+from dockcast.models.clusters import cluster_profiles, daily_profiles
 from dockcast.models.fixed_effects import adjusted_weather_effects
 from dockcast.models.importance import factor_importance
 from dockcast.models.linear import municipal_occupancy_models
@@ -14,8 +15,9 @@ from dockcast.models.robust import huber_fit
 from dockcast.operators import relation
 from dockcast.operators.availability import wet_and_dry_occupancy
 from dockcast.plans.inputs import load_hours, load_updates
+from dockcast.schemas import BIKES
 from dockcast.sources import tables
-from dockcast.storage.scratch import work_folder
+from dockcast.storage.scratch import materialize, work_folder
 from dockcast.streaming.combined import relation_table, start_relation
 from dockcast.streaming.runner import Run
 
@@ -42,6 +44,18 @@ def weather_relation_by_time_of_day(
     return relation.lines(updates, load_hours(spark, data_dir), by=list(groups))
 
 
+def weather_relation_by_cluster(
+    spark: SparkSession, data_dir: str, count: int = 4, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """The relation of bikes to each factor for each type of station, such as home and office."""
+    updates = load_updates(spark, data_dir).select("stationcode", "duedate", BIKES, "capacity")
+    updates = materialize(updates)
+    types = cluster_profiles(daily_profiles(updates, zone), count).select("stationcode", "cluster")
+    # One row per station and hour meets the types, so a busy station is no larger than any other.
+    sums = relation.hourly_bike_sums(updates, ["stationcode"]).join(types, "stationcode")
+    return relation.lines_from_sums(sums, load_hours(spark, data_dir), by=["cluster"])
+
+
 def stream_running_weather_relation(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -87,7 +101,9 @@ def weather_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return municipal_occupancy_models(load_updates(spark, data_dir), load_hours(spark, data_dir))
 
 
-def weather_effect_adjusted(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
+def weather_effect_adjusted(
+    spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE
+) -> DataFrame:
     """The weather's effect on occupancy, net of each station's level and the weekly rhythm."""
     updates = load_updates(spark, data_dir)
     return adjusted_weather_effects(updates, load_hours(spark, data_dir), zone=zone)
@@ -103,6 +119,6 @@ def weather_robust_fit(
 def weather_factor_importance(
     spark: SparkSession, data_dir: str, municipality: str = MUNICIPALITY, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Temperature, wind, humidity and sky ranked by what they add to a forest, with their curves."""
+    """Temperature, wind, humidity and sky ranked by what they add to a model, with their curves."""
     updates = load_updates(spark, data_dir, municipality)
     return factor_importance(updates, load_hours(spark, data_dir), zone=zone)

@@ -4,7 +4,8 @@ WITH cells AS (
     FROM updates JOIN hours USING (hour_start)
     GROUP BY stationcode, hour(local_clock), isodow(local_clock) >= 6
 )
-SELECT stationcode, count(*) AS cells, avg(when_wet) AS wet_occupancy, avg(when_dry) AS dry_occupancy
+SELECT stationcode, count(*) AS cells,
+       avg(when_wet) AS wet_occupancy, avg(when_dry) AS dry_occupancy
 FROM cells
 WHERE when_wet IS NOT NULL AND when_dry IS NOT NULL
 GROUP BY ALL

@@ -1,7 +1,8 @@
 WITH numbered AS (
     SELECT *,
            row_number() OVER (PARTITION BY stationcode ORDER BY duedate)
-           - row_number() OVER (PARTITION BY stationcode, name, nom_arrondissement_communes, capacity
+           - row_number() OVER (PARTITION BY stationcode, name, nom_arrondissement_communes,
+                                             capacity
                                 ORDER BY duedate) AS version
     FROM updates
     WHERE name IS NOT NULL AND nom_arrondissement_communes IS NOT NULL AND capacity IS NOT NULL

@@ -3,7 +3,8 @@ SELECT CAST(received_at AS DATE) AS day, count(*) AS readings,
        count(*) FILTER (stationcode IS NULL OR duedate IS NULL) AS no_key,
        count(*) FILTER (numbikesavailable IS NULL OR numdocksavailable IS NULL OR capacity IS NULL)
            AS missing_count,
-       count(*) FILTER (least(numbikesavailable, numdocksavailable, capacity) < 0) AS negative_count,
+       count(*) FILTER (least(numbikesavailable, numdocksavailable, capacity) < 0)
+           AS negative_count,
        count(*) FILTER (CAST(numbikesavailable AS BIGINT) + numdocksavailable > capacity)
            AS over_capacity,
        count(*) FILTER (CAST(mechanical AS BIGINT) + ebike <> numbikesavailable) AS kind_mismatch,

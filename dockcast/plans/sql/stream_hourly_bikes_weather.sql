@@ -1,5 +1,6 @@
 WITH distinct_readings AS (
-    SELECT DISTINCT date_trunc('hour', duedate) AS hour_start, stationcode, duedate, numbikesavailable
+    SELECT DISTINCT date_trunc('hour', duedate) AS hour_start,
+                    stationcode, duedate, numbikesavailable
     FROM station_topic
     WHERE nom_arrondissement_communes = 'Paris'
       AND stationcode IS NOT NULL AND numbikesavailable IS NOT NULL

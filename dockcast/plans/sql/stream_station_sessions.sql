@@ -10,6 +10,7 @@ numbered AS (
     SELECT *, sum(starts) OVER (PARTITION BY stationcode ORDER BY duedate) AS stretch FROM marked
 )
 SELECT stationcode, min(duedate) AS first_duedate, max(duedate) AS last_duedate,
-       count(*) AS messages, min(numbikesavailable) AS min_bikes, max(numbikesavailable) AS max_bikes
+       count(*) AS messages,
+       min(numbikesavailable) AS min_bikes, max(numbikesavailable) AS max_bikes
 FROM numbered
 GROUP BY stationcode, stretch

@@ -107,7 +107,7 @@ def stream_station_latest_state(
 def stream_station_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Log an alert when a station runs out of bikes or docks and when it recovers; return the log."""
+    """Log an alert when a station runs out of bikes or docks, or recovers; return the log."""
     folder = work_folder(spark, "station-alerts", output)
     topic, log = tables.station_topic(data_dir), join(folder, "log")
     stations.start_alerts(spark, topic, log, Run.inside(folder)).awaitTermination()

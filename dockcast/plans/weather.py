@@ -74,8 +74,8 @@ def weather_hourly_upsert(
 ) -> DataFrame:
     """Keep a table with the newest weather message of each hour, and return it."""
     folder = work_folder(spark, "weather-hours", output)
-    table = join(folder, "table")
-    start_hourly(spark, tables.weather_topic(data_dir), table, Run.inside(folder)).awaitTermination()
+    topic, table = tables.weather_topic(data_dir), join(folder, "table")
+    start_hourly(spark, topic, table, Run.inside(folder)).awaitTermination()
     return hourly_table(table).read(spark)
 
 

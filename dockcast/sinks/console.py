@@ -14,7 +14,8 @@ def print_rows(rows: DataFrame) -> None:
     """
     cells = [F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in rows.columns]
     print(_SEPARATOR.join(rows.columns))
-    for (line,) in rows.sort(*rows.columns).select(F.concat_ws(_SEPARATOR, *cells)).toLocalIterator():
+    lines = rows.sort(*rows.columns).select(F.concat_ws(_SEPARATOR, *cells))
+    for (line,) in lines.toLocalIterator():
         print(line)
 
 

@@ -71,7 +71,7 @@ class KeyedTable:
         return batch <= self.current(spark).batch
 
     def upsert(self, rows: DataFrame, batch: str = "") -> None:
-        """A sink that inserts ``rows``, one per non-null key, in place of those with the same key."""
+        """A sink that stores ``rows``, one per non-null key, in place of any with the same key."""
         spark = rows.sparkSession
         if batch and self.has_applied(spark, batch):
             return
@@ -98,7 +98,8 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, batch: str, keep_others: bool) -> None:
         spark = rows.sparkSession
-        root, before, version = Folder(spark, self.path), self.current(spark), f"data/{unique_name()}"
+        root, before = Folder(spark, self.path), self.current(spark)
+        version = f"data/{unique_name()}"
         labelled = rows.withColumn(self.partition_name, self.partition)
         write_partitioned(labelled, self.partition_name, root.join(version))
 

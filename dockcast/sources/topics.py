@@ -1,7 +1,7 @@
 """Message topics: a Kafka topic, and a folder that stands in for one where there is no broker.
 
-Either is read as rows of ``message_id``, ``received_at`` and ``value``, and is written from rows
-with a ``value``. Messages have no key.
+Both are read and written as rows of ``message_id``, ``received_at`` and ``value``. A folder keeps
+the id and time that it is given, whereas a broker assigns its own. Messages have no key.
 """
 
 from collections.abc import Mapping
@@ -33,7 +33,7 @@ class Topic(Protocol):
         """Everything that the topic holds now."""
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        """Publish the ``value`` of each row."""
+        """A sink that publishes each row as one message."""
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.brokers, **self.options}
 
     def _load(self, reader) -> DataFrame:
-        records = reader.format(KAFKA_FORMAT).options(**self._connection(), subscribe=self.name).load()
+        records = reader.load(format=KAFKA_FORMAT, subscribe=self.name, **self._connection())
         message_id = F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")
         return records.select(
             message_id.alias("message_id"), F.col("timestamp").alias("received_at"), "value"
@@ -99,15 +99,7 @@ class FolderTopic:
         return scan_payloads(spark, self.path, TOPIC_RECORD, streaming=False)
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        """Publish ``rows``, stamped with an id and the time unless they bring their own."""
-        stamps = {
-            "message_id": F.xxhash64(F.lit(batch), F.monotonically_increasing_id()),
-            "received_at": F.current_timestamp(),
-        }
-        records = rows.select(
-            *(name if name in rows.columns else stamp.alias(name) for name, stamp in stamps.items()),
-            F.col("value").cast("binary"),
-        )
+        records = rows.select("message_id", "received_at", F.col("value").cast("binary"))
         Folder(rows.sparkSession, self.path).publish_once(batch, records.write.parquet)
 
     def _end_at_first_start(self, spark: SparkSession, progress: str) -> str:

@@ -12,8 +12,6 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_PUBLISHED = "_PUBLISHED"
-
 
 def unique_name() -> str:
     """A name that no other call returns and that sorts by the time it was made."""
@@ -45,9 +43,9 @@ class Folder:
         """Whether the folder, or ``name`` inside it, is there."""
         return self._fs.exists(self._at(name))
 
-    def size(self) -> int:
-        """The bytes of all files under the folder."""
-        return self._fs.getContentSummary(self._at("")).getLength()
+    def size(self, name: str = "") -> int:
+        """The bytes of all files under the folder, or under ``name`` inside it."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
 
     def _matches(self, pattern: str):
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
@@ -96,13 +94,21 @@ class Folder:
         ``_previous``.
         """
         attempt = unique_name()
-        write(self.join(f"_drafts/{attempt}"))
+        draft = f"_drafts/{attempt}"
+        write(self.join(draft))
+        self._fs.createNewFile(self._at(self._seal(draft)))
         if self.exists(name):
             self.move(name, f"_previous/{attempt}")
-        self.move(f"_drafts/{attempt}", name)
-        self._fs.createNewFile(self._at(f"{name}/{_PUBLISHED}"))
+        self.move(draft, name)
 
     def publish_once(self, name: str, write: Callable[[str], None]) -> None:
         """Like :meth:`publish`, but do nothing if ``name`` has been published in full before."""
-        if not self.exists(f"{name}/{_PUBLISHED}"):
+        if not (self.exists(name) and self.exists(self._seal(name))):
             self.publish(name, write)
+
+    def _seal(self, name: str) -> str:
+        """An empty file that names its folder's size.
+
+        Object stores rename a folder file by file. If that is cut short, the size gives it away.
+        """
+        return f"{name}/_COMPLETE-{self.size(name)}"

@@ -33,7 +33,7 @@ class Application:
 
     stations: Route
     weather: Route
-    position: int = PUBLISHED_POSITION
+    position: int | None = PUBLISHED_POSITION
     municipality: str = MUNICIPALITY
     windows: SlidingWindows = DEFAULT_WINDOWS
     lateness: timedelta = TOTALS_LATENESS

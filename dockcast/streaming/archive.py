@@ -32,7 +32,8 @@ def start_archive(spark: SparkSession, topic: Topic, output: str, run: Run) -> S
         }
     )
     writer = routed.hint("rebalance", "destination").writeStream.partitionBy("destination")
-    return launch(spark, writer.format("parquet").option("path", output), run, PARALLEL_SMALL_WRITES)
+    writer = writer.format("parquet").option("path", output)
+    return launch(spark, writer, run, PARALLEL_SMALL_WRITES)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockcast.defaults import JOIN_LATENESS, MUNICIPALITY
+from dockcast.functions.literals import literal_rows
 from dockcast.functions.measures import in_municipality
 from dockcast.functions.payloads import LATEST_SECOND
 from dockcast.functions.times import hour_start, utc_day, utc_month
@@ -34,6 +35,7 @@ PAIRED_WINDOWS_SCHEMA = (
 )
 
 _END_OF_INPUT = "end-of-input"
+_END_OF_INPUT_SCHEMA = "time TIMESTAMP"
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class BikesWithWeather:
         """
         progress = Folder(spark, run.progress)
         progress.create(_END_OF_INPUT)
-        end = spark.readStream.schema("time TIMESTAMP").parquet(
+        end = spark.readStream.schema(_END_OF_INPUT_SCHEMA).parquet(
             progress.join(_END_OF_INPUT), recursiveFileLookup=True
         )
 
@@ -69,13 +71,14 @@ class BikesWithWeather:
         return start(results, sink, "append", run, LARGE_STATE)
 
     def close_windows(self, spark: SparkSession, sink: Sink, run: Run) -> StreamingQuery:
-        """Emit the windows that a finished :meth:`start_windows` left open.
+        """Run :meth:`start_windows` for one last batch of input, and then emit all open windows.
 
-        This declares that both topics have ended by moving the job's clock past every possible
-        time. Whatever the same progress folder is given afterwards is late.
+        This declares that both topics have ended, by moving the job's clock past every possible
+        time. Whatever comes after that batch is late, so a backlog that the topics deliver in
+        several batches must be worked off first.
         """
-        end_of_time = spark.range(1).select(F.timestamp_seconds(F.lit(2 * LATEST_SECOND)))
-        marker = end_of_time.toDF("time").write.parquet
+        end_of_time = literal_rows(spark, [(2 * LATEST_SECOND,)], _END_OF_INPUT_SCHEMA)
+        marker = end_of_time.write.parquet
         Folder(spark, run.progress).publish_once(f"{_END_OF_INPUT}/marker", marker)
         return self.start_windows(spark, sink, run)
 

@@ -1,23 +1,26 @@
-"""Producers: from a stream of landed responses to one keyless JSON message per response."""
+"""Producers: from a stream of landed responses to keyless JSON messages.
+
+By default one record of each response is published. With ``position=None``, all of them are.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dockcast.defaults import PUBLISHED_POSITION
-from dockcast.operators.snapshots import station_message_at, weather_message_at
+from dockcast.operators.snapshots import station_messages, weather_messages
 from dockcast.sources.topics import Topic
 from dockcast.streaming.runner import Run, start
 
 
 def start_station_producer(
-    responses: DataFrame, topic: Topic, run: Run, position: int = PUBLISHED_POSITION
+    responses: DataFrame, topic: Topic, run: Run, position: int | None = PUBLISHED_POSITION
 ) -> StreamingQuery:
     """Publish each station response's record at ``position``; skip responses that lack it."""
-    return start(station_message_at(responses, position), topic.write, "append", run)
+    return start(station_messages(responses, position), topic.write, "append", run)
 
 
 def start_weather_producer(
-    responses: DataFrame, topic: Topic, run: Run, position: int = PUBLISHED_POSITION
+    responses: DataFrame, topic: Topic, run: Run, position: int | None = PUBLISHED_POSITION
 ) -> StreamingQuery:
     """Publish each weather response's forecast for ``position`` hours ahead, where it has one."""
-    return start(weather_message_at(responses, position), topic.write, "append", run)
+    return start(weather_messages(responses, position), topic.write, "append", run)

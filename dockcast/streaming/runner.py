@@ -1,6 +1,7 @@
 """Starting and watching streaming queries."""
 
 import posixpath
+import threading
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
@@ -28,6 +29,21 @@ LARGE_STATE = {
 # Do not run a batch without input just because the watermark moved; the next batch catches up.
 NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# Spark turns adaptive execution off for stateful queries. By the time a sink is called the stateful
+# part has run, so the sink's own joins and writes can have it back.
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+
+# On a local disk, Spark's default way of renaming a file starts several processes.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
+# Held while a job's settings are on the session, so that no other job starts with them.
+_STARTING = threading.Lock()
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _RUN_NAME_FILE = "run-name"
 _POLL_SECONDS = 1
@@ -71,11 +87,11 @@ def start(
     run_name = _run_name(spark, run)
 
     def deliver(rows: DataFrame, number: int) -> None:
-        # Spark turns adaptive execution off for stateful queries. The stateful part is planned by
-        # now, so the sink's own joins and writes can have it back.
-        with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}), cached(rows):
+        with cached(rows):
+            # Counting, unlike looking for a first row, lets every partition commit its state.
             if rows.count():
-                sink(rows, f"{run_name}-{number:010d}")
+                with configured(rows.sparkSession, _ADAPTIVE):
+                    sink(rows, f"{run_name}-{number:010d}")
 
     return launch(spark, results.writeStream.outputMode(mode).foreachBatch(deliver), run, settings)
 
@@ -87,18 +103,23 @@ def launch(
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start ``writer`` as ``run`` says. The query keeps the settings; the session does not."""
-    trigger = {"processingTime": interval_text(run.interval)} if run.continuous else {}
-    writer = writer.option("checkpointLocation", run.progress)
-    with configured(spark, {**_state_partitions(spark), **(settings or {}), **run.settings}):
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
+    if run.continuous:
+        writer = writer.trigger(processingTime=interval_text(run.interval))
+    else:
+        writer = writer.trigger(availableNow=True)
+    chosen = {**_single_machine_settings(spark, run), **(settings or {}), **run.settings}
+    with _STARTING, configured(spark, chosen):
+        return writer.option("checkpointLocation", run.progress).start()
 
 
-def _state_partitions(spark: SparkSession) -> dict[str, str]:
-    """Every state partition writes files in every batch, so one machine gets one per core."""
+def _single_machine_settings(spark: SparkSession, run: Run) -> dict[str, str]:
+    """Every state partition writes files in every batch, which one machine should keep cheap."""
     if not is_local(spark):
         return {}
     cores = spark.sparkContext.defaultParallelism
-    return {_SHUFFLE_PARTITIONS: str(min(cores, int(spark.conf.get(_SHUFFLE_PARTITIONS))))}
+    settings = {_SHUFFLE_PARTITIONS: str(min(cores, int(spark.conf.get(_SHUFFLE_PARTITIONS))))}
+    on_local_disk = Folder(spark, run.progress).path.startswith("file:")
+    return settings | _PLAIN_RENAMES if on_local_disk else settings
 
 
 def _run_name(spark: SparkSession, run: Run) -> str:

@@ -38,7 +38,8 @@ class _Dice(random.Random):
 
     def arrival(self, time: datetime) -> datetime:
         delay = timedelta(minutes=self.choice([0, 0, 1, 1, 5, 60, -30, 2000, 9000]))
-        return (time if time.year > 2000 else self.choice([at("2023-10-28"), at("2024-04-01")])) + delay
+        sent = time if time.year > 2000 else self.choice([at("2023-10-28"), at("2024-04-01")])
+        return sent + delay
 
     def number(self, usual: list[int]) -> int | None:
         if self.sometimes(0.88):
@@ -111,7 +112,8 @@ def _station_readings(dice: _Dice) -> list[dict]:
             )
         )
     start = at("2024-03-29 23:00")
-    for station, hours in (("frozen", range(0, 73, 3)), ("a day", range(25)), ("nearly", range(24))):
+    steady = {"frozen": range(0, 73, 3), "a day": range(25), "nearly": range(24)}
+    for station, hours in steady.items():
         rows += [reading(start + timedelta(hours=hour), station, 0) for hour in hours]
     return rows + dice.sample(rows, 60)
 
@@ -143,7 +145,7 @@ def _messages(dice: _Dice, members, size: int) -> list[dict]:
 
 def _station_responses(dice: _Dice) -> list[dict]:
     def element():
-        extras = {"is_installed": dice.choice(FLAGS), "name": "Quai", "ebike": dice.json_number([1])}
+        extras = {"is_installed": dice.choice(FLAGS), "name": "Q", "ebike": dice.json_number([1])}
         if dice.sometimes(0.08):
             return dice.choice([None, 5, "text", [], {}, {"fields": None}, {"fields": [1]}])
         return {"fields": dice.flawed(dice.station_members(dice.time()) | extras)}

@@ -71,7 +71,8 @@ def record(payload: dict | str | bytes | None, received_at: datetime | None = No
     if isinstance(payload, dict):
         payload = json.dumps(payload)
     value = payload.encode() if isinstance(payload, str) else payload
-    return {"message_id": next(_ids), "received_at": received_at or at("00:00"), "value": value} | more
+    received_at = received_at or at("00:00")
+    return {"message_id": next(_ids), "received_at": received_at, "value": value} | more
 
 
 def station_fields(time: str, station: str | None = "A", bikes=5, docks=3, town="Paris") -> dict:

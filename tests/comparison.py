@@ -23,7 +23,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
         return database.sql(statement).to_arrow_table()
 
 
@@ -48,7 +49,9 @@ def _order(row: tuple) -> tuple:
     return exact, [float(f"{value:.7g}") for value in row if isinstance(value, float)]
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple], tolerance: float = 1e-8) -> None:
+def assert_rows(
+    actual: DataFrame | pa.Table, expected: list[tuple], tolerance: float = 1e-8
+) -> None:
     """The same rows in any order; floats may differ by the relative or absolute ``tolerance``."""
     found, expected = rows_of(actual), sorted(expected, key=_order)
 

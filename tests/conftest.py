@@ -15,7 +15,7 @@ from tests.builders import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone with summer time and a half-hour offset, on which no result may depend."""
+    """A session in a zone with summer time and an odd offset, on which no result may depend."""
     session = build_session(
         "local[*]",
         {

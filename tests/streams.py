@@ -25,7 +25,7 @@ class Recorder:
 
 
 def lose_last_commit(run: Run) -> None:
-    """Leave the progress as if the job had died after writing its last batch but before noting so."""
+    """Leave the progress as if the job had died between writing its last batch and noting so."""
     commits = Path(run.progress, "commits")
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     for name in (f"{last}", f".{last}.crc"):

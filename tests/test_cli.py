@@ -25,7 +25,8 @@ from tests.streams import files_under
 STATIONS = "--topic {data}/station_messages.parquet"
 WEATHER = "--topic {data}/weather_messages.parquet"
 BOTH = (
-    "--station-topic {data}/station_messages.parquet --weather-topic {data}/weather_messages.parquet"
+    "--station-topic {data}/station_messages.parquet"
+    " --weather-topic {data}/weather_messages.parquet"
 )
 SOURCES = (
     "--station-source {data}/station_snapshots.parquet --position 1"
@@ -133,7 +134,7 @@ def test_every_plan_is_a_report(capsys):
     ("command", "complaint"),
     [
         ("bike-totals-json --topic t --output o", "--progress"),
-        ("bike-totals-documents --topic t --progress p --database d --collection c", "--connection"),
+        ("bike-totals-documents --topic t --progress p --database d", "--connection"),
         ("bike-totals-console --topic t --window soon", "not a duration"),
     ],
 )

@@ -28,7 +28,7 @@ URI = "mongodb://someone:not-a-secret@documents.invalid"
 
 
 def register_stub(spark, format_name: str, folder: Path) -> None:
-    """A format that reads its options as two Kafka records, and writes options and rows to files."""
+    """A format that reads its options as two Kafka records, and writes its calls to files."""
 
     def records(options: dict) -> list[tuple]:
         stamp = datetime(2024, 1, 1, 10, tzinfo=timezone.utc)

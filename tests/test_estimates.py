@@ -122,7 +122,8 @@ def test_the_sample_represents_every_sky(spark, data):
     assert {row[2] for row in sample} == population.keys()
     for sky, updates in population.items():
         drawn = [row for row in sample if row[2] == sky]
-        assert len({row[:2] for row in drawn} & set(updates)) == len(drawn) == min(200, len(updates))
+        assert len({row[:2] for row in drawn} & set(updates)) == len(drawn)
+        assert len(drawn) == min(200, len(updates))
         assert {row[-1] for row in drawn} == {len(updates) / len(drawn)}
         all_times, drawn_times = (sorted(row[1] for row in rows) for rows in (updates, drawn))
         true_share = np.searchsorted(all_times, all_times) / len(all_times)

@@ -71,6 +71,17 @@ def test_clusters_are_a_settled_k_means_solution(spark, data, sample_data):
         assert (result.distance**2).sum() < 0.5 * ((profiles - profiles.mean()) ** 2).sum().sum()
 
 
+def test_the_weather_relation_of_each_cluster(spark, data):
+    clusters = forecasts.station_profile_clusters(spark, data).toPandas()
+    query = "SELECT stationcode, factor, CAST(x AS DOUBLE) AS x, y FROM factor_pairs"
+    pairs = run_sql(with_shared_steps(query), data).to_pandas().merge(clusters)
+    expected = [
+        (int(cluster), factor, len(rows), rows.x.corr(rows.y), *np.polyfit(rows.x, rows.y, 1))
+        for (cluster, factor), rows in pairs.groupby(["cluster", "factor"])
+    ]
+    assert_rows(relation.weather_relation_by_cluster(spark, data), expected)
+
+
 @pytest.mark.parametrize("levels", [[0.5], [0.1, 0.9], [0.0, 0.5, 0.5001, 1.0]])
 def test_each_of_a_few_distinct_profiles_gets_its_own_cluster(spark, levels):
     rows = [(f"{n:02d}", [levels[n % len(levels)]] * 24) for n in range(20)]
@@ -129,7 +140,8 @@ def test_forecasts_use_nothing_from_after_their_hour(spark):
             if time == turning_point:
                 dice.seed(seed_afterwards)
             if dice.random() < 0.9:
-                weather.append(observation(time, dice.randint(0, 15), sky=dice.choice(["rain", ""])))
+                sky = dice.choice(["rain", "clear"])
+                weather.append(observation(time, dice.randint(0, 15), sky=sky))
             codes = ["old", "older", "new"] if time >= CUTOFF else ["old", "older"]
             readings += [reading(time, code, dice.randint(0, 2 + hour % 12)) for code in codes]
         inputs = updates_of(spark, readings), hours_of(spark, weather), utc(CUTOFF)
@@ -156,7 +168,8 @@ def test_importance_finds_a_factor_that_has_no_linear_effect(spark):
     assert list(curves.sort_values("place").factor.unique()[:2]) == ["wind", "sky"]
     response = curves.set_index(["factor", "level"]).occupancy
     assert response["wind", "10"] > max(response["wind", "0"], response["wind", "20"]) + 0.3
-    assert response["sky", "rain"] > max(response["sky", "clear"], response["sky", "unknown"]) + 0.05
+    dry = max(response["sky", "clear"], response["sky", "unknown"])
+    assert response["sky", "rain"] > dry + 0.05
 
 
 def test_importance_ranks_all_four_factors(spark, data):

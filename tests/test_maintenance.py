@@ -82,7 +82,7 @@ def test_merging_the_same_messages_again_writes_nothing(spark, history, messages
     assert_rows(outcome(spark, history), MERGED)
 
 
-def test_a_merge_that_dies_before_its_commit_can_be_run_again(spark, history, messages, monkeypatch):
+def test_a_merge_that_dies_before_its_commit_can_be_rerun(spark, history, messages, monkeypatch):
     def die(*arguments):
         raise OSError("connection lost")
 

@@ -111,7 +111,8 @@ def smooth_by_hand(updates, half_life: timedelta) -> list[tuple]:
 @pytest.mark.parametrize("half_life", [timedelta(minutes=2), timedelta(hours=1), timedelta(days=2)])
 def test_smoothing_equals_the_plain_recurrence(spark, series, half_life):
     dice = random.Random(4)
-    updates = updates_of(spark, [reading(time, key, dice.randint(-1, 21)) for key, time, _ in series])
+    readings = [reading(time, key, dice.randint(-1, 21)) for key, time, _ in series]
+    updates = updates_of(spark, readings)
     assert_rows(smoothed_occupancy(updates, half_life), smooth_by_hand(updates, half_life), 1e-12)
 
 

@@ -72,7 +72,8 @@ def any_bikes(values, dice):
 def test_a_line_is_exact_even_where_doubles_cannot_hold_the_squares(spark):
     huge, times = 2**31 - 10, [at(f"0{hour}:00") for hour in range(3)]
     updates = updates_of(spark, [reading(time, bikes=huge + 2 * i) for i, time in enumerate(times)])
-    hours = hours_of(spark, [observation(time, huge + i, huge, None) for i, time in enumerate(times)])
+    weather = [observation(time, huge + i, huge, None) for i, time in enumerate(times)]
+    hours = hours_of(spark, weather)
     assert rows_of(lines(updates, hours)) == [
         ("humidity", 0, None, None, None),
         ("temperature", 3, 1.0, 2.0, -float(huge)),
@@ -85,7 +86,8 @@ def test_municipal_models(spark, data):
     for town, rows in complete_updates(data, "occupancy IS NOT NULL").groupby("town"):
         if len(rows) >= 30:
             coefficients = solve(rows[TERMS], rows.occupancy)
-            unexplained = np.var(rows.occupancy - rows[TERMS] @ coefficients) / np.var(rows.occupancy)
+            residuals = rows.occupancy - rows[TERMS] @ coefficients
+            unexplained = np.var(residuals) / np.var(rows.occupancy)
             expected.append((town, len(rows), *coefficients.tolist(), float(1 - unexplained)))
     assert_rows(relation.weather_linear_model(spark, data), expected)
 
@@ -119,7 +121,8 @@ def test_within_one_week_the_weather_cannot_be_told_from_the_rhythm(spark):
 
 def test_the_robust_fit_is_where_plain_reweighting_ends_up(spark, data):
     rows = complete_updates(data, "town = 'Paris' AND bikes IS NOT NULL")
-    design, bikes, coefficients = rows[TERMS].to_numpy(float), rows.bikes.to_numpy(float), np.zeros(4)
+    design, bikes = rows[TERMS].to_numpy(float), rows.bikes.to_numpy(float)
+    coefficients = np.zeros(len(TERMS))
     for _ in range(300):
         root_weights = np.sqrt(10 / np.maximum(abs(bikes - design @ coefficients), 10))
         coefficients = solve(design * root_weights[:, None], bikes * root_weights)

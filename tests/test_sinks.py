@@ -75,6 +75,14 @@ def test_a_failed_batch_leaves_no_lines_and_can_be_written_again(spark, output):
     assert_rows(log.read(spark), [(1, "a", "b1")])
 
 
+def test_a_batch_that_arrived_only_in_part_is_written_again(spark, output):
+    log, batch = ResultLog(output, SCHEMA), rows(spark, (1, "a"), (2, "b")).repartition(2)
+    log.append(batch, "b1")
+    Path(output, max(files_under(output))).unlink()
+    log.append(batch, "b1")
+    assert_rows(log.read(spark), [(1, "a", "b1"), (2, "b", "b1")])
+
+
 def test_documents_are_added_per_batch_under_stable_ids(spark, output):
     collection = FolderCollection(output, "database", "collection")
     for batch in ("b1", "b2", "b2"):

@@ -24,14 +24,15 @@ def stations(count: int, prefix: str = "") -> list[dict]:
 def test_only_responses_that_reach_the_position_are_published(spark):
     rows = [station_response(*stations(count)) for count in (0, 10, 11, 12)]
     responses = frame(spark, [*rows, response(None), response("{}"), response("<html>")], RESPONSE)
-    assert published(snapshots.station_message_at(responses)) == [station_fields("10:00", "11")] * 2
-    assert len(published(snapshots.station_message_at(responses, position=1))) == 3
+    assert published(snapshots.station_messages(responses)) == [station_fields("10:00", "11")] * 2
+    assert len(published(snapshots.station_messages(responses, position=1))) == 3
+    assert len(published(snapshots.station_messages(responses, position=None))) == 33
 
 
 def test_published_values_keep_their_json_type(spark):
     odd = {"duedate": 5, "stationcode": 'é "\\', "numbikesavailable": "3", "capacity": 20.0}
     rows = [station_response(odd | {"name": "dropped"}), response({"records": [7]})]
-    messages = published(snapshots.station_message_at(frame(spark, rows, RESPONSE), position=1))
+    messages = published(snapshots.station_messages(frame(spark, rows, RESPONSE), position=1))
     nulls = dict.fromkeys(STATION_MESSAGE.names)
     assert messages == [nulls | odd, nulls]
     assert isinstance(messages[0]["capacity"], float)
@@ -43,13 +44,15 @@ def test_the_weather_entry_is_found_by_its_key_and_not_its_place(spark):
         {"hour_hour": {f"hour{number}": {"wind": number} for number in range(12, 30)}},
         {"hour_hour": {"hour11": [{"wind": 11}]}},
     ]
-    messages = snapshots.weather_message_at(frame(spark, list(map(response, bodies)), RESPONSE))
-    assert published(messages) == [{"date": None, "hour_data": None, "temperature": None, "wind": 11}]
+    responses = frame(spark, list(map(response, bodies)), RESPONSE)
+    eleventh = {"date": None, "hour_data": None, "temperature": None, "wind": 11}
+    assert published(snapshots.weather_messages(responses)) == [eleventh]
+    assert len(published(snapshots.weather_messages(responses, position=None))) == 20
 
 
 def test_positions_count_from_one(spark):
     with pytest.raises(ValueError, match="count from 1"):
-        snapshots.station_message_at(frame(spark, [], RESPONSE), position=0)
+        snapshots.station_messages(frame(spark, [], RESPONSE), position=0)
 
 
 def test_an_odd_element_keeps_its_index_and_spoils_no_other(spark):

@@ -1,5 +1,6 @@
 """Jobs that keep state must give the same result however the topics are cut into batches."""
 
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -41,7 +42,7 @@ def test_batches_restarts_and_a_crash_change_nothing(
 ):
     growing = tmp_path / "growing"
     growing.mkdir()
-    (growing / "weather_readings.parquet").symlink_to(Path(awkward_data, "weather_readings.parquet"))
+    shutil.copy(Path(awkward_data, "weather_readings.parquet"), growing)
     for batch in range(BATCHES):
         for topic in ("station_messages.parquet", "weather_messages.parquet"):
             records = pq.read_table(Path(awkward_data, topic)).to_pylist()
@@ -71,7 +72,7 @@ def test_the_quarantine_keeps_id_and_raw_payload(spark, station_topic, run, outp
     assert_rows(stored, [(QUARANTINE, -7, b"\xff{", None), ("2024-01-01", -8, None, at("10:00"))])
 
 
-def test_weather_stored_after_its_messages_still_counts(spark, station_topic, tmp_path, run, output):
+def test_weather_stored_after_its_messages_counts(spark, station_topic, tmp_path, run, output):
     read_weather = partial(tables.weather_readings, data_dir=str(tmp_path))
     for weather_time, temperature, message_time in (("10:00", 0, "11:30"), ("11:00", 4, "10:30")):
         weather = [observation(at(weather_time), temperature, wind=None)]

@@ -26,7 +26,12 @@ TRACES = {
         {"09:55": 1, "10:00": 1, "10:55": 6, "11:00": 6},
         {"09:55": 9, "10:00": 9, "10:55": 6, "11:00": 6},
     ],
-    "start_changed": [{"09:55": 1, "10:00": 1}, {"10:55": 2, "11:00": 2}, {"10:55": 6, "11:00": 6}, {}],
+    "start_changed": [
+        {"09:55": 1, "10:00": 1},
+        {"10:55": 2, "11:00": 2},
+        {"10:55": 6, "11:00": 6},
+        {},
+    ],
     "start_closed": [{}, {"09:55": 1, "10:00": 1}, {}, {}],
 }
 
