@@ -35,7 +35,7 @@ class SlidingWindows:
 
     def __post_init__(self) -> None:
         if not timedelta(0) < self.slide <= self.length:
-            raise ValueError(f"need 0 < slide <= length, got {self.slide} and {self.length}")
+            raise ValueError(f"a slide of {self.slide} does not fit windows of {self.length}")
 
     def watermarked(self, rows: DataFrame, time: str, lateness: timedelta) -> DataFrame:
         """Let a stream close its windows once ``time`` has moved ``lateness`` past their end.
