@@ -5,7 +5,8 @@ from collections.abc import Callable
 from functools import partial
 from posixpath import join
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from dockcast.cli import options as opt
 from dockcast.cli.options import run_of, topic_of, windows_of
@@ -18,13 +19,14 @@ from dockcast.sinks.documents import document_sink, open_collection
 from dockcast.sinks.result_log import ResultLog
 from dockcast.sources import tables
 from dockcast.sources.responses import read_responses
-from dockcast.sources.topics import FolderTopic
+from dockcast.sources.topics import FolderTopic, Topic
 from dockcast.streaming import archive, combined, producers, stations, weather
 from dockcast.streaming.application import Application, Route
 from dockcast.streaming.bike_totals import TOTALS_KEY, TOTALS_SCHEMA, BikeTotals, totals_table
 from dockcast.streaming.weather import LABELLED_AVERAGES_KEY, LABELLED_AVERAGES_SCHEMA
 
 Action = Callable[[SparkSession, Namespace], None]
+Start = Callable[..., StreamingQuery]
 
 _COMMANDS: dict[Action, tuple[opt.Group, ...]] = {}
 
@@ -64,13 +66,15 @@ def add_commands(commands) -> None:
             add_group(parser)
 
 
-def _produce(start, spark: SparkSession, args: Namespace) -> None:
+def _produce(start: Start, spark: SparkSession, args: Namespace) -> None:
     responses = read_responses(spark, args.source, args.layout, streaming=True)
     topic = topic_of(args, args.topic)
     start(responses, topic, run_of(spark, args), args.position).awaitTermination()
 
 
-def _consume(start, target: Sink | str, spark: SparkSession, args: Namespace, **more) -> None:
+def _consume(
+    start: Start, target: Sink | str, spark: SparkSession, args: Namespace, **more: object
+) -> None:
     start(spark, topic_of(args, args.topic), target, run_of(spark, args), **more).awaitTermination()
 
 
@@ -83,7 +87,7 @@ def _documents(args: Namespace, collection: str, key: tuple[str, ...]) -> Sink:
     return document_sink(open_collection(args.connection, args.database, collection), key)
 
 
-def _both_topics(args: Namespace) -> tuple:
+def _both_topics(args: Namespace) -> tuple[Topic, Topic]:
     return topic_of(args, args.station_topic), topic_of(args, args.weather_topic)
 
 
@@ -184,15 +188,21 @@ def weather_hours(spark: SparkSession, args: Namespace) -> None:
     opt.windows,
     opt.lateness(JOIN_LATENESS),
     opt.console_run,
+    opt.option("--brief", action="store_true", help="print only the day and the three measures"),
     opt.option("--close", action="store_true", help="close all windows for good at the end"),
 )
 def bikes_weather_console(spark: SparkSession, args: Namespace) -> None:
     """Match both topics on time and print each window when it closes."""
+    hidden = ("window", "pairs") if args.brief else ()
+
+    def show(rows: DataFrame, batch: str) -> None:
+        print_batch(rows.drop(*hidden), batch)
+
     windows, run = windows_of(args), run_of(spark, args)
     job = combined.BikesWithWeather(*_both_topics(args), args.municipality, windows, args.lateness)
-    job.start_windows(spark, print_batch, run).awaitTermination()
+    job.start_windows(spark, show, run).awaitTermination()
     if args.close:
-        job.close_windows(spark, print_batch, run).awaitTermination()
+        job.close_windows(spark, show, run).awaitTermination()
 
 
 @_command(opt.both_topics, opt.municipality, *_TO_FOLDER)

@@ -2,6 +2,7 @@
 
 import inspect
 from argparse import Namespace
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -39,7 +40,7 @@ def add_command(commands) -> None:
         parser.add_argument("--save-as", choices=FORMATS, default="parquet")
 
 
-def _parameters(plan) -> list[inspect.Parameter]:
+def _parameters(plan: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(plan).parameters.values())[2:]
 
 

@@ -1,7 +1,5 @@
 """Keeping a stored table of bike totals in step with a history that gains new and late rows."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +72,7 @@ def _on_days(readings: DataFrame, labels: list[str]) -> DataFrame:
     """Readings of the given UTC days, with a range on ``duedate`` that the scan can skip by."""
     if not labels:
         return readings.limit(0)
-    days = [date.fromisoformat(label) for label in labels]
-    first, last = (local_midnight(F.lit(day), "UTC") for day in (min(days), max(days)))
+    days = [F.lit(label).cast("date") for label in labels]
+    first, last = (local_midnight(end(F.array(*days)), "UTC") for end in (F.array_min, F.array_max))
     in_range = (F.col("duedate") >= first) & (F.col("duedate") < shifted(last, DAY))
     return readings.where(in_range & utc_day("duedate").isin(days))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from dockcast.defaults import LOCAL_ZONE
 from dockcast.functions.literals import matrix_literal, no_rows
 from dockcast.functions.times import local_hour
+from dockcast.models.layout import repeatable_layout
 from dockcast.operators.series import STATION, with_occupancy
-from dockcast.storage.scratch import materialize
 
 HOURS_OF_DAY = 24
 
@@ -44,19 +44,15 @@ def cluster_profiles(
     Clusters are numbered from 0 by their least station code. There are fewer than ``clusters``
     only if there are fewer distinct profiles.
     """
-    spark = profiles.sparkSession
-    # k-means draws its first centres partition by partition, so the layout must be reproducible.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = profiles.repartition(partitions, *STATION).sortWithinPartitions(*STATION)
-    profiles = materialize(laid_out)
+    profiles = repeatable_layout(profiles, "stationcode")
     clusters = profiles.select("profile").distinct().limit(clusters).count()
     if clusters == 0:
-        return no_rows(spark, _SCHEMA)
+        return no_rows(profiles.sparkSession, _SCHEMA)
 
     assigned = _assign(profiles, clusters, starts, seed)
     hours = [F.col("profile")[hour] for hour in range(HOURS_OF_DAY)]
     groups = assigned.groupBy("group").agg(
-        F.min(*STATION).alias("least"), F.array(*map(F.avg, hours)).alias("centre")
+        F.min("stationcode").alias("least"), F.array(*map(F.avg, hours)).alias("centre")
     )
     groups = sorted(groups.collect(), key=lambda group: group["least"])
 

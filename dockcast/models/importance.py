@@ -13,9 +13,9 @@ from dockcast.defaults import LOCAL_ZONE, WEATHER_FACTORS
 from dockcast.functions.literals import no_rows, rows_literal
 from dockcast.functions.measures import BAND_WIDTHS, band_start, sky_state
 from dockcast.functions.times import DAY, hour_start, local_hour, local_weekend, period_number
+from dockcast.models.layout import repeatable_layout
 from dockcast.models.scoring import credible_weather
 from dockcast.operators.series import with_occupancy
-from dockcast.storage.scratch import materialize
 
 # The sky states of the weather feed. Anything else is taken as unknown.
 SKIES = ("clear", "cloudy", "overcast", "fog", "rain", "snow")
@@ -42,7 +42,7 @@ def factor_importance(
 
     There are no rows unless there are both days to learn from and days to test on.
     """
-    examples = materialize(_hourly_examples(updates, hours, zone))
+    examples = repeatable_layout(_hourly_examples(updates, hours, zone), "hour_start")
     held_out = F.pmod(period_number("hour_start", DAY), F.lit(held_out_every)) == 0
     if not all(examples.agg(F.count_if(held_out), F.count_if(~held_out)).first()):
         return no_rows(updates.sparkSession, _SCHEMA)
@@ -84,8 +84,7 @@ def factor_importance(
 
 
 def _hourly_examples(updates: DataFrame, hours: DataFrame, zone: str) -> DataFrame:
-    """One row per hour with complete weather, laid out so that the forest's draws repeat."""
-    partitions = int(updates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """One row per hour with complete weather."""
     return (
         with_occupancy(updates)
         .groupBy(hour_start("duedate").alias("hour_start"))
@@ -98,8 +97,6 @@ def _hourly_examples(updates: DataFrame, hours: DataFrame, zone: str) -> DataFra
                 "weekend": local_weekend("hour_start", zone),
             }
         )
-        .repartition(partitions, period_number("hour_start", DAY))
-        .sortWithinPartitions("hour_start")
     )
 
 

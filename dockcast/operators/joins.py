@@ -13,6 +13,7 @@ from dockcast.functions.times import (
     HOUR,
     MICROSECOND,
     hour_start,
+    interval_text,
     period_number,
     shifted,
     utc_day,
@@ -54,11 +55,18 @@ def with_latest_weather(
     return updates.join(spans, covers, "left").drop("span_hour", "valid_until")
 
 
-def same_instant_pairs(readings: DataFrame, weather: DataFrame) -> DataFrame:
-    """Every reading with every weather row of the same instant. Repeats multiply the pairs."""
-    return readings.join(weather, F.col("duedate") == F.col("date")).select(
-        "reading_id", "observation_id", "stationcode", "duedate", BIKES, "temperature", "wind"
-    )
+def same_instant_pairs(
+    readings: DataFrame, weather: DataFrame, lateness: timedelta | None = None
+) -> DataFrame:
+    """Every reading with every weather row of the same instant. Repeats multiply the pairs.
+
+    Two streams can be paired as well; with ``lateness``, they forget instants that both have left
+    that far behind.
+    """
+    if lateness is not None:
+        readings = readings.withWatermark("duedate", interval_text(lateness))
+        weather = weather.withWatermark("date", interval_text(lateness))
+    return readings.join(weather, F.col("duedate") == F.col("date")).drop("date")
 
 
 def same_instant_windows(

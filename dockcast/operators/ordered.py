@@ -8,7 +8,7 @@ The feeds stamp their updates to the second, so a day's slice of one station hol
 updates however large the history is. Pass a narrower ``slice_width`` for finer clocks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import reduce
 from operator import and_
@@ -133,7 +133,8 @@ def runs(
     pieces = _merge(single_rows, key, values)
 
     inside = (F.col("run") > 1) & F.isnotnull("next_at")
-    # The piece before is a real neighbour only if it reached the end of its slice.
+    # A key's edge pieces are gathered in a null slice. There, the piece before is a real neighbour
+    # only if it reached the end of its own slice.
     adjoins = F.lag("next_at").over(order).isNull()
     regrouped = (
         pieces.where(~inside | wanted)
@@ -201,7 +202,15 @@ def with_sum_before(
     return _with_before(rows, key, position, value, F.sum, add, slice_widths)
 
 
-def _with_before(rows, key, position, value, aggregate, combine, slice_widths) -> DataFrame:
+def _with_before(
+    rows: DataFrame,
+    key: Sequence[str],
+    position: Column,
+    value: str,
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+    slice_widths: Sequence[int],
+) -> DataFrame:
     """A parallel prefix scan: within each slice, then over the slices' own aggregates."""
     result = f"{value}_before"
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.times import HOUR, Time, micros, micros_between, period_number
 from dockcast.operators.series import STATION, with_occupancy
-from dockcast.storage.scratch import materialize
 
 _HALF_LIVES_PER_SLICE = 24
 
@@ -28,10 +27,11 @@ _SLICES_WITH_WEIGHT = 1 + math.ceil(
 def smoothed_occupancy(updates: DataFrame, half_life: timedelta = HOUR) -> DataFrame:
     """Each update's ``occupancy`` and its ``smoothed`` value over the station's whole history."""
     series = with_occupancy(updates).select(*STATION, "duedate", "occupancy")
-    local = materialize(_smooth_each_slice(series, half_life))
+    # Both sides of the join read the same shuffle, and the slices stay where it put them.
+    local = _smooth_each_slice(series, half_life)
     faded = F.col("mismatch") * _fade("mismatch_at", "duedate", half_life)
     smoothed = F.col("local") + F.coalesce(faded, F.lit(0.0))
-    return local.join(_mismatches(local, half_life), [*STATION, "slice"]).select(
+    return local.join(_mismatches(local, half_life), [*STATION, "slice"], "left").select(
         *STATION,
         "duedate",
         "occupancy",

@@ -1,5 +1,6 @@
 """The whole application over a data folder, with folders in place of the broker and database."""
 
+from collections.abc import Callable
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +63,7 @@ def live_continuous_run(
 def _application(
     spark: SparkSession, data_dir: str, folder: str, municipality: str, totals: Sink, averages: Sink
 ) -> Application:
-    def route(name: str, read_responses, sink: Sink) -> Route:
+    def route(name: str, read_responses: Callable[..., DataFrame], sink: Sink) -> Route:
         topic = FolderTopic(join(folder, "topics", name)).create(spark)
         return Route(read_responses(spark, data_dir, streaming=True), topic, sink)
 

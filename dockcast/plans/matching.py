@@ -38,7 +38,9 @@ def bikes_weather_exact_join(
     spark: SparkSession, data_dir: str, municipality: str = MUNICIPALITY
 ) -> DataFrame:
     """Every pair of a station reading and a weather reading that share the same instant."""
-    return joins.same_instant_pairs(*_both_histories(spark, data_dir, municipality))
+    return joins.same_instant_pairs(*_both_histories(spark, data_dir, municipality)).select(
+        "reading_id", "observation_id", "stationcode", "duedate", BIKES, "temperature", "wind"
+    )
 
 
 def bikes_weather_windows(

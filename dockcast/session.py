@@ -9,6 +9,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the following aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A response can be several hundred kilobytes, so the default 4,096 at a time may not fit.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Each streaming query gets a session of its own. Without isolation they share compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     # Noting the Python line of every expression triples the calls that it takes to build a plan.

@@ -8,8 +8,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from dockcast.schemas import TOPIC_RECORD
 from dockcast.sources.parquet import scan_payloads
@@ -63,7 +64,7 @@ class KafkaTopic:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, **self.options}
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         records = reader.load(format=KAFKA_FORMAT, subscribe=self.name, **self._connection())
         message_id = F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")
         return records.select(

@@ -67,7 +67,7 @@ STORING = {
 PRINTING = {
     f"bike-totals-console {STATIONS} --municipality Ivry {HOURLY}": "2024-01-01 | 9",
     f"weather-averages-console {WEATHER} {HOURLY}": "2024-01-01 | 8.0 | 12.0",
-    f"bikes-weather-console {BOTH} {HOURLY} --close": "2024-01-01 | 1 | 5 | 8.0 | 12.0",
+    f"bikes-weather-console {BOTH} {HOURLY} --close --brief": "2024-01-01 | 5 | 8.0 | 12.0",
     "report join_coverage --data {data} --municipality Ivry": "2024-01-01 | 1 | 0 | 0 | 1",
 }
 

@@ -108,10 +108,12 @@ def test_dependent_factors_give_no_coefficients(spark, weather_at):
 def test_adjusted_effects_equal_a_fit_with_every_constant_spelled_out(spark, data):
     rows = complete_updates(data, "occupancy IS NOT NULL")
     constants = [pd.get_dummies(rows[name]) for name in ("stationcode", "hour_of_week")]
-    coefficients = solve(np.hstack([rows[FACTORS], *constants]), rows.occupancy)[:3]
+    # The hours' constants absorb this shift, without which huge values cost lstsq half its digits.
+    factors = rows[FACTORS].astype(float) - rows.groupby("hour_of_week")[FACTORS].transform("min")
+    coefficients = solve(np.hstack([factors, *constants]), rows.occupancy)[:3]
     found = {row[0]: row[1:] for row in rows_of(relation.weather_effect_adjusted(spark, data))}
     for name, coefficient in zip(FACTORS, coefficients, strict=True):
-        assert found[name] == (len(rows), pytest.approx(coefficient, rel=1e-7, abs=0))
+        assert found[name] == (len(rows), pytest.approx(coefficient, rel=1e-9, abs=0))
 
 
 def test_within_one_week_the_weather_cannot_be_told_from_the_rhythm(spark):

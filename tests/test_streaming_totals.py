@@ -5,11 +5,14 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dockcast.defaults import JOIN_LATENESS
+from dockcast.operators.joins import same_instant_pairs
+from dockcast.operators.messages import STATION_FEED, WEATHER_FEED
 from dockcast.operators.windows import with_bounds
 from dockcast.sinks.result_log import ResultLog
 from dockcast.streaming.bike_totals import TOTALS_SCHEMA, BikeTotals, totals_table
 from dockcast.streaming.combined import BikesWithWeather
-from dockcast.streaming.runner import running, wait_for
+from dockcast.streaming.runner import consume, running, start, wait_for
 from dockcast.streaming.weather import start_averages
 from tests.builders import at, send, station_message, weather_message
 from tests.comparison import assert_rows
@@ -42,10 +45,10 @@ def by_window(rows: list[tuple], column: int = -1) -> dict:
 
 @pytest.mark.parametrize("method", TRACES)
 def test_each_way_of_emitting_treats_a_late_message_as_it_should(spark, station_topic, run, method):
-    start, sink = getattr(BikeTotals(station_topic), method), Recorder()
+    start_job, sink = getattr(BikeTotals(station_topic), method), Recorder()
     for (time, bikes), expected in zip(MESSAGES, TRACES[method], strict=True):
         send(station_topic, station_message(time, bikes=bikes))
-        start(spark, sink, run).awaitTermination()
+        start_job(spark, sink, run).awaitTermination()
         assert all(sink.batches.values())
         assert by_window(sink.take()) == expected
 
@@ -154,6 +157,19 @@ def test_a_joined_window_is_emitted_once_when_both_topics_have_passed_it(
     assert by_window(sink.take(), 3) == {"19:55": 7, "20:00": 7}
 
 
+def test_pairs_form_across_batches_whichever_side_comes_first(
+    spark, station_topic, weather_topic, run
+):
+    stations = consume(spark, station_topic, STATION_FEED, run).select("duedate", "stationcode")
+    weather = consume(spark, weather_topic, WEATHER_FEED, run).select("date", "temperature")
+    pairs, sink = same_instant_pairs(stations, weather, JOIN_LATENESS), Recorder()
+    for code, station_time, weather_time in (("A", "10:00", "10:01"), ("B", "10:01", "10:00")):
+        send(station_topic, station_message(station_time, code))
+        send(weather_topic, weather_message(weather_time, 8))
+        start(pairs, sink, "append", run).awaitTermination()
+    assert sink.take() == [(at("10:00"), "A", 8), (at("10:01"), "B", 8)]
+
+
 def test_one_failing_job_stops_the_others(spark, station_topic, run):
     def broken(rows, batch):
         raise RuntimeError("the store is down")
