@@ -80,7 +80,7 @@ def bike_totals_update_log(
     # Weeks come in order, so a touched total's newest message is from the current batch.
     batch_week = utc_week(F.max("received_at")).alias("batch_week")
     job, run = BikeTotals(replay.topic, municipality), Run.inside(folder, continuous=True)
-    replay.play(job.start_changed(spark, log.append, run, also=[batch_week]))
+    replay.play(job.start_changed(spark, log.append, run, also=[batch_week]), replay.waiting())
     return with_bounds(log.read(spark)).select(
         "batch_week", "window_start", "window_end", "date", "num_bikes_available"
     )
@@ -93,11 +93,12 @@ def bike_totals_closed_windows(
     folder = work_folder(spark, "bike-totals-closed", output)
     closed = ResultLog(join(folder, "table"), TOTALS_SCHEMA, "parquet")
     replay = WeeklyReplay(tables.station_topic(data_dir).read(spark), join(folder, "replay"))
-    job = BikeTotals(replay.topic, municipality)
-    # While weeks follow each other, each batch also emits what the one before it closed. A restart
-    # without new input then emits what the last week closed.
+    job, weeks = BikeTotals(replay.topic, municipality), replay.waiting()
+    # Each batch emits what the one before it closed, so only the last week needs an idle batch
+    # after it. The job is restarted for that week.
     hurried = Run.inside(folder, continuous=True, settings=NO_IDLE_BATCHES)
-    replay.play(job.start_closed(spark, closed.append, hurried))
+    replay.play(job.start_closed(spark, closed.append, hurried), weeks[:-1])
+    replay.deliver(weeks[-1:])
     job.start_closed(spark, closed.append, Run.inside(folder)).awaitTermination()
     return with_bounds(closed.read(spark).drop("batch"))
 

@@ -25,7 +25,7 @@ from dockcast.schemas import BIKES, COMMUNE
 from dockcast.sinks import Sink
 from dockcast.sinks.keyed_table import KeyedTable
 from dockcast.sources.topics import Topic
-from dockcast.storage.files import Folder
+from dockcast.storage.files import Folder, unique_name
 from dockcast.streaming.distinct import distinct_then_summarize
 from dockcast.streaming.runner import LARGE_STATE, Run, consume, start
 
@@ -78,8 +78,9 @@ class BikesWithWeather:
         several batches must be worked off first.
         """
         end_of_time = literal_rows(spark, [(2 * LATEST_SECOND,)], _END_OF_INPUT_SCHEMA)
-        marker = end_of_time.write.parquet
-        Folder(spark, run.progress).publish_once(f"{_END_OF_INPUT}/marker", marker)
+        # A restart without new input runs no batch, so every attempt brings a marker of its own.
+        marker = f"{_END_OF_INPUT}/{unique_name()}"
+        Folder(spark, run.progress).publish(marker, end_of_time.write.parquet)
         return self.start_windows(spark, sink, run)
 
     def start_hours(self, spark: SparkSession, output: str, run: Run) -> StreamingQuery:

@@ -34,10 +34,10 @@ class WeeklyReplay:
         for week in weeks:
             self._folder.move(f"waiting/week={week}", f"topic/{week}")
 
-    def play(self, query: StreamingQuery) -> None:
-        """Give a continuous consumer of ``topic`` each waiting week as one batch, then stop it."""
+    def play(self, query: StreamingQuery, weeks: Iterable[str]) -> None:
+        """Give a continuous consumer of ``topic`` each of ``weeks`` as one batch, then stop it."""
         with running([query]):
             query.processAllAvailable()
-            for week in self.waiting():
+            for week in weeks:
                 self.deliver([week])
                 query.processAllAvailable()

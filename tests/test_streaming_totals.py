@@ -9,12 +9,13 @@ from dockcast.defaults import JOIN_LATENESS
 from dockcast.operators.joins import same_instant_pairs
 from dockcast.operators.messages import STATION_FEED, WEATHER_FEED
 from dockcast.operators.windows import with_bounds
+from dockcast.plans.totals import bike_totals_closed_windows
 from dockcast.sinks.result_log import ResultLog
 from dockcast.streaming.bike_totals import TOTALS_SCHEMA, BikeTotals, totals_table
 from dockcast.streaming.combined import BikesWithWeather
-from dockcast.streaming.runner import consume, running, start, wait_for
+from dockcast.streaming.runner import NO_IDLE_BATCHES, consume, running, start, wait_for
 from dockcast.streaming.weather import start_averages
-from tests.builders import at, send, station_message, weather_message
+from tests.builders import at, send, station_message, weather_message, write_tables
 from tests.comparison import assert_rows
 from tests.streams import Recorder, files_under, lose_last_commit
 
@@ -127,6 +128,16 @@ def test_the_first_received_copy_counts_in_any_reading_order(spark, station_topi
         lose_last_commit(run)
 
 
+def test_a_replay_emits_the_windows_that_its_last_week_closes(spark, tmp_path):
+    times = {"2024-01-01 10:02": 1, "2024-01-08 11:02": 2, "2024-01-08 11:15": 4}
+    messages = [station_message(time, bikes=bikes, received=time) for time, bikes in times.items()]
+    closed = bike_totals_closed_windows(spark, write_tables(tmp_path, station_messages=messages))
+    assert_rows(
+        closed.select("window_end", "num_bikes_available"),
+        [(at("10:05"), 1), (at("10:10"), 1), (at("2024-01-08 11:05"), 2)],
+    )
+
+
 def test_weather_averages_are_emitted_whole_and_count_late_messages(spark, weather_topic, run):
     sink = Recorder()
     for messages in ([("10:00", 8), ("15:00", 1)], [("10:00", 10)]):
@@ -157,6 +168,16 @@ def test_a_joined_window_is_emitted_once_when_both_topics_have_passed_it(
     assert by_window(sink.take(), 3) == {"19:55": 7, "20:00": 7}
 
 
+def test_closing_that_was_cut_short_can_be_repeated(spark, station_topic, weather_topic, run):
+    job, sink = BikesWithWeather(station_topic, weather_topic), Recorder()
+    send(station_topic, station_message("10:00", bikes=3))
+    send(weather_topic, weather_message("10:00"))
+    job.close_windows(spark, sink, replace(run, settings=NO_IDLE_BATCHES)).awaitTermination()
+    assert sink.take() == []
+    job.close_windows(spark, sink, run).awaitTermination()
+    assert by_window(sink.take(), 3) == {"09:55": 3, "10:00": 3}
+
+
 def test_pairs_form_across_batches_whichever_side_comes_first(
     spark, station_topic, weather_topic, run
 ):
