@@ -2,6 +2,7 @@
 
 from argparse import Namespace
 from collections.abc import Callable
+from datetime import timedelta
 from functools import partial
 from posixpath import join
 
@@ -78,8 +79,7 @@ def _consume(
     start(spark, topic_of(args, args.topic), target, run_of(spark, args), **more).awaitTermination()
 
 
-def _totals(args: Namespace) -> BikeTotals:
-    lateness = getattr(args, "lateness", TOTALS_LATENESS)
+def _totals(args: Namespace, lateness: timedelta = TOTALS_LATENESS) -> BikeTotals:
     return BikeTotals(topic_of(args, args.topic), args.municipality, windows_of(args), lateness)
 
 
@@ -125,21 +125,24 @@ def bike_totals_console(spark: SparkSession, args: Namespace) -> None:
 def bike_totals_json(spark: SparkSession, args: Namespace) -> None:
     """Append each changed bike total to a JSON Lines log."""
     log = ResultLog(args.output, TOTALS_SCHEMA)
-    _totals(args).start_changed(spark, log.append, run_of(spark, args)).awaitTermination()
+    job = _totals(args, args.lateness)
+    job.start_changed(spark, log.append, run_of(spark, args)).awaitTermination()
 
 
 @_command(*_WATERMARKED_TOTALS, *_TO_DOCUMENTS)
 def bike_totals_documents(spark: SparkSession, args: Namespace) -> None:
     """Insert each changed bike total into a document collection."""
     sink = _documents(args, args.collection, TOTALS_KEY)
-    _totals(args).start_changed(spark, sink, run_of(spark, args)).awaitTermination()
+    job = _totals(args, args.lateness)
+    job.start_changed(spark, sink, run_of(spark, args)).awaitTermination()
 
 
 @_command(*_WATERMARKED_TOTALS, *_TO_FOLDER)
 def bike_totals_closed(spark: SparkSession, args: Namespace) -> None:
     """Append each bike total to a Parquet table once, when its window has closed."""
     table = ResultLog(args.output, TOTALS_SCHEMA, "parquet")
-    _totals(args).start_closed(spark, table.append, run_of(spark, args)).awaitTermination()
+    job = _totals(args, args.lateness)
+    job.start_closed(spark, table.append, run_of(spark, args)).awaitTermination()
 
 
 @_command(*_TOTALS, *_TO_FOLDER)

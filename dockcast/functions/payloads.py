@@ -22,6 +22,7 @@ from dockcast.functions.evaluation import let
 from dockcast.functions.times import DAY, MINUTE, micros
 from dockcast.schemas import struct_of
 
+# The forms in which the feeds write times and hour labels.
 _DAY = r"\d{4}-\d\d?-\d\d?"
 _DAY_AND_MINUTE = rf"{_DAY}[T ]\d\d?:\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
@@ -32,6 +33,7 @@ _HOUR_LABEL = r"^([01]?\d|2[0-3]):[0-5]\d\z"
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59, the range of SQL timestamps.
 EARLIEST_SECOND, LATEST_SECOND = -62_135_596_800, 253_402_300_799
 
+# As in 2024-03-05T11:02:10+01:00.
 _PUBLISHED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssxxxxx"
 
 

@@ -7,12 +7,13 @@ summed up per hour first and only those sums are joined to it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.defaults import WEATHER_FACTORS
 from dockcast.functions import regression
-from dockcast.functions.times import HOUR, hour_start, micros, utc_day
+from dockcast.functions.literals import literal_rows
+from dockcast.functions.times import DAY, HOUR, hour_start, period_number, period_start
 from dockcast.operators.ordered import with_sum_before
 from dockcast.operators.series import with_occupancy
 from dockcast.schemas import BIKES
@@ -31,9 +32,13 @@ def factor_values(hours: DataFrame, factors: Sequence[str]) -> DataFrame:
     return values.where(F.isnotnull("value"))
 
 
+def _factor_names(spark: SparkSession, factors: Sequence[str]) -> DataFrame:
+    return literal_rows(spark, [(name,) for name in factors], "factor STRING")
+
+
 def _for_every_factor(results: DataFrame, factors: Sequence[str], count: str) -> DataFrame:
     """Give each factor without a result a row whose ``count`` is 0."""
-    names = results.sparkSession.range(1).select(F.explode(F.lit(list(factors))).alias("factor"))
+    names = _factor_names(results.sparkSession, factors)
     return names.join(results, "factor", "left").fillna(0, [count])
 
 
@@ -129,13 +134,13 @@ def lag_correlation(
 ) -> DataFrame:
     """Pearson's r of each hour's mean occupancy and the weather 0 to ``max_lag_hours`` earlier."""
     lags = F.explode(F.sequence(F.lit(0), F.lit(max_lag_hours))).alias("lag_hours")
-    earlier = F.unix_micros("hour_start") - F.col("lag_hours").cast("long") * micros(HOUR)
+    earlier = period_start(period_number("hour_start", HOUR) - F.col("lag_hours"), HOUR)
     pairs = (
         with_occupancy(updates)
         .groupBy(hour_start("duedate").alias("hour_start"))
         .agg(F.avg("occupancy").alias("level"))
         .select("*", lags)
-        .withColumn("hour_start", F.timestamp_micros(earlier))
+        .withColumn("hour_start", earlier)
         .join(factor_values(hours, factors), "hour_start")
     )
     both_vary = (F.min("value") < F.max("value")) & (F.max("level") - F.min("level") > _LEVEL_NOISE)
@@ -143,11 +148,7 @@ def lag_correlation(
     correlations = pairs.groupBy("factor", "lag_hours").agg(
         F.count("*").alias("pairs"), F.when(both_vary, r).alias("pearson_r")
     )
-    grid = (
-        updates.sparkSession.range(1)
-        .select(F.explode(F.lit(list(factors))).alias("factor"))
-        .select("factor", lags)
-    )
+    grid = _factor_names(updates.sparkSession, factors).select("factor", lags)
     return grid.join(correlations, ["factor", "lag_hours"], "left").fillna(0, ["pairs"])
 
 
@@ -165,7 +166,7 @@ def slope_intervals(
     far too narrow. A day enters a slope only through its sums, and so the updates are read once
     and the resamples are drawn from one row per day. Draws are hashes, which makes reruns agree.
     """
-    day = F.unix_date(utc_day("hour_start")).cast("long").alias("day")
+    day = period_number("hour_start", DAY).alias("day")
     days = materialize(_pair_sums(hourly_bike_sums(updates), hours, [day], factors))
     overall = days.groupBy("factor").agg(F.count("*").alias("days"), *regression.merged_sums())
     counted = days.withColumn("days", F.lit(1))

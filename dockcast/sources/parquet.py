@@ -23,5 +23,6 @@ def scan_payloads(
     size, cores = Folder(spark, path).size(), spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     if tasks > 2 * max(1, size // _SMALLEST_SPLIT_BYTES):
-        return rows.repartition(tasks, schema.names[0])
+        # A stream's later batches may be far larger than what it starts with.
+        return rows.repartition(cores if streaming else tasks, schema.names[0])
     return rows

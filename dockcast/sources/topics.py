@@ -7,6 +7,7 @@ the id and time that it is given, whereas a broker assigns its own. Messages hav
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
+from zlib import crc32
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -105,7 +106,7 @@ class FolderTopic:
 
     def _end_at_first_start(self, spark: SparkSession, progress: str) -> str:
         """The newest arrival in epoch microseconds when the consumer first started, if any."""
-        folder, name = Folder(spark, progress), f"start-of-{self.path.rstrip('/').split('/')[-1]}"
+        folder, name = Folder(spark, progress), f"start-{crc32(self.path.encode()):08x}"
         if not folder.exists(name):
             newest = self.read(spark).agg(F.max(F.unix_micros("received_at"))).first()[0]
             folder.write_text(name, "" if newest is None else str(newest))
