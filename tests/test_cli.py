@@ -1,5 +1,6 @@
 """The command line, from arguments to stored or printed results."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -130,6 +131,11 @@ def test_every_plan_is_a_report(capsys):
     assert set(PLANS) <= set(capsys.readouterr().out.split())
 
 
+def test_every_plan_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "plans.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(PLANS)
+
+
 @pytest.mark.parametrize(
     ("command", "complaint"),
     [
