@@ -54,6 +54,17 @@ class Block:
     link_share: float
 
 
+def _describe(tag: str, attributes: list[tuple[str, str | None]]) -> tuple[set[str], bool]:
+    """An element's own path tokens, and whether it is hidden."""
+    tokens, hidden = {f"<{tag}>"}, tag in _NOT_SHOWN
+    for name, value in attributes:
+        if name in ("class", "id", "role") and value:
+            tokens.update(word.lower() for word in _NAME_WORD.findall(value))
+        elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
+            hidden = True
+    return tokens, hidden
+
+
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -87,8 +98,9 @@ class _Reader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
             return
+        tokens, hidden = _describe(tag, attrs)
         if tag in _BLOCK:
-            if not self._open[-1].hidden:
+            if not (hidden or self._open[-1].hidden):
                 self.end_block()
             ended = () if tag in _WITHIN_PARAGRAPH else ("p", *_ENDED_BY.get(tag, ()))
             while self._container().tag in ended:
@@ -98,12 +110,7 @@ class _Reader(HTMLParser):
         if tag in _VOID:
             return
         parent = self._open[-1]
-        tokens, hidden = {f"<{tag}>"}, parent.hidden or tag in _NOT_SHOWN
-        for name, value in attrs:
-            if name in ("class", "id", "role") and value:
-                tokens.update(word.lower() for word in _NAME_WORD.findall(value))
-            elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
-                hidden = True
+        hidden = hidden or parent.hidden
         path = parent.path if tokens <= parent.path else parent.path | tokens
         self._open.append(Element(tag, path, len(self._open), hidden, self._container()))
         self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
