@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dockcast.storage.files import Folder
+PARTITIONS_SETTING = "spark.dockcast.payloads.partitions"
 
-# Spark makes no input split smaller than the first; parsing the second keeps a task busy.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_BYTES_WORTH_A_TASK = 128 << 10
+
+def batch_limits(files: int | None = None, size: int | None = None) -> dict[str, int]:
+    """Options that limit a file stream's batches to so many files, or to so many bytes."""
+    limits = {"maxFilesPerTrigger": files, "maxBytesPerTrigger": size}
+    return {name: limit for name, limit in limits.items() if limit}
 
 
 def scan_payloads(
@@ -15,14 +17,11 @@ def scan_payloads(
 ) -> DataFrame:
     """Read one Parquet file, or all under a folder. The first column must be an id.
 
-    JSON compresses so well that seconds of parsing fit into one input split. An input too small
-    to give every core a split is therefore spread by id; a larger one is never shuffled.
+    Payloads are parsed where they are read. JSON compresses so well that seconds of parsing fit
+    into one input split, so a session that works on few small files can ask for them to be spread
+    by id over a number of partitions, in :data:`PARTITIONS_SETTING`.
     """
     reader = spark.readStream if streaming else spark.read
     rows = reader.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
-    size, cores = Folder(spark, path).size(), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks > 2 * max(1, size // _SMALLEST_SPLIT_BYTES):
-        # A stream's later batches may be far larger than what it starts with.
-        return rows.repartition(cores if streaming else tasks, schema.names[0])
-    return rows
+    partitions = spark.conf.get(PARTITIONS_SETTING, None)
+    return rows.repartition(int(partitions), schema.names[0]) if partitions else rows

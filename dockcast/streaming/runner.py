@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dockcast.functions.times import interval_text
 from dockcast.operators.messages import Feed, decode
-from dockcast.session import configured, is_local
+from dockcast.session import configured
 from dockcast.sinks import Sink
 from dockcast.sources.topics import Topic
 from dockcast.storage.files import Folder, unique_name
@@ -33,18 +33,9 @@ NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # part has run, so the sink's own joins and writes can have it back.
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
-# On a local disk, Spark's default way of renaming a file starts several processes.
-_PLAIN_RENAMES = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    )
-}
-
 # Held while a job's settings are on the session, so that no other job starts with them.
 _STARTING = threading.Lock()
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _RUN_NAME_FILE = "run-name"
 _POLL_SECONDS = 1
 
@@ -107,21 +98,10 @@ def launch(
         writer = writer.trigger(processingTime=interval_text(run.interval))
     else:
         writer = writer.trigger(availableNow=True)
-    chosen = {**_single_machine_settings(spark, run), **(settings or {}), **run.settings}
-    with _STARTING, configured(spark, chosen):
+    with _STARTING, configured(spark, {**(settings or {}), **run.settings}):
         return writer.option("checkpointLocation", run.progress).start()
 
 
-def _single_machine_settings(spark: SparkSession, run: Run) -> dict[str, str]:
-    """Every state partition writes files in every batch, which one machine should keep cheap."""
-    if not is_local(spark):
-        return {}
-    cores = spark.sparkContext.defaultParallelism
-    settings = {_SHUFFLE_PARTITIONS: str(min(cores, int(spark.conf.get(_SHUFFLE_PARTITIONS))))}
-    on_local_disk = Folder(spark, run.progress).path.startswith("file:")
-    return settings | _PLAIN_RENAMES if on_local_disk else settings
-
-
 def _run_name(spark: SparkSession, run: Run) -> str:
     """The first part of a job's batch labels, fixed when its progress folder is first used.
 

@@ -3,6 +3,7 @@
 import inspect
 import re
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from dockcast.plans.catalog import PLANS
 from dockcast.plans.inputs import load_updates
 from dockcast.plans.sql import statement
 from dockcast.session import configured
+from dockcast.sources.parquet import PARTITIONS_SETTING
 from tests.comparison import assert_matches_sql
 
 # These fit a model while they are built, so the DataFrame they return shows little of their work.
@@ -66,8 +68,12 @@ def test_filters_and_column_choice_reach_the_scan(spark, sample_data, capsys):
 @pytest.mark.parametrize(
     "name", ["station_messages_decode", "station_snapshots_flatten", "newest_records_per_snapshot"]
 )
-def test_decoding_needs_no_shuffle(spark, awkward_data, name, capsys):
-    assert "Exchange" not in explained(PLANS[name](spark, awkward_data), capsys)
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_decoding_shuffles_only_on_request(spark, sample_data, name, size, capsys):
+    data_dir = str(Path(sample_data).with_name(size))
+    assert "Exchange" not in explained(PLANS[name](spark, data_dir), capsys)
+    with configured(spark, {PARTITIONS_SETTING: "3"}):
+        assert "Exchange" in explained(PLANS[name](spark, data_dir), capsys)
 
 
 def test_filters_do_not_parse_a_message_again(spark, sample_data, capsys):
