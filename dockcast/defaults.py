@@ -17,5 +17,11 @@ JOIN_LATENESS = timedelta(minutes=5)
 
 WEATHER_FACTORS = ("temperature", "wind", "humidity")
 
+# Outside these ranges (degrees Celsius, km/h, percent) a value is a sensor fault, not weather.
+CREDIBLE_WEATHER = {"temperature": (-60, 60), "wind": (0, 250), "humidity": (0, 105)}
+
+# The tasks among which a randomised model is trained. Its result depends on this number.
+MODEL_PARTITIONS = 8
+
 # The end of settled history: forecasts learn from before it, and backfills apply what came since.
 STUDY_CUTOFF = datetime(2024, 4, 1, tzinfo=timezone.utc)

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.defaults import LOCAL_ZONE
+from dockcast.defaults import LOCAL_ZONE, MODEL_PARTITIONS
 from dockcast.functions.literals import matrix_literal, no_rows
 from dockcast.functions.times import local_hour
 from dockcast.models.layout import repeatable_layout
@@ -37,14 +37,18 @@ def daily_profiles(updates: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 
 def cluster_profiles(
-    profiles: DataFrame, clusters: int = 4, starts: int = 3, seed: int = 0
+    profiles: DataFrame,
+    clusters: int = 4,
+    starts: int = 3,
+    seed: int = 0,
+    partitions: int = MODEL_PARTITIONS,
 ) -> DataFrame:
     """Each station's k-means ``cluster`` and its ``distance`` from that cluster's mean profile.
 
     Clusters are numbered from 0 by their least station code. There are fewer than ``clusters``
     only if there are fewer distinct profiles.
     """
-    profiles = repeatable_layout(profiles, "stationcode")
+    profiles = repeatable_layout(profiles, "stationcode", partitions)
     clusters = profiles.select("profile").distinct().limit(clusters).count()
     if clusters == 0:
         return no_rows(profiles.sparkSession, _SCHEMA)

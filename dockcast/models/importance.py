@@ -9,12 +9,12 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockcast.defaults import LOCAL_ZONE, WEATHER_FACTORS
+from dockcast.defaults import CREDIBLE_WEATHER, LOCAL_ZONE, MODEL_PARTITIONS, WEATHER_FACTORS
 from dockcast.functions.literals import no_rows, rows_literal
 from dockcast.functions.measures import BAND_WIDTHS, band_start, sky_state
 from dockcast.functions.times import DAY, hour_start, local_hour, local_weekend, period_number
 from dockcast.models.layout import repeatable_layout
-from dockcast.models.scoring import credible_weather
+from dockcast.models.scoring import Ranges, credible_weather
 from dockcast.operators.series import with_occupancy
 
 # The sky states of the weather feed. Anything else is taken as unknown.
@@ -32,6 +32,8 @@ def factor_importance(
     trees: int = 40,
     seed: int = 0,
     zone: str = LOCAL_ZONE,
+    credible: Ranges = CREDIBLE_WEATHER,
+    partitions: int = MODEL_PARTITIONS,
 ) -> DataFrame:
     """Each factor's ``importance`` and ``place``, with one row per ``level`` of its response curve.
 
@@ -40,9 +42,11 @@ def factor_importance(
     in turn: ``occupancy`` is the mean prediction at that level, and ``importance`` is how much the
     mean squared error grows when levels are drawn by their shares instead of being observed.
 
-    There are no rows unless there are both days to learn from and days to test on.
+    Hours with a factor that is missing or outside its ``credible`` range are left out. There are no
+    rows unless there are both days to learn from and days to test on.
     """
-    examples = repeatable_layout(_hourly_examples(updates, hours, zone), "hour_start")
+    examples = _hourly_examples(updates, credible_weather(hours, credible), zone)
+    examples = repeatable_layout(examples, "hour_start", partitions)
     held_out = F.pmod(period_number("hour_start", DAY), F.lit(held_out_every)) == 0
     if not all(examples.agg(F.count_if(held_out), F.count_if(~held_out)).first()):
         return no_rows(updates.sparkSession, _SCHEMA)
@@ -89,7 +93,7 @@ def _hourly_examples(updates: DataFrame, hours: DataFrame, zone: str) -> DataFra
         with_occupancy(updates)
         .groupBy(hour_start("duedate").alias("hour_start"))
         .agg(F.count("*").alias("updates"), F.round(F.avg("occupancy"), 9).alias("observed"))
-        .join(credible_weather(hours).dropna(subset=WEATHER_FACTORS), "hour_start")
+        .join(hours.dropna(subset=WEATHER_FACTORS), "hour_start")
         .withColumns(
             {
                 "sky": F.when(sky_state().isin(*SKIES), sky_state()).otherwise("unknown"),

@@ -4,15 +4,11 @@ from pyspark.sql import DataFrame
 
 from dockcast.storage.scratch import materialize
 
-_ROWS_PER_PARTITION = 50_000
 
-
-def repeatable_layout(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` in partitions and an order that follow from their unique ``key`` alone.
+def repeatable_layout(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """``rows`` in ``partitions`` and an order that follow from their unique ``key`` alone.
 
     Spark's models draw their random numbers partition by partition, so a seed fixes the outcome
     only if the layout depends neither on the input files nor on the size of the cluster.
     """
-    rows = materialize(rows)
-    partitions = 1 + rows.count() // _ROWS_PER_PARTITION
     return materialize(rows.repartition(partitions, key).sortWithinPartitions(key))

@@ -1,6 +1,6 @@
 """Parts shared by the forecasts: weather inputs, and linear models that score as expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,8 +14,7 @@ from dockcast.functions.measures import is_wet
 
 WEATHER_INPUTS = (*WEATHER_FACTORS, "wet")
 
-# Outside these ranges (degrees Celsius, km/h, percent) a value is a sensor fault, not weather.
-_CREDIBLE = {"temperature": (-60, 60), "wind": (0, 250), "humidity": (0, 105)}
+Ranges = Mapping[str, tuple[float, float]]
 
 # Tasks finish in any order, which moves the last digits of a fit. Dropping them makes reruns agree.
 _COEFFICIENT_DECIMALS = 6
@@ -24,19 +23,21 @@ _COEFFICIENT_DECIMALS = 6
 _LOSS_TOLERANCE = 1e-3
 
 
-def credible_weather(hours: DataFrame) -> DataFrame:
-    """The hourly weather with physically impossible values set to null."""
+def credible_weather(hours: DataFrame, credible: Ranges) -> DataFrame:
+    """The hourly weather with values outside their ``credible`` range set to null."""
     return hours.withColumns(
-        {name: F.when(F.col(name).between(*span), F.col(name)) for name, span in _CREDIBLE.items()}
+        {name: F.when(F.col(name).between(*span), F.col(name)) for name, span in credible.items()}
     )
 
 
-def with_weather_inputs(rows: DataFrame, hours: DataFrame, cutoff: datetime) -> DataFrame:
+def with_weather_inputs(
+    rows: DataFrame, hours: DataFrame, cutoff: datetime, credible: Ranges
+) -> DataFrame:
     """Add :data:`WEATHER_INPUTS` for each row's ``hour_start``, as departures from the usual.
 
     The usual is the mean before ``cutoff``. Missing weather is taken to be usual.
     """
-    hours = credible_weather(hours).withColumn("wet", is_wet().cast("int"))
+    hours = credible_weather(hours, credible).withColumn("wet", is_wet().cast("int"))
     usual = hours.where(F.col("hour_start") < cutoff).agg(*map(F.avg, WEATHER_INPUTS)).first()
     departures = [
         (F.col(name) - F.lit(mean).cast("double")).alias(name)

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dockcast.defaults import LOCAL_ZONE
+from dockcast.defaults import CREDIBLE_WEATHER, LOCAL_ZONE
 from dockcast.functions.times import (
     HOUR,
     hour_start,
@@ -19,7 +19,13 @@ from dockcast.functions.times import (
     period_number,
     shifted,
 )
-from dockcast.models.scoring import WEATHER_INPUTS, fit_probability, fit_value, with_weather_inputs
+from dockcast.models.scoring import (
+    WEATHER_INPUTS,
+    Ranges,
+    fit_probability,
+    fit_value,
+    with_weather_inputs,
+)
 from dockcast.operators.series import STATION, with_occupancy
 from dockcast.schemas import BIKES
 from dockcast.storage.scratch import materialize
@@ -34,6 +40,7 @@ def forecast_examples(
     cutoff: datetime,
     hours_ahead: int = 3,
     zone: str = LOCAL_ZONE,
+    credible: Ranges = CREDIBLE_WEATHER,
 ) -> DataFrame:
     """One row per station and hour with ``bikes_now``, later ``actual_bikes``, and model inputs.
 
@@ -89,7 +96,7 @@ def forecast_examples(
         }
     )
     return materialize(
-        with_weather_inputs(described, hours, cutoff).select(
+        with_weather_inputs(described, hours, cutoff, credible).select(
             *STATION,
             "hour_start",
             "bikes_now",

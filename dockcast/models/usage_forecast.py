@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockcast.defaults import LOCAL_ZONE
+from dockcast.defaults import CREDIBLE_WEATHER, LOCAL_ZONE
 from dockcast.functions.times import local_hour, local_weekend
-from dockcast.models.scoring import WEATHER_INPUTS, fit_value, with_weather_inputs
+from dockcast.models.scoring import WEATHER_INPUTS, Ranges, fit_value, with_weather_inputs
 from dockcast.operators.series import hourly_usage
 from dockcast.storage.scratch import materialize
 
@@ -16,7 +16,11 @@ _PRIOR_DAYS = 3
 
 
 def predict_usage(
-    updates: DataFrame, hours: DataFrame, cutoff: datetime, zone: str = LOCAL_ZONE
+    updates: DataFrame,
+    hours: DataFrame,
+    cutoff: datetime,
+    zone: str = LOCAL_ZONE,
+    credible: Ranges = CREDIBLE_WEATHER,
 ) -> DataFrame:
     """Departures per station in each hour from ``cutoff`` on, beside two forecasts of them.
 
@@ -42,7 +46,7 @@ def predict_usage(
         .withColumn("baseline", F.avg(earlier_rate).over(same_hour))
         .withColumn("rhythm", rhythm)
     )
-    usage = materialize(with_weather_inputs(usage, hours, cutoff))
+    usage = materialize(with_weather_inputs(usage, hours, cutoff, credible))
     usage = usage.fillna(usage.agg(F.avg(earlier_rate)).first()[0] or 0.0, ["rhythm"])
 
     expected = F.col("rhythm")
