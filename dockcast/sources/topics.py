@@ -9,12 +9,12 @@ from dataclasses import dataclass, field
 from typing import Literal, Protocol
 from zlib import crc32
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from dockcast.schemas import TOPIC_RECORD
-from dockcast.sources.parquet import scan_payloads
+from dockcast.sources.parquet import batch_limits, scan_payloads
 from dockcast.storage.files import Folder
 
 StartingPosition = Literal["earliest", "latest"]
@@ -77,13 +77,16 @@ class KafkaTopic:
 class FolderTopic:
     """Parquet files of topic records. Any number of producers may add to the same folder.
 
-    Each batch appears atomically and exactly once. ``files_per_batch`` limits how much a consumer
-    takes at a time; without it, the whole backlog is one batch and none of it is late.
+    Each batch appears atomically and exactly once. ``files_per_batch`` or ``bytes_per_batch``
+    limits how much a consumer takes at a time; without them, the whole backlog is one batch and
+    none of it is late. A consumer that starts at the ``latest`` skips the files that were there at
+    its first start, and gets all others, whatever times their messages carry.
     """
 
     path: str
     starting: StartingPosition = "earliest"
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
 
     def create(self, spark: SparkSession) -> "FolderTopic":
         """Make the folder if it is missing, so that consumers can start before any producer."""
@@ -91,11 +94,12 @@ class FolderTopic:
         return self
 
     def subscribe(self, spark: SparkSession, progress: str) -> DataFrame:
-        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        messages = scan_payloads(spark, self.path, TOPIC_RECORD, streaming=True, **limit)
-        if self.starting == "latest" and (end := self._end_at_first_start(spark, progress)):
-            return messages.where(F.unix_micros("received_at") > int(end))
-        return messages
+        limits = batch_limits(self.files_per_batch, self.bytes_per_batch)
+        messages = scan_payloads(spark, self.path, TOPIC_RECORD, streaming=True, **limits)
+        if self.starting == "earliest":
+            return messages
+        skipped = self._files_at_first_start(spark, progress)
+        return messages.select("*", _file()).join(skipped, "file", "left_anti").drop("file")
 
     def read(self, spark: SparkSession) -> DataFrame:
         return scan_payloads(spark, self.path, TOPIC_RECORD, streaming=False)
@@ -104,10 +108,15 @@ class FolderTopic:
         records = rows.select("message_id", "received_at", F.col("value").cast("binary"))
         Folder(rows.sparkSession, self.path).publish_once(batch, records.write.parquet)
 
-    def _end_at_first_start(self, spark: SparkSession, progress: str) -> str:
-        """The newest arrival in epoch microseconds when the consumer first started, if any."""
-        folder, name = Folder(spark, progress), f"start-{crc32(self.path.encode()):08x}"
-        if not folder.exists(name):
-            newest = self.read(spark).agg(F.max(F.unix_micros("received_at"))).first()[0]
-            folder.write_text(name, "" if newest is None else str(newest))
-        return folder.read_text(name)
+    def _files_at_first_start(self, spark: SparkSession, progress: str) -> DataFrame:
+        def record(path: str) -> None:
+            self.read(spark).select(_file()).distinct().write.parquet(path)
+
+        folder, name = Folder(spark, progress), f"skipped-{crc32(self.path.encode()):08x}"
+        folder.publish_once(name, record)
+        return spark.read.schema("file STRING").parquet(folder.join(name))
+
+
+def _file() -> Column:
+    """The file of a row. Batches and streams differ in how many slashes follow its scheme."""
+    return F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/")).alias("file")

@@ -88,10 +88,10 @@ def test_a_job_with_new_progress_adds_to_an_old_log(spark, station_topic, run, o
 
 def test_a_consumer_can_start_at_the_end_of_the_topic(spark, station_topic, run):
     job, sink = BikeTotals(replace(station_topic, starting="latest")), Recorder()
-    for bikes, received in ((1, "10:03"), (2, "10:04"), (4, "10:05")):
+    for bikes, received in ((1, "10:03"), (2, "10:04"), (4, "10:03"), (8, "09:00")):
         send(station_topic, station_message("10:02", bikes=bikes, received=received))
         job.start_complete(spark, sink, run).awaitTermination()
-    assert by_window(sink.take()) == {"09:55": 6, "10:00": 6}
+    assert by_window(sink.take()) == {"09:55": 14, "10:00": 14}
 
 
 def test_the_table_of_totals_survives_a_batch_delivered_twice(spark, station_topic, run, output):
