@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
+    ArrayType,
     LongType,
     StringType,
     StructType,
@@ -27,12 +27,16 @@ _DAY = r"\d{4}-\d\d?-\d\d?"
 _DAY_AND_MINUTE = rf"{_DAY}[T ]\d\d?:\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
 _OFFSET = r"Z|[+-]\d\d(?::?\d\d){0,2}"
-_ISO_TIME = rf"^({_DAY_AND_MINUTE})({_SECONDS})?({_OFFSET})?\z"
+_ISO_TIME = rf"^({_DAY_AND_MINUTE})(:\d\d(?:[.,]\d+)?)?({_OFFSET})?\z"
+_COMPACT_TIME = rf"^(\d{{4}})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:[.,]\d+)?)?({_OFFSET})?\z"
 _HOUR_LABEL = r"^([01]?\d|2[0-3]):[0-5]\d\z"
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59, the range of SQL timestamps.
 EARLIEST_SECOND, LATEST_SECOND = -62_135_596_800, 253_402_300_799
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "hash of the text"
+
 # As in 2024-03-05T11:02:10+01:00.
 _PUBLISHED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssxxxxx"
 
@@ -53,16 +57,23 @@ class JsonObject:
         """A struct of the members in ``schema``, with times still as text; null if no object.
 
         ``from_json`` alone ignores whatever follows the first object and returns a struct of nulls
-        for garbage, just as for ``{}``. Parsing the text inside an envelope, whose last member is
-        reached only if the text was sound, tells these apart in the same pass.
+        for garbage, just as for ``{}``. So the text is parsed as the first of exactly two elements
+        of an array. The second holds the text's hash, which the text itself cannot forge.
         """
+        seal = F.xxhash64(self.text)
+        element = StructType(list(self._wrap(with_times_as_text(schema)))).add(_SEAL, LongType())
         envelope = F.from_json(
-            F.concat(F.lit('{"object":'), self.text, F.lit(',"complete":true}')),
-            struct_of(object=self._wrap(with_times_as_text(schema)), complete=BooleanType()),
-            {"allowSingleQuotes": "false"},
+            F.concat(F.lit("["), self.text, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]")),
+            ArrayType(element),
+            _STRICT_JSON,
         )
-        sound = F.get(F.filter(F.array(envelope), lambda parsed: parsed["complete"]), 0)
-        return self._unwrap(sound["object"])
+
+        def content(opened: Column) -> Column:
+            parts = opened["parts"]
+            sound = (F.array_size(parts) == 2) & (F.get(parts, 1)[_SEAL] == opened["seal"])
+            return F.when(sound, F.get(parts, 0))
+
+        return self._unwrap(let(F.struct(envelope.alias("parts"), seal.alias("seal")), content))
 
     def typed(self, parsed: Column, schema: StructType) -> list[Column]:
         """One column per field of ``schema``, from the struct that :meth:`parse` returned."""
@@ -124,14 +135,20 @@ def iso_instant(text: Column) -> Column:
     Anything else is null. A plain cast would take ``9:00`` for nine o'clock today.
     """
 
-    def part(group: int, otherwise: str) -> Column:
-        found = F.regexp_extract(text, _ISO_TIME, group)
+    def part(group: int, otherwise: str, form: str = _ISO_TIME) -> Column:
+        found = F.translate(F.regexp_extract(text, form, group), ",", ".")
         return F.when(found != "", found).otherwise(otherwise)
 
+    expanded = F.concat(
+        F.regexp_replace(text, _COMPACT_TIME, "$1-$2-$3T$4:$5:"),
+        part(6, "00", _COMPACT_TIME),
+        part(7, "Z", _COMPACT_TIME),
+    )
     in_full = (
         F.when(text.rlike(rf"^{_DAY_AND_MINUTE}{_SECONDS}(?:{_OFFSET})\z"), text)
         .when(text.rlike(rf"^{_DAY}\z"), F.concat(text, F.lit("T00:00:00Z")))
         .when(text.rlike(_ISO_TIME), F.concat(part(1, ""), part(2, ":00"), part(3, "Z")))
+        .when(text.rlike(_COMPACT_TIME), expanded)
     )
     return in_full.try_cast("timestamp")
 

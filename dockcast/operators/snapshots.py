@@ -4,9 +4,12 @@ A response is parsed in two steps, first into the text of its elements and then
 element, so that one odd element cannot spoil its neighbours. Only the health report shuffles.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, VariantType
 
 from dockcast.defaults import FEED_PAGE_SIZE, MUNICIPALITY, PUBLISHED_POSITION
 from dockcast.functions.evaluation import computed_once, let
@@ -24,18 +27,39 @@ from dockcast.schemas import (
     struct_of,
 )
 
-STATION_RESPONSE = struct_of(records=ArrayType(StringType()))
-WEATHER_RESPONSE = struct_of(hour_hour=MapType(StringType(), StringType()))
-
 _HOUR_KEY = r"^hour([1-9]\d{0,8})\z"
 
+# The start of a JSON string whose content may begin with a brace, plainly or behind escapes.
+_QUOTED_OBJECT = r'" *(?:\{|\\[nrt]|\\u00[027])'
+
+# Where a response gives many messages, their ids end in this many bits for the record's place.
+_PLACE_BITS = 20
+
+
+def _body(member: str, container: Callable[[DataType], DataType], pair_up: Callable) -> Column:
+    """A struct whose ``member`` has the text of each element, or null if the body is no object.
+
+    As text, a string that holds an object looks like that object. The rare body that may have one
+    is parsed again for its elements' types, and ``pair_up`` sets its strings to null.
+    """
+    body = JsonObject(F.col("body"))
+    typed = body.parse(struct_of(**{member: container(VariantType())}))[member]
+    plain = body.parse(struct_of(**{member: container(StringType())}))
+    checked = plain.withField(member, pair_up(plain[member], typed))
+    return F.when(body.text.rlike(_QUOTED_OBJECT), checked).otherwise(plain)
+
+
+def _unless_string(text: Column, typed: Column) -> Column:
+    return F.when(F.schema_of_variant(typed) != "STRING", text)
+
 
 def _station_body() -> Column:
-    return JsonObject(F.col("body")).parse(STATION_RESPONSE)
+    return _body("records", ArrayType, partial(F.zip_with, f=_unless_string))
 
 
 def _weather_body() -> Column:
-    return JsonObject(F.col("body")).parse(WEATHER_RESPONSE)
+    pair_up = partial(F.map_zip_with, f=lambda _, text, typed: _unless_string(text, typed))
+    return _body("hour_hour", partial(MapType, StringType()), pair_up)
 
 
 def _record_fields(record: Column) -> JsonObject:
@@ -57,17 +81,27 @@ def _hour_at(body: Column, position: int) -> Column:
 
 
 def _hour_elements(responses: DataFrame) -> DataFrame:
-    """One row per member ``hourN``, with N as ``hour_index`` and its text as ``entry``."""
+    """One row per member ``hourN``: N as ``hour_index``, its ``place`` and its text, ``entry``."""
+    members = F.posexplode(_weather_body()["hour_hour"]).alias("place", "key", "entry")
     return (
-        responses.select("*", F.explode(_weather_body()["hour_hour"]).alias("key", "entry"))
+        responses.select("*", members)
         .withColumn("hour_index", F.regexp_extract("key", _HOUR_KEY, 1).try_cast("int"))
         .dropna(subset="hour_index")
     )
 
 
-def _as_topic_records(rows: DataFrame, value: Column) -> DataFrame:
+def _id_with_place() -> Column:
+    """The response's id followed by the record's ``place``. An id too long for that is hashed."""
+    response, place = F.col("snapshot_id"), F.col("place")
+    fits = F.shiftright(F.shiftleft(response, _PLACE_BITS), _PLACE_BITS) == response
+    prefix = F.shiftleft(F.when(fits, response).otherwise(F.xxhash64(response)), _PLACE_BITS)
+    too_many = F.raise_error(f"a response has more than {1 << _PLACE_BITS} records")
+    return F.when(place < 1 << _PLACE_BITS, prefix + place).otherwise(too_many)
+
+
+def _as_topic_records(rows: DataFrame, value: Column, position: int | None) -> DataFrame:
     return rows.select(
-        F.col("snapshot_id").alias("message_id"),
+        (_id_with_place() if position is None else F.col("snapshot_id")).alias("message_id"),
         F.col("fetched_at").alias("received_at"),
         value.alias("value"),
     )
@@ -103,13 +137,15 @@ def weather_entries(responses: DataFrame) -> DataFrame:
 def station_messages(responses: DataFrame, position: int | None = PUBLISHED_POSITION) -> DataFrame:
     """A message for each response's record at ``position``, counted from 1, or for all if None.
 
-    Failed, empty and shorter responses give none. A message has its response's id and time.
+    Failed, empty and shorter responses give none. A message has its response's id and time. If all
+    records are published, their ids are unique and rise in the order of the records.
     """
     records = _station_body()["records"]
     if position is not None:
         records = F.slice(records, _checked(position), 1)
     message = _record_fields(F.col("record")).copy(STATION_MESSAGE.names)
-    return _as_topic_records(responses.withColumn("record", F.explode(records)), message)
+    elements = responses.select("*", F.posexplode(records).alias("place", "record"))
+    return _as_topic_records(elements, message, position)
 
 
 def weather_messages(responses: DataFrame, position: int | None = PUBLISHED_POSITION) -> DataFrame:
@@ -123,7 +159,7 @@ def weather_messages(responses: DataFrame, position: int | None = PUBLISHED_POSI
         )
     entry = F.col("entry")
     message = JsonObject(entry).copy(WEATHER_MESSAGE.names)
-    return _as_topic_records(entries.where(_is_entry(entry)), message)
+    return _as_topic_records(entries.where(_is_entry(entry)), message, position)
 
 
 def newest_records(

@@ -26,6 +26,9 @@ def test_times_are_iso_text_bare_days_or_epoch_seconds(spark):
         ("2024-01-05T00:30+0100", at("2024-01-04 23:30")),
         ("2024-01-05T00:30:00.25Z", at("2024-01-05 00:30:00.25")),
         ("2024-01-05 00:30:00", at("2024-01-05 00:30")),
+        ("2024-01-05T00:30:00,5Z", at("2024-01-05 00:30:00.5")),
+        ("20240105T003007Z", at("2024-01-05 00:30:07")),
+        ("20240105T0030+0100", at("2024-01-04 23:30")),
         ("2024-1-5", at("2024-01-05")),
         (86_400, at("1970-01-02")),
         (-1, at("1969-12-31 23:59:59")),
@@ -37,7 +40,7 @@ def test_times_are_iso_text_bare_days_or_epoch_seconds(spark):
 
 
 def test_a_mistyped_number_is_null_and_its_neighbours_survive(spark):
-    values = [-3, 2**31 - 1, 2**31, "3", 3.0, 3.5, True, [3], {"wind": 3}, float("nan"), None]
+    values = [-3, 2**31 - 1, 2**31, "3", 3.0, 3.5, True, [3], {"wind": 3}, "NaN", None]
     payloads = [{"hour_data": "a", "temperature": value, "wind": 7} for value in values]
     decoded = in_order(spark, payloads, decode, WEATHER_FEED, "hour_data", "temperature", "wind")
     assert decoded == [("a", -3, 7), ("a", 2**31 - 1, 7)] + [("a", None, 7)] * 9
@@ -54,8 +57,12 @@ def test_anything_but_one_whole_object_gives_only_nulls(spark):
     whole = '{"wind": 7, "hour_data": "9:00"}'
     payloads = [whole[:length] for length in range(len(whole))]
     payloads += [None, f"[{whole}]", whole * 2, f"{whole}}}", whole.replace('"', "'")]
+    payloads += [f'{whole},"x":1', f'{whole},"complete":true}} junk', f"{whole},{whole}"]
+    payloads += [f"{whole}]", f'{whole},{{"hash of the text":0}}] junk', f"{whole},"]
+    payloads += [whole.replace('"9:00"', number) for number in ("NaN", "-Infinity", "[NaN]")]
     payloads.append(whole.replace("9:00", "é").encode("latin-1"))
     assert set(in_order(spark, payloads, decode, WEATHER_FEED, "wind")) == {None}
+    assert set(in_order(spark, payloads, validate, WEATHER_FEED, "reason")) == {"not_an_object"}
 
 
 def test_the_first_reason_that_fits_rejects_a_message(spark):

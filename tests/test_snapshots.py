@@ -62,6 +62,37 @@ def test_an_odd_element_keeps_its_index_and_spoils_no_other(spark):
     assert_rows(records.select("record_index", "stationcode"), expected)
 
 
+@pytest.mark.parametrize("opening", ["{", " {", "\\n{", "\\u007b"])
+def test_a_string_that_holds_an_object_is_no_object(spark, opening):
+    def quoted(members: dict) -> str:
+        return json.dumps(json.dumps(members)).replace("{", opening, 1)
+
+    record, entry = {"fields": {"stationcode": "A"}}, {"wind": 7}
+    station_body = f'{{"records": [{quoted(record)}, {json.dumps(record)}]}}'
+    weather_body = f'{{"hour_hour": {{"hour11": {quoted(entry)}, "hour1": {json.dumps(entry)}}}}}'
+    station, weather = (frame(spark, [response(b)], RESPONSE) for b in (station_body, weather_body))
+    assert_rows(snapshots.station_records(station).select("stationcode"), [(None,), ("A",)])
+    assert published(snapshots.station_messages(station, 1)) == [dict.fromkeys(STATION_MESSAGE.names)]
+    entries = snapshots.weather_entries(weather)
+    assert_rows(entries.select("hour_index", "wind"), [(11, None), (1, 7)])
+    assert published(snapshots.weather_messages(weather)) == []
+    health = snapshots.poll_health(station, weather)
+    assert_rows(health.select("status", "entries"), [("short", 2)] * 2)
+
+
+def test_publishing_all_records_gives_unique_ids_in_their_order(spark):
+    ids = [-1, 0, 1, 2**50, 2**51, 2**63 - 1]
+    hours = {"hour_hour": {f"hour{number}": {"wind": number} for number in (1, 2, 999_999_999)}}
+    for publish, rows in (
+        (snapshots.station_messages, [station_response(*stations(3), snapshot_id=n) for n in ids]),
+        (snapshots.weather_messages, [response(hours, snapshot_id=n) for n in ids]),
+    ):
+        messages = rows_of(publish(frame(spark, rows, RESPONSE), position=None))
+        assert len({message_id for message_id, *_ in messages}) == 3 * len(ids)
+        values = [value for *_, value in sorted(messages)]
+        assert values == sorted(set(values)) * len(ids)
+
+
 def test_response_files_are_read_whole(spark, tmp_path):
     (tmp_path / "day").mkdir()
     (tmp_path / "day" / "first.json").write_text(station_response(*stations(3))["body"])
