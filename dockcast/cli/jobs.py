@@ -149,14 +149,14 @@ def bike_totals_closed(spark: SparkSession, args: Namespace) -> None:
 def bike_totals_table(spark: SparkSession, args: Namespace) -> None:
     """Keep one current bike total per window in a keyed table."""
     table = totals_table(args.output, "messages")
-    _totals(args).start_current(spark, table.upsert, run_of(spark, args)).awaitTermination()
+    _totals(args).start_current(spark, table.amend, run_of(spark, args)).awaitTermination()
 
 
 @_command(*_TOTALS, *_TO_FOLDER)
 def bike_totals_distinct(spark: SparkSession, args: Namespace) -> None:
     """Keep bike totals in which each station update counts once."""
     table = totals_table(args.output, "updates")
-    _totals(args).start_deduplicated(spark, table.upsert, run_of(spark, args)).awaitTermination()
+    _totals(args).start_deduplicated(spark, table.amend, run_of(spark, args)).awaitTermination()
 
 
 @_command(opt.one_topic, opt.windows, opt.console_run)

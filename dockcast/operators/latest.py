@@ -5,12 +5,12 @@ All functions take decoded messages with their ``message_id`` and ``received_at`
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.functions.measures import station_state
 from dockcast.functions.payloads import weather_event_time
-from dockcast.functions.times import DAY, hour_start, interval_text, micros
+from dockcast.functions.times import DAY, hour_start, interval_text, micros, within
 from dockcast.operators.ordered import first_per_key, with_extreme_before
 from dockcast.operators.series import CONTINUITY_GAP, STATION
 from dockcast.operators.updates import COUNTS, UPDATE_KEY
@@ -65,25 +65,73 @@ def presence_sessions(messages: DataFrame, max_gap: timedelta = CONTINUITY_GAP)
     )
 
 
-def first_reports(messages: DataFrame, known_states: DataFrame) -> DataFrame:
-    """The first message to report each update, with its ``state`` and its place in the ``arrival``.
+def session_changes(
+    stored: DataFrame, added: DataFrame, max_gap: timedelta = CONTINUITY_GAP
+) -> DataFrame:
+    """What the sessions of further messages, ``added``, change among the ``stored`` sessions.
 
-    ``known_states`` holds each station's ``duedate`` and ``state`` from earlier messages. They are
-    included as reports without a ``message_id`` that arrived before everything else.
+    Returns the sessions that are new or have grown. A stored session that has become part of one
+    with a later end is returned as ``removed``. Sessions lie hours apart, so a station has few.
     """
+    spans = added.groupBy(*STATION).agg(
+        F.min("first_duedate").alias("since"), F.max("last_duedate").alias("until")
+    )
+    near = within("last_duedate", "since", max_gap) & within("until", "first_duedate", max_gap)
+    nearby = stored.join(spans, list(STATION)).where(near).select(*stored.columns)
+    pieces = nearby.withColumn("stored_end", F.col("last_duedate")).unionByName(
+        added, allowMissingColumns=True
+    )
+    in_order = Window.partitionBy(*STATION).orderBy("first_duedate")
+    reached = F.max("last_duedate").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    merged = (
+        pieces.withColumn("opens", ~within(reached, "first_duedate", max_gap))
+        .withColumn("session", F.count_if("opens").over(in_order))
+        .groupBy(*STATION, "session")
+        .agg(
+            F.min("first_duedate").alias("first_duedate"),
+            F.max("last_duedate").alias("end"),
+            F.sum("messages").alias("messages"),
+            F.min("min_bikes").alias("min_bikes"),
+            F.max("max_bikes").alias("max_bikes"),
+            F.collect_list("stored_end").alias("stored_ends"),
+            F.bool_or(F.isnull("stored_end")).alias("changed"),
+        )
+    )
+    return (
+        merged.where("changed")
+        .withColumn("last_duedate", F.explode(F.array_union("stored_ends", F.array("end"))))
+        .select(*stored.columns, (F.col("last_duedate") != F.col("end")).alias("removed"))
+    )
+
+
+def first_reports(messages: DataFrame) -> DataFrame:
+    """The first message to report each update, with its ``state`` and its ``arrival``."""
     reports = messages.dropna(subset=[*UPDATE_KEY, BIKES, DOCKS]).select(
         *UPDATE_KEY,
         station_state().alias("state"),
         F.unix_micros("received_at").alias("at"),
         "message_id",
     )
-    known = known_states.select(*UPDATE_KEY, "state", F.lit(_BEFORE_ANY_ARRIVAL).alias("at"))
-    both = reports.unionByName(known, allowMissingColumns=True)
-    return first_per_key(both, UPDATE_KEY, ["at", "message_id"]).select(
+    return first_per_key(reports, UPDATE_KEY, ["at", "message_id"]).select(
         *UPDATE_KEY, "state", F.struct("at", "message_id").alias("arrival")
     )
 
 
+def after_known_states(reports: DataFrame, states: DataFrame) -> DataFrame:
+    """The :func:`first_reports` that follow the ``duedate`` and ``state`` known of their station.
+
+    These states are included, as reports without a ``message_id`` that arrived before all others.
+    """
+    known = states.join(reports.select(*STATION).distinct(), list(STATION), "left_semi")
+    newer = reports.join(
+        known.select(*STATION, F.col("duedate").alias("known")), list(STATION), "left"
+    ).where(F.isnull("known") | (F.col("duedate") > F.col("known")))
+    arrival = F.struct(
+        F.lit(_BEFORE_ANY_ARRIVAL).alias("at"), F.lit(None).cast("long").alias("message_id")
+    )
+    return newer.drop("known").unionByName(known.withColumn("arrival", arrival))
+
+
 def fresh_reports(reports: DataFrame) -> DataFrame:
     """The :func:`first_reports` that were news: no later update of the station came before them."""
     newest_first = -F.unix_micros("duedate")
@@ -105,5 +153,6 @@ def state_changes(fresh: DataFrame) -> DataFrame:
 
 
 def final_states(fresh: DataFrame) -> DataFrame:
-    """Each station's ``duedate`` and ``state`` after all of the :func:`fresh_reports`."""
-    return first_per_key(fresh, STATION, [F.desc("duedate")]).select(*STATION, "duedate", "state")
+    """The ``duedate`` and ``state`` of each station that a :func:`fresh_reports` message moved."""
+    news = fresh.where(F.isnotnull("message_id"))
+    return first_per_key(news, STATION, [F.desc("duedate")]).select(*STATION, "duedate", "state")

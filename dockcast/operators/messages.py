@@ -22,6 +22,11 @@ class Feed:
     time: str
     station: str | None = None
 
+    def only(self, *members: str) -> "Feed":
+        """The feed with just its time and these members, so that the others are not decoded."""
+        kept = [field for field in self.schema if field.name in (self.time, *members)]
+        return replace(self, schema=StructType(kept))
+
     @property
     def numbers(self) -> list[str]:
         return [field.name for field in self.schema if field.dataType == IntegerType()]

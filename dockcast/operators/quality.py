@@ -133,7 +133,7 @@ def hourly_traffic(station_records: DataFrame, weather_records: DataFrame) -> Da
     """Volume, unusable messages and freshness of both topics per UTC hour of arrival."""
 
     def arrivals(records: DataFrame, feed: Feed) -> DataFrame:
-        return decode(records, feed).select(
+        return decode(records, feed.only()).select(
             F.lit(feed.name).alias("feed"),
             hour_start("received_at").alias("hour_start"),
             F.coalesce(F.octet_length("value"), F.lit(0)).alias("size"),

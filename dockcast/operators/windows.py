@@ -19,6 +19,7 @@ from dockcast.functions.times import (
     local_day,
     micros,
     micros_between,
+    period_number,
     utc_day,
 )
 from dockcast.schemas import BIKES, COMMUNE
@@ -51,6 +52,13 @@ class SlidingWindows:
             WATERMARK_CLOCK, interval_text(lateness)
         )
 
+    def around(self, rows: DataFrame, others: DataFrame, time: str) -> DataFrame:
+        """The ``rows`` that are near enough to one of ``others`` to share a window with it."""
+        reach, slide = -(-self.length // self.slide), period_number(time, self.slide)
+        slides = others.select(slide.alias("slide")).distinct()
+        near = slides.select(F.explode(F.sequence(F.col("slide") - reach, F.col("slide") + reach)))
+        return rows.join(near.toDF("near"), slide == F.col("near"), "left_semi")
+
     def aggregate(
         self, rows: DataFrame, time: str, keys: Sequence[Column], measures: Sequence[Column]
     ) -> DataFrame:

@@ -66,7 +66,7 @@ def bike_totals_upsert(
     job, weeks = BikeTotals(replay.topic, municipality), replay.waiting()
     for half in (weeks[: len(weeks) // 2], weeks[len(weeks) // 2 :]):
         replay.deliver(half)
-        job.start_current(spark, table.upsert, Run.inside(folder)).awaitTermination()
+        job.start_current(spark, table.amend, Run.inside(folder)).awaitTermination()
     return with_bounds(table.read(spark).select(*TOTALS_KEY, "messages", "num_bikes_available"))
 
 
@@ -110,7 +110,7 @@ def stream_dedup_bike_totals(
     folder = work_folder(spark, "bike-totals-distinct", output)
     table = totals_table(join(folder, "table"), "updates")
     job = BikeTotals(tables.station_topic(data_dir), municipality)
-    job.start_deduplicated(spark, table.upsert, Run.inside(folder)).awaitTermination()
+    job.start_deduplicated(spark, table.amend, Run.inside(folder)).awaitTermination()
     return with_bounds(table.read(spark).select(*TOTALS_KEY, "updates", "num_bikes_available"))
 
 

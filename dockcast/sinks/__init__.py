@@ -1,8 +1,8 @@
 """Where results go: the console, JSON Lines logs, document collections, tables and exports.
 
 A sink is any function of ``(rows, batch)``. ``batch`` is a label that stays the same when a batch
-is delivered again after a failure and that sorts after the labels of all earlier batches. The
-durable sinks use it to store each batch exactly once.
+is delivered again after a failure and that sorts after the labels of its run's earlier batches. It
+is the run's name, a hyphen and a number. The durable sinks use it to store each batch exactly once.
 """
 
 from collections.abc import Callable

@@ -1,30 +1,44 @@
-"""A Parquet table with one row per key, updated a partition at a time.
+"""A Parquet table with one row per key.
 
-Overwriting partitions in place loses them if the job dies halfway. Here, new versions of the
-touched partitions go to a fresh folder, and one small commit file then says which version of each
-partition is current. An interrupted write changes nothing, and readers never see half of one.
+Overwriting partitions in place loses them if the job dies halfway. Here, every write goes to a
+fresh folder, and one small commit file then says which folders are current. An interrupted write
+changes nothing, and readers never see half of one.
+
+A large update replaces the partitions that it touches. A stream's small batches are stored as
+changed rows, which readers lay over the partitions and which are folded into them now and then.
 
 A table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockcast.functions.literals import no_rows
+from dockcast.operators.ordered import first_per_key
 from dockcast.storage.files import Folder, unique_name
 from dockcast.storage.frames import write_partitioned
 
 
 @dataclass(frozen=True)
 class Commit:
-    """The state of a table: the last batch applied, and the folder of each partition value."""
+    """The state of a table: each run's last batch, each partition's folder, and later changes."""
 
     number: int = 0
-    batch: str = ""
+    batches: dict[str, str] = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
+    changes: list[str] = field(default_factory=list)
+
+
+def _commit_file(number: int) -> str:
+    return f"commits/{number:010d}.json"
+
+
+def _run_of(batch: str) -> str:
+    return batch.rpartition("-")[0]
 
 
 @dataclass(frozen=True, eq=False)
@@ -32,7 +46,8 @@ class KeyedTable:
     """The table at ``path``, with the columns of the DDL string ``schema``.
 
     ``partition`` is computed from the key and is never null. It gives a date or an integer with
-    few distinct values, such as a day or a hash bucket.
+    few distinct values, such as a day or a hash bucket. At most ``max_changes`` batches of changed
+    rows wait to be folded in.
     """
 
     path: str
@@ -40,12 +55,20 @@ class KeyedTable:
     key: Sequence[str]
     partition_name: str
     partition: Column
+    max_changes: int = 30
+    _newest: dict[str, Commit] = field(default_factory=dict, init=False, repr=False)
 
     def current(self, spark: SparkSession) -> Commit:
-        """The newest commit; an empty one if the table has never been written."""
-        folder = Folder(spark, self.path)
-        newest = folder.find_last("commits/*.json")
-        return Commit(**json.loads(folder.read_text(newest))) if newest else Commit()
+        """The newest commit; an empty one if the table has never been written.
+
+        The commits are listed only if one has been added since this object last looked or wrote.
+        """
+        folder, known = Folder(spark, self.path), self._newest.get("commit")
+        if known is None or folder.exists(_commit_file(known.number + 1)):
+            name = folder.find_last("commits/*.json")
+            known = Commit(**json.loads(folder.read_text(name))) if name else Commit()
+            self._newest["commit"] = known
+        return known
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether the table has ever been written."""
@@ -53,13 +76,14 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of the given partitions or of all."""
-        folders = self.current(spark).folders
-        wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        if not wanted:
-            return no_rows(spark, self.schema)
-        root = Folder(spark, self.path)
-        reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(root.join(folders[value]) for value in sorted(wanted)))
+        if partitions is None:
+            return self._read(spark, lambda value: True, F.lit(True))
+        wanted = set(partitions)
+        return self._read(spark, wanted.__contains__, self.partition.cast("string").isin(*wanted))
+
+    def read_from(self, spark: SparkSession, first: int) -> DataFrame:
+        """The current rows of the integer partitions from ``first`` on."""
+        return self._read(spark, lambda value: int(value) >= first, self.partition >= first)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""
@@ -67,44 +91,104 @@ class KeyedTable:
         return sorted(row[0] for row in values.select(values["value"].cast("string")).collect())
 
     def has_applied(self, spark: SparkSession, batch: str) -> bool:
-        """Whether this batch, or a later one, is already in the table."""
-        return batch <= self.current(spark).batch
+        """Whether this batch, or a later one of the same run, is already in the table."""
+        return batch <= self.current(spark).batches.get(_run_of(batch), "")
 
     def upsert(self, rows: DataFrame, batch: str = "") -> None:
-        """A sink that stores ``rows``, one per non-null key, in place of any with the same key."""
+        """A sink that stores ``rows`` in place of any with the same key, partition by partition."""
         spark = rows.sparkSession
         if batch and self.has_applied(spark, batch):
             return
+        self.compact(spark)
         if self.exists(spark):
             stored = self.read(spark, self.partitions_of(rows))
-            rows = rows.unionByName(stored.join(rows, list(self.key), "left_anti"))
+            rows = self._overlay(stored, rows.withColumn("removed", F.lit(False)))
         self.replace_partitions(rows, batch)
 
+    def amend(self, rows: DataFrame, batch: str) -> None:
+        """A sink like :meth:`upsert` that writes only ``rows``, however large their partitions are.
+
+        If ``rows`` has a column ``removed``, the keys for which it is true leave the table.
+        """
+        spark = rows.sparkSession
+        if self.has_applied(spark, batch):
+            return
+        if "removed" not in rows.columns:
+            rows = rows.withColumn("removed", F.lit(False))
+        if not self.exists(spark):
+            self.replace_partitions(rows.where("NOT removed").drop("removed"), batch)
+            return
+        name, before = f"data/{unique_name()}/changes", self.current(spark)
+        rows.hint("rebalance").write.parquet(Folder(spark, self.path).join(name))
+        self._commit(spark, batch, changes=[*before.changes, name])
+        if len(before.changes) >= self.max_changes:
+            self.compact(spark)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Fold the waiting changes into the partitions that they touch."""
+        commit = self.current(spark)
+        if commit.changes:
+            touched = self.partitions_of(self._changes(spark, commit.changes))
+            kept = {value: name for value, name in commit.folders.items() if value not in touched}
+            self._commit(spark, folders=kept | self._write(self.read(spark, touched)), changes=[])
+
     def replace(self, rows: DataFrame, batch: str) -> None:
         """A sink that makes ``rows`` the whole table."""
         if not self.has_applied(rows.sparkSession, batch):
-            self._commit(rows, batch, keep_others=False)
+            self._commit(rows.sparkSession, batch, folders=self._write(rows), changes=[])
 
     def replace_partitions(self, rows: DataFrame, batch: str = "") -> None:
         """Make ``rows`` the content of the partitions they fall into; others are not touched."""
-        self._commit(rows, batch, keep_others=True)
+        spark = rows.sparkSession
+        self.compact(spark)
+        self._commit(spark, batch, folders=self.current(spark).folders | self._write(rows))
 
     def superseded(self, spark: SparkSession) -> list[str]:
         """Folders that the table no longer uses, for the storage's retention job to expire."""
-        root, in_use = Folder(spark, self.path), set(self.current(spark).folders.values())
+        root, commit = Folder(spark, self.path), self.current(spark)
+        in_use = {*commit.folders.values(), *commit.changes}
         newest = max(in_use, default="")
-        written = root.find(f"data/*/{self.partition_name}=*")
+        written = root.find(f"data/*/{{{self.partition_name}=*,changes}}")
         return [root.join(name) for name in written if name not in in_use and name < newest]
 
-    def _commit(self, rows: DataFrame, batch: str, keep_others: bool) -> None:
-        spark = rows.sparkSession
-        root, before = Folder(spark, self.path), self.current(spark)
-        version = f"data/{unique_name()}"
+    def _read(self, spark: SparkSession, wanted: Callable[[str], bool], inside: Column) -> DataFrame:
+        """``wanted`` picks partitions by their value, and ``inside`` the changes that lie in them."""
+        commit = self.current(spark)
+        names = [name for value, name in commit.folders.items() if wanted(value)]
+        stored = self._scan(spark, names, self.schema)
+        if not commit.changes:
+            return stored
+        return self._overlay(stored, self._changes(spark, commit.changes).where(inside))
+
+    def _scan(self, spark: SparkSession, names: list[str], schema: str) -> DataFrame:
+        if not names:
+            return no_rows(spark, schema)
+        reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(Folder(spark, self.path).join, sorted(names)))
+
+    def _changes(self, spark: SparkSession, names: list[str]) -> DataFrame:
+        """The last change of each key among the folders ``names``, which are in commit order."""
+        folder = F.regexp_extract("_metadata.file_path", r"(data/[^/]+/changes)/[^/]+$", 1)
+        changes = self._scan(spark, names, f"{self.schema}, removed BOOLEAN")
+        ordered = changes.withColumn("order", F.array_position(F.lit(names), folder))
+        return first_per_key(ordered, self.key, [F.desc("order")]).drop("order")
+
+    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        changed = changes.select(F.struct(*self.key).alias("changed"))
+        untouched = stored.join(changed, F.struct(*self.key) == F.col("changed"), "left_anti")
+        return untouched.unionByName(changes.where("NOT removed").drop("removed"))
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write new versions of the partitions of ``rows``, and return their folders."""
+        root, version = Folder(rows.sparkSession, self.path), f"data/{unique_name()}"
         labelled = rows.withColumn(self.partition_name, self.partition)
         write_partitioned(labelled, self.partition_name, root.join(version))
-
-        folders = dict(before.folders) if keep_others else {}
-        for name in root.find(f"{version}/{self.partition_name}=*"):
-            folders[name.rpartition("=")[2]] = name
-        commit = Commit(before.number + 1, max(batch, before.batch), folders)
-        root.write_text(f"commits/{commit.number:010d}.json", json.dumps(asdict(commit)))
+        written = root.find(f"{version}/{self.partition_name}=*")
+        return {name.rpartition("=")[2]: name for name in written}
+
+    def _commit(self, spark: SparkSession, batch: str = "", **content) -> None:
+        before = self.current(spark)
+        batches = before.batches | ({_run_of(batch): batch} if batch else {})
+        commit = replace(before, number=before.number + 1, batches=batches, **content)
+        Folder(spark, self.path).write_text(_commit_file(commit.number), json.dumps(asdict(commit)))
+        self._newest["commit"] = commit

@@ -14,7 +14,7 @@ from dockcast.functions.times import utc_day, utc_week
 from dockcast.operators.messages import STATION_FEED
 from dockcast.operators.updates import UPDATE_KEY
 from dockcast.operators.windows import DEFAULT_WINDOWS, SlidingWindows, bike_totals
-from dockcast.schemas import BIKES
+from dockcast.schemas import BIKES, COMMUNE
 from dockcast.sinks import Sink
 from dockcast.sinks.keyed_table import KeyedTable
 from dockcast.sources.topics import Topic
@@ -68,7 +68,7 @@ class BikeTotals:
         return start(totals, sink, "update", run)
 
     def start_deduplicated(self, spark: SparkSession, sink: Sink, run: Run) -> StreamingQuery:
-        """Emit the totals of touched days with their number of ``updates``, each counted once.
+        """Emit the touched totals with their number of ``updates``, each counted once.
 
         Of all messages about one station and ``duedate``, the first to be received counts, in
         whatever order they are read and however long afterwards a repeat comes.
@@ -83,14 +83,16 @@ class BikeTotals:
         )
         arrival = ["received_at", "message_id"]
         messages = (
-            consume(spark, self.topic, STATION_FEED, run)
+            consume(spark, self.topic, STATION_FEED.only("stationcode", BIKES, COMMUNE), run)
             .where(in_municipality(self.municipality))
             .dropna(subset=UPDATE_KEY)
             .select(*UPDATE_KEY, BIKES, *arrival)
         )
 
-        def totals(updates: DataFrame) -> DataFrame:
-            return bike_totals(updates, None, self.windows, also=[F.count("*").alias("updates")])
+        def totals(updates: DataFrame, batch: DataFrame) -> DataFrame:
+            nearby = self.windows.around(updates, batch, "duedate")
+            fresh = bike_totals(nearby, None, self.windows, also=[F.count("*").alias("updates")])
+            return fresh.join(bike_totals(batch, None, self.windows), list(TOTALS_KEY), "left_semi")
 
         return start(messages, distinct_then_summarize(seen, arrival, totals, sink), "append", run)
 
@@ -101,5 +103,5 @@ class BikeTotals:
         lateness: timedelta | None,
         also: Sequence[Column] = (),
     ) -> DataFrame:
-        messages = consume(spark, self.topic, STATION_FEED, run)
+        messages = consume(spark, self.topic, STATION_FEED.only(BIKES, COMMUNE), run)
         return bike_totals(messages, self.municipality, self.windows, lateness, also)

@@ -90,7 +90,7 @@ class BikesWithWeather:
         """
         reading = ["stationcode", "duedate", BIKES]
         readings = (
-            self._stations(spark, run)
+            self._stations(spark, run, "stationcode")
             .dropna(subset=reading)
             .select(hour_start("duedate").alias("hour_start"), *reading)
         )
@@ -107,18 +107,19 @@ class BikesWithWeather:
             utc_day("hour_start"),
         )
         sink = distinct_then_summarize(
-            seen, last_arrival_first("message_id"), _matched_hours, hours_table(output).upsert
+            seen, last_arrival_first("message_id"), _matched_hours, hours_table(output).amend
         )
         return start(readings.unionByName(weather, allowMissingColumns=True), sink, "append", run)
 
-    def _stations(self, spark: SparkSession, run: Run) -> DataFrame:
-        messages = consume(spark, self.station_topic, STATION_FEED, run)
+    def _stations(self, spark: SparkSession, run: Run, *more: str) -> DataFrame:
+        messages = consume(spark, self.station_topic, STATION_FEED.only(BIKES, COMMUNE, *more), run)
         return messages.where(in_municipality(self.municipality))
 
 
-def _matched_hours(members: DataFrame) -> DataFrame:
+def _matched_hours(members: DataFrame, batch: DataFrame) -> DataFrame:
     return (
-        members.groupBy("hour_start")
+        members.join(batch.select("hour_start").distinct(), "hour_start", "left_semi")
+        .groupBy("hour_start")
         .agg(
             F.count(BIKES).alias("readings"),
             F.avg(BIKES).alias("avg_bikes"),
@@ -165,8 +166,8 @@ def start_relation(
         hours = hourly_weather(read_weather(sums.sparkSession))
         table.replace(lines_from_sums(sums, hours, by, factors), batch)
 
-    messages = consume(spark, topic, STATION_FEED, run).withColumnRenamed(COMMUNE, "municipality")
-    sums = hourly_bike_sums(messages.dropna(subset=by), by)
+    messages = consume(spark, topic, STATION_FEED.only(BIKES, COMMUNE), run)
+    sums = hourly_bike_sums(messages.withColumnRenamed(COMMUNE, *by).dropna(subset=by), by)
     return start(sums, refresh, "complete", run, LARGE_STATE)
 
 
@@ -186,4 +187,4 @@ def start_monitor(
     traffic = hourly_traffic(
         station_topic.subscribe(spark, run.progress), weather_topic.subscribe(spark, run.progress)
     )
-    return start(traffic, monitor_table(output).upsert, "update", run)
+    return start(traffic, monitor_table(output).amend, "update", run)

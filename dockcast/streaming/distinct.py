@@ -8,6 +8,7 @@ copies are thinned out before the shuffle, and the caller says which copy wins.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dockcast.operators.ordered import first_per_key
 from dockcast.sinks import Sink
@@ -18,23 +19,25 @@ from dockcast.storage.frames import cached
 def distinct_then_summarize(
     seen: KeyedTable,
     preferred: Sequence[Column | str],
-    summarize: Callable[[DataFrame], DataFrame],
+    summarize: Callable[[DataFrame, DataFrame], DataFrame],
     sink: Sink,
 ) -> Sink:
     """A sink that keeps each key's first row, in ``preferred`` order, in the table ``seen``.
 
-    The partitions that a batch touches are summarized afresh and passed to ``sink``, so no row of
-    a summary may draw on two partitions. A batch costs as much as the partitions that it touches,
-    however long the history grows.
+    Only rows that are new, or that beat the stored one, are written. ``summarize`` gets the kept
+    rows of the partitions that a batch touches, and the batch. What it returns goes to ``sink``, so
+    no row of a summary may draw on two partitions.
     """
 
     def write(rows: DataFrame, batch: str) -> None:
-        spark = rows.sparkSession
+        spark, key = rows.sparkSession, F.struct(*seen.key)
         touched = seen.partitions_of(rows)
-        if not seen.has_applied(spark, batch):
-            candidates = rows.unionByName(seen.read(spark, touched))
-            seen.replace_partitions(first_per_key(candidates, seen.key, preferred), batch)
-        with cached(summarize(seen.read(spark, touched))) as summary:
+        offered = rows.select(key.alias("offered"))
+        rivals = seen.read(spark, touched).join(offered, key == F.col("offered"), "left_semi")
+        both = rows.withColumn("new", F.lit(True)).unionByName(rivals, allowMissingColumns=True)
+        winners = first_per_key(both, seen.key, [*preferred, F.asc_nulls_first("new")])
+        seen.amend(winners.where("new").drop("new"), batch)
+        with cached(summarize(seen.read(spark, touched), rows)) as summary:
             if summary.count():
                 sink(summary, batch)
 

@@ -74,17 +74,42 @@ def start(
     results: DataFrame, sink: Sink, mode: str, run: Run, settings: Mapping[str, str] | None = None
 ) -> StreamingQuery:
     """Start sending the batches of ``results`` to ``sink``. Empty batches are not passed on."""
-    spark = results.sparkSession
-    run_name = _run_name(spark, run)
 
-    def deliver(rows: DataFrame, number: int) -> None:
+    def deliver(rows: DataFrame, batch: str) -> None:
         with cached(rows):
             # Counting, unlike looking for a first row, lets every partition commit its state.
             if rows.count():
                 with configured(rows.sparkSession, _ADAPTIVE):
-                    sink(rows, f"{run_name}-{number:010d}")
+                    sink(rows, batch)
+
+    return _start_labelled(results, deliver, mode, run, settings)
+
+
+def start_single_pass(
+    results: DataFrame, sink: Sink, run: Run, settings: Mapping[str, str] | None = None
+) -> StreamingQuery:
+    """Like :func:`start` for a stream without state and a sink that reads each batch once.
+
+    Nothing is cached, so a batch may be larger than the cluster's disks.
+    """
+
+    def deliver(rows: DataFrame, batch: str) -> None:
+        if not rows.isEmpty():
+            sink(rows, batch)
+
+    return _start_labelled(results, deliver, "append", run, settings)
+
+
+def _start_labelled(
+    results: DataFrame, sink: Sink, mode: str, run: Run, settings: Mapping[str, str] | None
+) -> StreamingQuery:
+    spark = results.sparkSession
+    run_name = _run_name(spark, run)
+
+    def label(rows: DataFrame, number: int) -> None:
+        sink(rows, f"{run_name}-{number:010d}")
 
-    return launch(spark, results.writeStream.outputMode(mode).foreachBatch(deliver), run, settings)
+    return launch(spark, results.writeStream.outputMode(mode).foreachBatch(label), run, settings)
 
 
 def launch(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dockcast.functions.times import DAY, period_number, shifted
 from dockcast.operators import latest
 from dockcast.operators.messages import STATION_FEED
 from dockcast.operators.series import CONTINUITY_GAP, STATION
@@ -15,10 +16,11 @@ from dockcast.sinks.keyed_table import KeyedTable
 from dockcast.sinks.result_log import ResultLog
 from dockcast.sources.topics import Topic
 from dockcast.storage.frames import cached
-from dockcast.streaming.runner import LARGE_STATE, Run, consume, start
+from dockcast.streaming.runner import LARGE_STATE, Run, consume, start, start_single_pass
 
 # Part of the stored layout. A bucket is written by as many tasks as its size calls for.
 _STATION_BUCKETS = 8
+_SESSION_PERIOD = 7 * DAY
 
 # Each task merges its own messages into sessions first, so a busy station shuffles only those.
 _MERGE_SESSIONS_BEFORE_SHUFFLE = {
@@ -26,9 +28,9 @@ _MERGE_SESSIONS_BEFORE_SHUFFLE = {
 }
 
 
-def _station_table(path: str, schema: str, *further_key: str) -> KeyedTable:
+def _station_table(path: str, schema: str) -> KeyedTable:
     bucket = F.pmod(F.xxhash64(*STATION), F.lit(_STATION_BUCKETS))
-    return KeyedTable(path, schema, [*STATION, *further_key], "bucket", bucket)
+    return KeyedTable(path, schema, STATION, "bucket", bucket)
 
 
 def latest_state_table(path: str) -> KeyedTable:
@@ -43,17 +45,17 @@ def latest_state_table(path: str) -> KeyedTable:
 def start_latest_state(spark: SparkSession, topic: Topic, output: str, run: Run) -> StreamingQuery:
     """Keep every station's current bikes and docks. A late message never replaces a newer state."""
     states = latest.latest_per_station(consume(spark, topic, STATION_FEED, run))
-    return start(states, latest_state_table(output).upsert, "update", run, LARGE_STATE)
+    return start(states, latest_state_table(output).amend, "update", run, LARGE_STATE)
 
 
 def sessions_table(path: str) -> KeyedTable:
-    """The table that :func:`start_sessions` keeps."""
-    return _station_table(
-        path,
+    """The table that :func:`start_sessions` keeps, partitioned by the week in which they end."""
+    schema = (
         "stationcode STRING, first_duedate TIMESTAMP, last_duedate TIMESTAMP, messages BIGINT,"
-        " min_bikes INT, max_bikes INT",
-        "first_duedate",
+        " min_bikes INT, max_bikes INT"
     )
+    week = period_number("last_duedate", _SESSION_PERIOD)
+    return KeyedTable(path, schema, [*STATION, "last_duedate"], "week", week)
 
 
 def start_sessions(
@@ -61,11 +63,21 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep the stretches in which each station is present on the topic.
 
-    A late message can join two sessions of any age, so each batch replaces the whole table.
+    The sessions of a batch are merged with the stored ones that they touch, and only those are
+    written. A late message can join two sessions of any age; punctual ones read just the last week.
     """
-    sessions = latest.presence_sessions(consume(spark, topic, STATION_FEED, run), max_gap)
-    settings = LARGE_STATE | _MERGE_SESSIONS_BEFORE_SHUFFLE
-    return start(sessions, sessions_table(output).replace, "complete", run, settings)
+    table = sessions_table(output)
+
+    def merge(messages: DataFrame, batch: str) -> None:
+        session = messages.sparkSession
+        with cached(latest.presence_sessions(messages, max_gap)) as added:
+            reach = period_number(shifted(F.min("first_duedate"), -max_gap), _SESSION_PERIOD)
+            stored = table.read_from(session, added.agg(reach).first()[0])
+            table.amend(latest.session_changes(stored, added, max_gap), batch)
+
+    messages = consume(spark, topic, STATION_FEED.only(*STATION, BIKES), run)
+    updates = messages.dropna(subset=UPDATE_KEY).select(*UPDATE_KEY, BIKES)
+    return start_single_pass(updates, merge, run, _MERGE_SESSIONS_BEFORE_SHUFFLE)
 
 
 def alert_log(path: str) -> ResultLog:
@@ -92,17 +104,17 @@ def start_alerts(spark: SparkSession, topic: Topic, output: str, run: Run) -> St
         session = messages.sparkSession
         if states.has_applied(session, batch):
             return
-        known = states.read(session, states.partitions_of(messages))
-        with (
-            cached(latest.first_reports(messages, known)) as reports,
-            cached(latest.fresh_reports(reports)) as fresh,
-        ):
-            # The states move on last, so that a batch cut short finds the same alerts again.
-            with cached(latest.state_changes(fresh)) as alerts:
-                if alerts.count():
-                    log.append(alerts, batch)
-            states.replace_partitions(latest.final_states(fresh), batch)
+        with cached(latest.first_reports(messages)) as reports:
+            known = states.read(session, states.partitions_of(reports))
+            with cached(latest.fresh_reports(latest.after_known_states(reports, known))) as fresh:
+                fresh.count()
+                reports.unpersist()
+                # The states move on last, so that a batch cut short finds the same alerts again.
+                with cached(latest.state_changes(fresh)) as alerts:
+                    if alerts.count():
+                        log.append(alerts, batch)
+                states.amend(latest.final_states(fresh), batch)
 
     needed = [*UPDATE_KEY, BIKES, DOCKS]
-    messages = consume(spark, topic, STATION_FEED, run).dropna(subset=needed)
-    return start(messages.select(*needed, "received_at", "message_id"), raise_alerts, "append", run)
+    messages = consume(spark, topic, STATION_FEED.only(*needed), run).dropna(subset=needed)
+    return start_single_pass(messages.drop("value"), raise_alerts, run)

@@ -40,7 +40,8 @@ def start_averages(
 
     ``labelled`` gives them the shape in which they are stored, with text labels.
     """
-    averages = weather_averages(consume(spark, topic, WEATHER_FEED, run), windows)
+    messages = consume(spark, topic, WEATHER_FEED.only("temperature", "wind"), run)
+    averages = weather_averages(messages, windows)
     return start(with_text_labels(averages) if labelled else averages, sink, "complete", run)
 
 
@@ -53,4 +54,4 @@ def hourly_table(path: str) -> KeyedTable:
 def start_hourly(spark: SparkSession, topic: Topic, output: str, run: Run) -> StreamingQuery:
     """Keep the newest weather of each hour. An older message never replaces a newer one."""
     hours = latest_per_hour(consume(spark, topic, WEATHER_FEED, run))
-    return start(hours, hourly_table(output).upsert, "update", run)
+    return start(hours, hourly_table(output).amend, "update", run)

@@ -1,6 +1,7 @@
 """Sinks and storage: what is written, and that writing it again or half way does no harm."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -111,6 +112,29 @@ def test_a_batch_written_again_changes_nothing_even_after_later_ones(spark, tabl
     assert_rows(table.read(spark), [(1, "new")])
 
 
+def test_batches_of_an_older_run_still_apply_after_a_newer_run(spark, table):
+    for key, batch in enumerate(["runA-0", "runB-0", "runA-1", "runB-0", "runA-0"]):
+        table.amend(rows(spark, (key, batch)), batch)
+    assert_rows(table.read(spark), [(0, "runA-0"), (1, "runB-0"), (2, "runA-1")])
+
+
+def test_changes_are_laid_over_the_partitions_until_they_are_folded_in(spark, table):
+    writer = replace(table, max_changes=2)
+    gone = rows(spark, (2, None)).withColumn("removed", F.lit(True))
+    steps = [
+        (rows(spark, (1, "a"), (2, "a"), (3, "a")), 0, [(1, "a"), (2, "a"), (3, "a")]),
+        (rows(spark, (1, "b"), (2, "b")), 1, [(1, "b"), (2, "b"), (3, "a")]),
+        (gone, 2, [(1, "b"), (3, "a")]),
+        (rows(spark, (1, "c")), 0, [(1, "c"), (3, "a")]),
+    ]
+    for number, (changes, waiting, expected) in enumerate(steps):
+        writer.amend(changes, f"b{number}")
+        assert len(table.current(spark).changes) == waiting
+        assert_rows(table.read(spark), expected)
+        assert_rows(table.read(spark, ["1"]), [row for row in expected if row[0] % 2])
+    assert len(table.superseded(spark)) == 5
+
+
 def test_replacing_a_table_drops_partitions_without_rows(spark, table):
     table.replace(rows(spark, (1, "a"), (2, "a")), "b1")
     table.replace(rows(spark, (4, "b")), "b2")

@@ -7,15 +7,28 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from dockcast.operators.snapshots import station_messages
 from dockcast.plans.application import feeds_to_results
 from dockcast.plans.catalog import PLANS
 from dockcast.plans.sql import statement
-from dockcast.schemas import TOPIC_RECORD, WEATHER_READING
+from dockcast.schemas import RESPONSE, TOPIC_RECORD, WEATHER_READING
 from dockcast.sources import tables
 from dockcast.streaming.archive import QUARANTINE, read_archive, start_archive
 from dockcast.streaming.combined import relation_table, start_relation
 from dockcast.streaming.runner import Run
-from tests.builders import add_file, at, observation, record, send, station_message
+from dockcast.streaming.stations import sessions_table, start_sessions
+from tests.builders import (
+    add_file,
+    at,
+    frame,
+    observation,
+    record,
+    send,
+    station_fields,
+    station_message,
+    station_response,
+    weather_message,
+)
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.streams import files_under, lose_last_commit
 
@@ -24,6 +37,7 @@ BATCHES = 3
 # Plan -> whether it needs its batches in order of arrival.
 INCREMENTAL_PLANS = {
     "stream_station_alerts": True,
+    "bike_totals_upsert": False,
     "stream_station_latest_state": False,
     "stream_station_sessions": False,
     "stream_dedup_bike_totals": False,
@@ -56,6 +70,57 @@ def test_batches_restarts_and_a_crash_change_nothing(
     assert_matches_sql(result, statement(name), awkward_data)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bike_totals_upsert",
+        "stream_dedup_bike_totals",
+        "stream_hourly_bikes_weather",
+        "stream_station_alerts",
+        "stream_station_latest_state",
+        "stream_station_sessions",
+    ],
+)
+def test_a_small_batch_writes_few_rows_however_large_the_day(spark, tmp_path, output, name):
+    def stored_rows() -> int:
+        paths = (Path(output, file) for file in files_under(output))
+        return sum(pq.read_metadata(path).num_rows for path in paths)
+
+    times = [f"{hour:02d}:00" for hour in range(0, 24, 3)]
+    day = [station_message(time, f"S{number}") for time in times for number in range(200)]
+    add_file(tmp_path / "station_messages.parquet", day, TOPIC_RECORD)
+    add_file(tmp_path / "weather_messages.parquet", list(map(weather_message, times)), TOPIC_RECORD)
+    PLANS[name](spark, str(tmp_path), output=output)
+    before = stored_rows()
+    late = station_message("09:59", "S7", bikes=0), station_message("23:00", "S7", bikes=0)
+    add_file(tmp_path / "station_messages.parquet", list(late), TOPIC_RECORD)
+    PLANS[name](spark, str(tmp_path), output=output)
+    assert 0 < stored_rows() - before <= 3 * len(late)
+
+
+def test_a_late_message_joins_two_stored_sessions(spark, station_topic, run, output):
+    for times in (["2024-01-03 22:00", "2024-01-04 02:00", "2024-03-01"], ["2024-01-04 00:00"]):
+        send(station_topic, *(station_message(time, bikes=len(times)) for time in times))
+        start_sessions(spark, station_topic, output, run).awaitTermination()
+    assert_rows(
+        sessions_table(output).read(spark),
+        [
+            ("A", at("2024-01-03 22:00"), at("2024-01-04 02:00"), 3, 1, 3),
+            ("A", at("2024-03-01"), at("2024-03-01"), 1, 3, 3),
+        ],
+    )
+
+
+def test_a_station_listed_twice_in_a_response_has_a_first_and_a_last_record(spark, tmp_path):
+    twice = station_response(*(station_fields("10:02", bikes=bikes) for bikes in (9, 2)))
+    messages = station_messages(frame(spark, [twice], RESPONSE), position=None)
+    tables.station_topic(str(tmp_path)).write(messages, "batch")
+    totals = PLANS["stream_dedup_bike_totals"](spark, str(tmp_path))
+    assert_rows(totals.select("num_bikes_available"), [(9,), (9,)])
+    states = PLANS["stream_station_latest_state"](spark, str(tmp_path))
+    assert_rows(states.select("numbikesavailable"), [(2,)])
+
+
 def test_a_second_run_of_the_application_adds_nothing(spark, awkward_data, output):
     first = rows_of(feeds_to_results(spark, awkward_data, output=output))
     written = files_under(output)
