@@ -67,8 +67,14 @@ def add_commands(commands) -> None:
             add_group(parser)
 
 
+def _responses(spark: SparkSession, args: Namespace, source: str) -> DataFrame:
+    return read_responses(
+        spark, source, args.layout, streaming=True, bytes_per_batch=args.response_bytes
+    )
+
+
 def _produce(start: Start, spark: SparkSession, args: Namespace) -> None:
-    responses = read_responses(spark, args.source, args.layout, streaming=True)
+    responses = _responses(spark, args, args.source)
     topic = topic_of(args, args.topic)
     start(responses, topic, run_of(spark, args), args.position).awaitTermination()
 
@@ -97,7 +103,7 @@ def _run_application(spark: SparkSession, args: Namespace, totals: Sink, average
     for source, topic, sink in zip(sources, _both_topics(args), (totals, averages), strict=True):
         if isinstance(topic, FolderTopic):
             topic.create(spark)
-        responses = read_responses(spark, source, args.layout, streaming=True)
+        responses = _responses(spark, args, source)
         routes.append(Route(responses, topic, sink))
     app = Application(*routes, args.position, args.municipality, windows_of(args), args.lateness)
     app.run(run_of(spark, args))

@@ -86,6 +86,12 @@ def responses(parser: ArgumentParser) -> None:
         default=defaults.PUBLISHED_POSITION,
         help="the record to publish, counted from 1, or all (default: %(default)s)",
     )
+    parser.add_argument(
+        "--response-bytes",
+        type=int,
+        default=defaults.RESPONSE_BYTES_PER_BATCH,
+        help="bytes of responses per batch (default: %(default)s)",
+    )
 
 
 def topics(*flags: str) -> Group:
@@ -96,6 +102,11 @@ def topics(*flags: str) -> Group:
             parser.add_argument(flag, required=True, help="a Kafka topic, or else a folder")
         parser.add_argument("--brokers", help="Kafka servers; without them, topics are folders")
         parser.add_argument("--kafka-option", help="passed to the Kafka connector", **REPEATED_PAIR)
+        parser.add_argument(
+            "--batch-bytes",
+            type=int,
+            help="bytes of a folder topic per batch; later batches can be late (default: all)",
+        )
         parser.add_argument(
             "--starting",
             choices=["earliest", "latest"],
@@ -114,7 +125,7 @@ def topic_of(args: Namespace, name: str) -> Topic:
     """The topic called ``name`` on the connection in ``args``."""
     if args.brokers:
         return KafkaTopic(args.brokers, name, args.starting, dict(args.kafka_option))
-    return FolderTopic(name, args.starting)
+    return FolderTopic(name, args.starting, bytes_per_batch=args.batch_bytes)
 
 
 def _run(resumable: bool) -> Group:

@@ -11,6 +11,9 @@ PUBLISHED_POSITION = 11
 # The number of records that one request to the station feed asks for.
 FEED_PAGE_SIZE = 500
 
+# How much of a backlog a producer publishes before it saves its progress.
+RESPONSE_BYTES_PER_BATCH = 256 << 30
+
 # How long a stream waits for messages that arrive out of order.
 TOTALS_LATENESS = timedelta(minutes=10)
 JOIN_LATENESS = timedelta(minutes=5)

@@ -25,7 +25,6 @@ from dockcast.operators.joins import with_hourly_weather
 from dockcast.operators.ordered import top_per_key
 from dockcast.operators.series import hourly_usage, with_occupancy
 from dockcast.schemas import BIKES, COMMUNE
-from dockcast.storage.scratch import materialize
 
 
 def _hourly_sums(updates: DataFrame, hours: DataFrame) -> DataFrame:
@@ -227,12 +226,11 @@ def sample_by_sky(
     The updates with the lowest hashes are drawn, so the sample depends on the data and the seed
     and not on the order of the rows.
     """
-    population = materialize(
-        with_hourly_weather(updates, hours).select(
-            "stationcode", "duedate", sky_state().alias("sky"), BIKES, "temperature"
-        )
+    population = with_hourly_weather(updates, hours).select(
+        "stationcode", "duedate", sky_state().alias("sky"), BIKES, "temperature"
     )
-    size = F.count("*")
+    # Counted this way, both branches need the same columns and share the updates' shuffle.
+    size = F.count(BIKES) + F.count_if(F.isnull(BIKES))
     weights = population.groupBy("sky").agg((size / F.least(size, F.lit(per_sky))).alias("weight"))
     lot = F.xxhash64(F.lit(seed), "stationcode", "duedate")
     drawn = top_per_key(population, ["sky"], [lot, "stationcode", "duedate"], per_sky)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockcast.defaults import MUNICIPALITY
 from dockcast.operators.windows import with_bounds
 from dockcast.sinks import Sink
-from dockcast.sinks.documents import FolderCollection, document_sink, last_batch
+from dockcast.sinks.documents import FolderCollection, document_sink
 from dockcast.sinks.result_log import ResultLog, newest_versions
 from dockcast.sources import tables
 from dockcast.sources.topics import FolderTopic
@@ -56,7 +56,7 @@ def live_continuous_run(
             catch_up([*producers, *consumers])
     return _side_by_side(
         newest_versions(totals.read(spark, TOTALS_SCHEMA), TOTALS_KEY),
-        last_batch(averages.read(spark, LABELLED_AVERAGES_SCHEMA)),
+        averages.last_batch(spark, LABELLED_AVERAGES_SCHEMA),
     )
 
 

@@ -1,5 +1,6 @@
 """Sliding-window bike totals: streamed to each kind of sink, replayed, and from the history."""
 
+from dataclasses import replace
 from datetime import datetime
 from posixpath import join
 
@@ -18,7 +19,7 @@ from dockcast.sources import tables
 from dockcast.storage.scratch import work_folder
 from dockcast.streaming.bike_totals import TOTALS_KEY, TOTALS_SCHEMA, BikeTotals, totals_table
 from dockcast.streaming.replay import WeeklyReplay
-from dockcast.streaming.runner import NO_IDLE_BATCHES, Run
+from dockcast.streaming.runner import NO_IDLE_BATCHES, Run, stop_in_first_batch
 
 
 def bike_totals_to_console(
@@ -59,14 +60,17 @@ def bike_totals_to_documents(
 def bike_totals_upsert(
     spark: SparkSession, data_dir: str, municipality: str = MUNICIPALITY, output: str | None = None
 ) -> DataFrame:
-    """Keep one current total per window in a table, stopping and restarting halfway through."""
+    """Keep one current total per window in a table, with a stop and a restart on the way.
+
+    The job is stopped when it has stored the topic's first file but not yet noted so. The restart
+    delivers that batch again, which changes nothing, and then takes the rest.
+    """
     folder = work_folder(spark, "bike-totals-table", output)
     table = totals_table(join(folder, "table"), "messages")
-    replay = WeeklyReplay(tables.station_topic(data_dir).read(spark), join(folder, "replay"))
-    job, weeks = BikeTotals(replay.topic, municipality), replay.waiting()
-    for half in (weeks[: len(weeks) // 2], weeks[len(weeks) // 2 :]):
-        replay.deliver(half)
-        job.start_current(spark, table.amend, Run.inside(folder)).awaitTermination()
+    topic, run = tables.station_topic(data_dir), Run.inside(folder)
+    by_file = BikeTotals(replace(topic, files_per_batch=1), municipality)
+    stop_in_first_batch(lambda sink: by_file.start_current(spark, sink, run), table.amend)
+    BikeTotals(topic, municipality).start_current(spark, table.amend, run).awaitTermination()
     return with_bounds(table.read(spark).select(*TOTALS_KEY, "messages", "num_bikes_available"))
 
 

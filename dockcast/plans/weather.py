@@ -13,7 +13,7 @@ from dockcast.operators.windows import weather_averages, with_bounds
 from dockcast.plans.inputs import load_hours
 from dockcast.sinks import fan_out
 from dockcast.sinks.console import print_batch
-from dockcast.sinks.documents import FolderCollection, document_sink, last_batch
+from dockcast.sinks.documents import FolderCollection, document_sink
 from dockcast.sinks.result_log import ResultLog
 from dockcast.sources import tables
 from dockcast.storage.scratch import work_folder
@@ -58,7 +58,7 @@ def weather_averages_to_documents(
     collection = FolderCollection(folder, "documents", "weather_averages")
     topic, sink = tables.weather_topic(data_dir), document_sink(collection, LABELLED_AVERAGES_KEY)
     start_averages(spark, topic, sink, Run.inside(folder), labelled=True).awaitTermination()
-    return last_batch(collection.read(spark, LABELLED_AVERAGES_SCHEMA)).drop("window")
+    return collection.last_batch(spark, LABELLED_AVERAGES_SCHEMA).drop("window")
 
 
 def weather_averages_by_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,9 @@ class Collection(Protocol):
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """All documents, with the fields in the DDL string ``schema`` and their ``batch``."""
 
+    def last_batch(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The documents of the newest batch."""
+
 
 @dataclass(frozen=True)
 class MongoCollection:
@@ -42,6 +45,11 @@ class MongoCollection:
         reader = spark.read.format("mongodb").options(**self._connection())
         return reader.schema(f"{schema}, batch STRING").load()
 
+    def last_batch(self, spark: SparkSession, schema: str) -> DataFrame:
+        documents = self.read(spark, schema)
+        newest = documents.agg(F.max("batch")).first()[0]
+        return documents.where(F.col("batch") == newest).drop("batch")
+
     def _connection(self) -> dict[str, str]:
         return {"connection.uri": self.uri, "database": self.database, "collection": self.name}
 
@@ -60,6 +68,9 @@ class FolderCollection:
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         return self._log(schema).read(spark)
 
+    def last_batch(self, spark: SparkSession, schema: str) -> DataFrame:
+        return self._log(schema).last_batch(spark)
+
     def _log(self, schema: str) -> ResultLog:
         return ResultLog(posixpath.join(self.root, self.database, self.name), schema)
 
@@ -84,9 +95,3 @@ def document_sink(collection: Collection, key: Sequence[str]) -> Sink:
         collection.insert(rows.select(document_id.alias("_id"), "*"), batch)
 
     return write
-
-
-def last_batch(documents: DataFrame) -> DataFrame:
-    """The documents of a collection's newest batch."""
-    newest = documents.agg(F.max("batch").alias("batch"))
-    return documents.join(newest, "batch", "left_semi").drop("batch")

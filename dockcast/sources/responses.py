@@ -5,23 +5,29 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockcast.defaults import RESPONSE_BYTES_PER_BATCH
 from dockcast.schemas import RESPONSE
-from dockcast.sources.parquet import scan_payloads
+from dockcast.sources.parquet import batch_limits, scan_payloads
 
 Layout = Literal["table", "files"]
 
 
 def read_responses(
-    spark: SparkSession, path: str, layout: Layout = "table", streaming: bool = False
+    spark: SparkSession,
+    path: str,
+    layout: Layout = "table",
+    streaming: bool = False,
+    bytes_per_batch: int | None = RESPONSE_BYTES_PER_BATCH,
 ) -> DataFrame:
     """Read a Parquet ``table`` of responses, or a folder of ``files`` with one response each.
 
     A file is taken whole, however many lines it has. Its id is a hash of its path and its fetch
-    time is its modification time.
+    time is its modification time. A stream takes whole files, about ``bytes_per_batch`` at a time.
     """
+    limits = batch_limits(size=bytes_per_batch)
     if layout == "table":
-        return scan_payloads(spark, path, RESPONSE, streaming)
-    reader = spark.readStream if streaming else spark.read
+        return scan_payloads(spark, path, RESPONSE, streaming, **limits)
+    reader = spark.readStream.options(**limits) if streaming else spark.read
     return reader.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("snapshot_id"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),

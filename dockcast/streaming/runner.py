@@ -2,11 +2,12 @@
 
 import posixpath
 import threading
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -37,6 +38,7 @@ _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 _STARTING = threading.Lock()
 
 _RUN_NAME_FILE = "run-name"
+_PLANNED_STOP = "stopped on purpose, to be restarted"
 _POLL_SECONDS = 1
 
 
@@ -157,6 +159,23 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
             active = [query for query in active if not query.awaitTermination(_POLL_SECONDS)]
 
 
+def stop_in_first_batch(start_job: Callable[[Sink], StreamingQuery], sink: Sink) -> None:
+    """Run a job until ``sink`` has stored one batch, and end it before it can note that.
+
+    This is the worst moment for a job to die, so a restart after it is a drill of recovery.
+    """
+
+    def store_and_stop(rows: DataFrame, batch: str) -> None:
+        sink(rows, batch)
+        raise InterruptedError(_PLANNED_STOP)
+
+    try:
+        start_job(store_and_stop).awaitTermination()
+    except StreamingQueryException as error:
+        if _PLANNED_STOP not in str(error):
+            raise
+
+
 def catch_up(queries: Iterable[StreamingQuery]) -> None:
     """Block until each continuous query in turn has processed all that is waiting for it."""
     for query in queries:

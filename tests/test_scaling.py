@@ -83,6 +83,13 @@ def test_filters_do_not_parse_a_message_again(spark, sample_data, capsys):
     assert parses[0] == parses[1]
 
 
+def test_the_sample_and_its_weights_share_one_pass_over_the_readings(spark, sample_data, capsys):
+    sample = PLANS["dashboard_weather_sample"](spark, sample_data)
+    sample.collect()
+    final_plan = explained(sample, capsys).partition("== Initial Plan ==")[0]
+    assert final_plan.count("station_readings.parquet") == 1
+
+
 def test_one_busy_station_is_spread_over_all_tasks(spark):
     updates = spark.range(100_000).selectExpr("'A' AS code", "timestamp_seconds(id * 60) AS time")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

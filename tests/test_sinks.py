@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dockcast.session import configured
 from dockcast.sinks.console import print_batch
-from dockcast.sinks.documents import FolderCollection, document_sink, last_batch
+from dockcast.sinks.documents import FolderCollection, document_sink
 from dockcast.sinks.exports import export_table
 from dockcast.sinks.keyed_table import KeyedTable
 from dockcast.sinks.result_log import ResultLog, newest_versions
@@ -90,7 +90,7 @@ def test_documents_are_added_per_batch_under_stable_ids(spark, output):
         document_sink(collection, ["id"])(rows(spark, (1, batch), (2, batch)), batch)
     documents = collection.read(spark, f"_id STRING, {SCHEMA}")
     assert documents.count() == documents.select("_id").distinct().count() == 4
-    assert_rows(last_batch(documents).drop("_id"), [(1, "b2"), (2, "b2")])
+    assert_rows(collection.last_batch(spark, SCHEMA), [(1, "b2"), (2, "b2")])
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):

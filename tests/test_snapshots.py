@@ -1,14 +1,16 @@
 """Landed responses and the producers. The broken responses are made up for the tests."""
 
 import json
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from dockcast.operators import snapshots
 from dockcast.schemas import RESPONSE, STATION_MESSAGE
 from dockcast.sources.responses import read_responses
 from dockcast.streaming.producers import start_station_producer
-from tests.builders import frame, response, station_fields, station_response
+from tests.builders import add_file, frame, response, station_fields, station_response
 from tests.comparison import assert_rows, rows_of
 from tests.streams import lose_last_commit
 
@@ -114,3 +116,24 @@ def test_a_restarted_producer_publishes_each_response_once(spark, tmp_path, stat
     lose_last_commit(run)
     land_and_publish("b")
     assert [m["stationcode"] for m in published(station_topic.read(spark))] == ["a11", "b11"]
+
+
+def test_a_producer_resumes_within_its_backlog_and_caches_nothing(
+    spark, tmp_path, station_topic, run
+):
+    landing, written = tmp_path / "landing", []
+    for name in "abc":
+        add_file(landing, [station_response(*stations(11, name))], RESPONSE)
+    responses = read_responses(spark, str(landing), streaming=True, bytes_per_batch=1)
+
+    def write_only_one(rows, batch):
+        assert not rows.is_cached and not written, "the broker is down"
+        station_topic.write(rows, batch)
+        written.append(batch)
+
+    failing = start_station_producer(responses, Mock(write=write_only_one), run)
+    with pytest.raises(StreamingQueryException, match="the broker is down"):
+        failing.awaitTermination()
+    assert station_topic.read(spark).count() == 1
+    start_station_producer(responses, station_topic, run).awaitTermination()
+    assert [m["stationcode"] for m in published(station_topic.read(spark))] == ["a11", "b11", "c11"]
