@@ -198,7 +198,7 @@ def weather_hours(spark: SparkSession, args: Namespace) -> None:
     opt.lateness(JOIN_LATENESS),
     opt.console_run,
     opt.option("--brief", action="store_true", help="print only the day and the three measures"),
-    opt.option("--close", action="store_true", help="close all windows for good at the end"),
+    opt.option("--close", action="store_true", help="at the end, also print the open windows"),
 )
 def bikes_weather_console(spark: SparkSession, args: Namespace) -> None:
     """Match both topics on time and print each window when it closes."""

@@ -1,6 +1,7 @@
 """The whole application over a data folder, with folders in place of the broker and database."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from dockcast.sources.topics import FolderTopic
 from dockcast.storage.scratch import work_folder
 from dockcast.streaming.application import Application, Route
 from dockcast.streaming.bike_totals import TOTALS_KEY, TOTALS_SCHEMA
+from dockcast.streaming.replay import WeeklyReplay
 from dockcast.streaming.runner import Run, catch_up, running
 from dockcast.streaming.weather import LABELLED_AVERAGES_KEY, LABELLED_AVERAGES_SCHEMA
 
@@ -37,23 +39,35 @@ def live_continuous_run(
 ) -> DataFrame:
     """Run all four jobs continuously until they fall idle; return the newest documents.
 
-    The consumers first work off the captured topics. While they keep running, the producers
-    publish the landed responses, and those messages reach them as they would in service: station
-    messages older than the allowance are dropped, and the others update their totals.
+    What the producers publish and what the topics captured reach the running consumers together, in
+    order of arrival and a week at a time. A station message that is older than the allowance when
+    its week comes is dropped, and all others update their totals.
     """
     folder = work_folder(spark, "live", output)
     totals = FolderCollection(folder, "documents", "bike_totals")
     averages = FolderCollection(folder, "documents", "weather_averages")
     sinks = document_sink(totals, TOTALS_KEY), document_sink(averages, LABELLED_AVERAGES_KEY)
     app = _application(spark, data_dir, folder, municipality, *sinks)
-    app.stations.topic.write(tables.station_topic(data_dir).read(spark), "captured")
-    app.weather.topic.write(tables.weather_topic(data_dir).read(spark), "captured")
-
     run = Run.inside(folder, continuous=True)
-    with running(app.start_consumers(run)) as consumers:
-        catch_up(consumers)
-        with running(app.start_producers(run)) as producers:
-            catch_up([*producers, *consumers])
+
+    def replay(name: str, route: Route, captured: FolderTopic) -> WeeklyReplay:
+        return WeeklyReplay(spark, join(folder, "replays", name), route.topic, captured)
+
+    with running(app.start_producers(run)) as producers:
+        catch_up(producers)
+        stations = replay("station", app.stations, tables.station_topic(data_dir))
+        weather = replay("weather", app.weather, tables.weather_topic(data_dir))
+        live = replace(
+            app,
+            stations=replace(app.stations, topic=stations.topic),
+            weather=replace(app.weather, topic=weather.topic),
+        )
+        with running(live.start_consumers(run)) as consumers:
+            catch_up(consumers)
+            for week in sorted({*stations.waiting(), *weather.waiting()}):
+                stations.deliver([week])
+                weather.deliver([week])
+                catch_up(consumers)
     return _side_by_side(
         newest_versions(totals.read(spark, TOTALS_SCHEMA), TOTALS_KEY),
         averages.last_batch(spark, LABELLED_AVERAGES_SCHEMA),

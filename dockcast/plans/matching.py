@@ -9,6 +9,7 @@ from dockcast.defaults import MUNICIPALITY
 from dockcast.functions.measures import in_municipality
 from dockcast.functions.times import utc_day
 from dockcast.operators import joins
+from dockcast.operators.ordered import first_per_key
 from dockcast.operators.windows import with_bounds
 from dockcast.plans.inputs import load_hours, load_updates
 from dockcast.schemas import BIKES
@@ -19,7 +20,7 @@ from dockcast.sinks.result_log import ResultLog
 from dockcast.sources import tables
 from dockcast.storage.scratch import work_folder
 from dockcast.streaming.combined import PAIRED_WINDOWS_SCHEMA, BikesWithWeather, hours_table
-from dockcast.streaming.runner import Run
+from dockcast.streaming.runner import NO_IDLE_BATCHES, Run
 
 
 def _both_histories(
@@ -88,12 +89,26 @@ def bikes_weather_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def bikes_weather_to_console(
     spark: SparkSession, data_dir: str, municipality: str = MUNICIPALITY, output: str | None = None
 ) -> DataFrame:
-    """Match both topics on time and print each window as it closes; return all that was printed."""
+    """Match both topics on time and print each window once; return the windows as last printed.
+
+    The windows that are open at the end of the backlog are printed too, but stay open. A later run
+    with the same ``output`` prints one of them again only if punctual messages have added to it.
+    """
     folder = work_folder(spark, "bikes-weather-console", output)
     printed = ResultLog(join(folder, "printed"), PAIRED_WINDOWS_SCHEMA, "parquet")
-    job, sink = _both_topics(data_dir, municipality), fan_out(print_batch, printed.append)
-    job.close_windows(spark, sink, Run.inside(folder)).awaitTermination()
-    return printed.read(spark).drop("window", "pairs", "batch")
+    job, key = _both_topics(data_dir, municipality), ["window", "date"]
+
+    def print_news(windows: DataFrame, batch: str) -> None:
+        before = printed.read(windows.sparkSession)
+        news = windows.join(before, [*key, "pairs"], "left_anti")
+        if not news.isEmpty():
+            fan_out(print_batch, printed.append)(news, batch)
+
+    backlog = Run.inside(folder, settings=NO_IDLE_BATCHES)
+    job.start_windows(spark, print_news, backlog).awaitTermination()
+    job.close_windows(spark, print_news, Run.inside(folder)).awaitTermination()
+    newest = first_per_key(printed.read(spark), key, [F.desc("pairs")])
+    return newest.drop("window", "pairs", "batch")
 
 
 def stream_hourly_bikes_weather(

@@ -1,14 +1,18 @@
-WITH backlog AS (
-    SELECT coalesce(max(duedate) - INTERVAL 10 MINUTE, '-infinity') AS cutoff
-    FROM station_topic
-    WHERE nom_arrondissement_communes = 'Paris'
+WITH in_time AS (
+    SELECT *, CAST(date_trunc('week', received_at) AS DATE) AS batch_week
+    FROM windowed_paris_elements
+    WHERE source = 'station topic' OR (source = 'station response' AND number = 10)
+    QUALIFY coalesce(
+        window_end > max(duedate) OVER (
+            ORDER BY batch_week RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING
+        ) - INTERVAL 10 MINUTE,
+        true
+    )
 ),
 totals AS (
     SELECT window_start, window_end, date,
            CAST(sum(numbikesavailable) AS BIGINT) AS num_bikes_available
-    FROM windowed_paris_elements, backlog
-    WHERE source = 'station topic'
-       OR (source = 'station response' AND number = 10 AND window_end > cutoff)
+    FROM in_time
     GROUP BY ALL
 ),
 averages AS (

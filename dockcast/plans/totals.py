@@ -80,7 +80,7 @@ def bike_totals_update_log(
     """Replay the station topic a week per batch and log every changed total; late messages drop."""
     folder = work_folder(spark, "bike-totals-updates", output)
     log = ResultLog(join(folder, "log"), f"batch_week DATE, {TOTALS_SCHEMA}")
-    replay = WeeklyReplay(tables.station_topic(data_dir).read(spark), join(folder, "replay"))
+    replay = WeeklyReplay(spark, join(folder, "replay"), tables.station_topic(data_dir))
     # Weeks come in order, so a touched total's newest message is from the current batch.
     batch_week = utc_week(F.max("received_at")).alias("batch_week")
     job, run = BikeTotals(replay.topic, municipality), Run.inside(folder, continuous=True)
@@ -96,7 +96,7 @@ def bike_totals_closed_windows(
     """Replay the station topic a week per batch and store each total once its window has closed."""
     folder = work_folder(spark, "bike-totals-closed", output)
     closed = ResultLog(join(folder, "table"), TOTALS_SCHEMA, "parquet")
-    replay = WeeklyReplay(tables.station_topic(data_dir).read(spark), join(folder, "replay"))
+    replay = WeeklyReplay(spark, join(folder, "replay"), tables.station_topic(data_dir))
     job, weeks = BikeTotals(replay.topic, municipality), replay.waiting()
     # Each batch emits what the one before it closed, so only the last week needs an idle batch
     # after it. The job is restarted for that week.

@@ -25,9 +25,9 @@ from dockcast.schemas import BIKES, COMMUNE
 from dockcast.sinks import Sink
 from dockcast.sinks.keyed_table import KeyedTable
 from dockcast.sources.topics import Topic
-from dockcast.storage.files import Folder, unique_name
+from dockcast.storage.files import Folder
 from dockcast.streaming.distinct import distinct_then_summarize
-from dockcast.streaming.runner import LARGE_STATE, Run, consume, start
+from dockcast.streaming.runner import LARGE_STATE, Run, consume, fork, start
 
 PAIRED_WINDOWS_SCHEMA = (
     "window STRUCT<start: TIMESTAMP, end: TIMESTAMP>, date STRING, pairs BIGINT,"
@@ -71,17 +71,15 @@ class BikesWithWeather:
         return start(results, sink, "append", run, LARGE_STATE)
 
     def close_windows(self, spark: SparkSession, sink: Sink, run: Run) -> StreamingQuery:
-        """Run :meth:`start_windows` for one last batch of input, and then emit all open windows.
+        """Emit the windows that :meth:`start_windows` has left open, as if both topics had ended.
 
-        This declares that both topics have ended, by moving the job's clock past every possible
-        time. Whatever comes after that batch is late, so a backlog that the topics deliver in
-        several batches must be worked off first.
+        This moves the clock past every possible time, in a copy of the progress. The run itself can
+        go on, and will emit these windows again when they do close, with any pairs added by then.
         """
+        ending = fork(spark, run)
         end_of_time = literal_rows(spark, [(2 * LATEST_SECOND,)], _END_OF_INPUT_SCHEMA)
-        # A restart without new input runs no batch, so every attempt brings a marker of its own.
-        marker = f"{_END_OF_INPUT}/{unique_name()}"
-        Folder(spark, run.progress).publish(marker, end_of_time.write.parquet)
-        return self.start_windows(spark, sink, run)
+        Folder(spark, ending.progress).publish(f"{_END_OF_INPUT}/now", end_of_time.write.parquet)
+        return self.start_windows(spark, sink, ending)
 
     def start_hours(self, spark: SparkSession, output: str, run: Run) -> StreamingQuery:
         """Keep, per UTC hour, the mean of its distinct readings beside its newest weather.

@@ -1,38 +1,44 @@
-"""Replaying a captured topic week by week, to see what a job does when messages come over time."""
+"""Replaying captured topics week by week, to see what a job does when messages come over time."""
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dockcast.functions.times import utc_week
-from dockcast.sources.topics import FolderTopic
-from dockcast.storage.files import Folder
-from dockcast.streaming.runner import running
+from dockcast.sources.topics import FolderTopic, Topic
+from dockcast.storage.files import Folder, unique_name
+from dockcast.streaming.runner import Run, running, start_single_pass
 
 
 class WeeklyReplay:
-    """Feeds topic records, unchanged, into ``topic`` by the UTC week in which they were received.
+    """Feeds the records of ``sources``, unchanged, into ``topic`` by their UTC week of arrival.
 
     The records are split into weeks in one pass without a shuffle; delivering a week only renames
-    its folder. Used with the same ``folder`` again, the replay goes on where it stopped.
+    its folder. Used with the same ``folder`` again, the replay goes on where it stopped, and adds
+    what the sources have gained since.
     """
 
-    def __init__(self, records: DataFrame, folder: str):
-        spark = records.sparkSession
-        self._folder = Folder(spark, folder)
-        by_week = records.withColumn("week", utc_week("received_at")).write.partitionBy("week")
-        self._folder.publish_once("waiting", by_week.parquet)
+    def __init__(self, spark: SparkSession, folder: str, *sources: Topic):
+        self._folder, run = Folder(spark, folder), Run.inside(folder)
+        streams = (source.subscribe(spark, run.progress) for source in sources)
+        start_single_pass(reduce(DataFrame.union, streams), self._split, run).awaitTermination()
         self.topic = FolderTopic(self._folder.join("topic")).create(spark)
 
+    def _split(self, records: DataFrame, batch: str) -> None:
+        by_week = records.withColumn("week", utc_week("received_at")).write.partitionBy("week")
+        self._folder.publish_once(f"waiting/{batch}", by_week.parquet)
+
     def waiting(self) -> list[str]:
         """The Mondays of the weeks not yet delivered, oldest first."""
-        return [name.rpartition("=")[2] for name in self._folder.find("waiting/week=*")]
+        return sorted({name.rpartition("=")[2] for name in self._folder.find("waiting/*/week=*")})
 
     def deliver(self, weeks: Iterable[str]) -> None:
-        """Put the given weeks on the topic."""
+        """Put what is waiting of the given weeks on the topic."""
         for week in weeks:
-            self._folder.move(f"waiting/week={week}", f"topic/{week}")
+            for name in self._folder.find(f"waiting/*/week={week}"):
+                self._folder.move(name, f"topic/{week}-{unique_name()}")
 
     def play(self, query: StreamingQuery, weeks: Iterable[str]) -> None:
         """Give a continuous consumer of ``topic`` each of ``weeks`` as one batch, then stop it."""

@@ -18,6 +18,7 @@ from dockcast.sinks import Sink
 from dockcast.sources.topics import Topic
 from dockcast.storage.files import Folder, unique_name
 from dockcast.storage.frames import cached
+from dockcast.storage.scratch import work_folder
 
 # For state that grows with the stations or instants: keep it on disk and upload only the changes.
 LARGE_STATE = {
@@ -67,6 +68,16 @@ class Run:
         return replace(self, progress=posixpath.join(self.progress, name))
 
 
+def fork(spark: SparkSession, run: Run) -> Run:
+    """A run under a new name that goes on from a copy of the progress of a stopped ``run``."""
+    original, copy = Folder(spark, run.progress), Folder(spark, work_folder(spark, "fork"))
+    if original.exists():
+        original.copy_to(copy)
+    if copy.exists(_RUN_NAME_FILE):
+        copy.move(_RUN_NAME_FILE, f"forked-from/{unique_name()}")
+    return replace(run, progress=copy.path, continuous=False)
+
+
 def consume(spark: SparkSession, topic: Topic, feed: Feed, run: Run) -> DataFrame:
     """The topic's messages as a stream, decoded with the feed's schema."""
     return decode(topic.subscribe(spark, run.progress), feed)

@@ -9,13 +9,24 @@ from dockcast.defaults import JOIN_LATENESS
 from dockcast.operators.joins import same_instant_pairs
 from dockcast.operators.messages import STATION_FEED, WEATHER_FEED
 from dockcast.operators.windows import with_bounds
+from dockcast.plans.application import live_continuous_run
+from dockcast.plans.matching import bikes_weather_to_console
 from dockcast.plans.totals import bike_totals_closed_windows
 from dockcast.sinks.result_log import ResultLog
+from dockcast.sources import tables
 from dockcast.streaming.bike_totals import TOTALS_SCHEMA, BikeTotals, totals_table
 from dockcast.streaming.combined import BikesWithWeather
 from dockcast.streaming.runner import NO_IDLE_BATCHES, consume, running, start, wait_for
 from dockcast.streaming.weather import start_averages
-from tests.builders import at, send, station_message, weather_message, write_tables
+from tests.builders import (
+    at,
+    send,
+    station_fields,
+    station_message,
+    station_response,
+    weather_message,
+    write_tables,
+)
 from tests.comparison import assert_rows
 from tests.streams import Recorder, files_under, lose_last_commit
 
@@ -178,6 +189,35 @@ def test_closing_that_was_cut_short_can_be_repeated(spark, station_topic, weathe
     assert by_window(sink.take(), 3) == {"09:55": 3, "10:00": 3}
 
 
+def test_the_joined_plan_goes_on_after_it_has_printed_everything(spark, tmp_path, output, capsys):
+    def run_with(*pairs: tuple[str, int]) -> tuple[list, int]:
+        send(tables.station_topic(str(tmp_path)), *(station_message(t, bikes=n) for t, n in pairs))
+        send(tables.weather_topic(str(tmp_path)), *(weather_message(time) for time, _ in pairs))
+        totals = bikes_weather_to_console(spark, str(tmp_path), output=output).collect()
+        lines = capsys.readouterr().out.count("| 2024-")
+        return sorted(row.total_bikes_available for row in totals), lines
+
+    assert run_with(("10:00", 1), ("12:00", 2)) == ([1, 1, 2, 2], 4)
+    # Both readings at noon now meet two forecasts each.
+    assert run_with(("12:00", 3), ("2024-01-02 10:00", 7)) == ([1, 1, 7, 7, 10, 10], 4)
+    assert run_with(("10:00", 100)) == ([1, 1, 7, 7, 10, 10], 0)
+
+
+def test_a_published_message_counts_in_a_live_run_unless_it_is_late(spark, tmp_path):
+    def landed(time: str, bikes: int) -> dict:
+        fields = [station_fields(time, bikes=bikes)] * 11
+        return station_response(*fields, fetched_at=at("2024-01-08 10:03"))
+
+    captured = {"10:02": 1, "12:02": 2, "2024-01-08 10:02": 4, "2024-01-15 10:02": 8}
+    data_dir = write_tables(
+        tmp_path,
+        station_messages=[station_message(t, bikes=n, received=t) for t, n in captured.items()],
+        station_snapshots=[landed("2024-01-08 10:02", 16), landed("10:02", 32)],
+    )
+    totals = live_continuous_run(spark, data_dir).select("num_bikes_available")
+    assert_rows(totals, [(1,), (2,), (20,), (8,)] * 2)
+
+
 def test_pairs_form_across_batches_whichever_side_comes_first(
     spark, station_topic, weather_topic, run
 ):
