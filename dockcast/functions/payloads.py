@@ -6,6 +6,8 @@ mistyped member gives a null field while its neighbours survive.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,24 +58,16 @@ class JsonObject:
     def parse(self, schema: StructType) -> Column:
         """A struct of the members in ``schema``, with times still as text; null if no object.
 
-        ``from_json`` alone ignores whatever follows the first object and returns a struct of nulls
-        for garbage, just as for ``{}``. So the text is parsed as the first of exactly two elements
-        of an array. The second holds the text's hash, which the text itself cannot forge.
+        Spark takes a syntax error inside a declared member for a mistyped value and reads on. So
+        the few texts with a null member are read once more, with no member declared.
         """
-        seal = F.xxhash64(self.text)
-        element = StructType(list(self._wrap(with_times_as_text(schema)))).add(_SEAL, LongType())
-        envelope = F.from_json(
-            F.concat(F.lit("["), self.text, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]")),
-            ArrayType(element),
-            _STRICT_JSON,
-        )
 
-        def content(opened: Column) -> Column:
-            parts = opened["parts"]
-            sound = (F.array_size(parts) == 2) & (F.get(parts, 1)[_SEAL] == opened["seal"])
-            return F.when(sound, F.get(parts, 0))
+        def checked(outer: Column) -> Column:
+            members = self._unwrap(outer)
+            complete = reduce(and_, (members[name].isNotNull() for name in schema.names))
+            return F.when(complete | self._sealed(StructType()).isNotNull(), members)
 
-        return self._unwrap(let(F.struct(envelope.alias("parts"), seal.alias("seal")), content))
+        return let(self._sealed(self._wrap(with_times_as_text(schema))), checked)
 
     def typed(self, parsed: Column, schema: StructType) -> list[Column]:
         """One column per field of ``schema``, from the struct that :meth:`parse` returned."""
@@ -106,6 +100,26 @@ class JsonObject:
         )
         return let(both, write)
 
+    def _sealed(self, schema: StructType) -> Column:
+        """The text parsed with ``schema``, or null unless it is exactly one object.
+
+        ``from_json`` alone ignores whatever follows the first object and returns a struct of nulls
+        for garbage, just as for ``{}``. So the text is parsed as the first of exactly two elements
+        of an array. The second holds the text's hash, which the text itself cannot forge.
+        """
+        seal = F.xxhash64(self.text)
+        envelope = F.from_json(
+            F.concat(F.lit("["), self.text, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]")),
+            ArrayType(StructType(list(schema)).add(_SEAL, LongType())),
+            _STRICT_JSON,
+        )
+
+        def content(parts: Column) -> Column:
+            sound = (F.array_size(parts) == 2) & (F.get(parts, 1)[_SEAL] == seal)
+            return F.when(sound, F.get(parts, 0))
+
+        return let(envelope, content)
+
     def _instant(self, text: Column, name: str) -> Column:
         """An ISO time or a bare day, or else a JSON integer of epoch seconds.
 

@@ -151,8 +151,10 @@ class KeyedTable:
         written = root.find(f"data/*/{{{self.partition_name}=*,changes}}")
         return [root.join(name) for name in written if name not in in_use and name < newest]
 
-    def _read(self, spark: SparkSession, wanted: Callable[[str], bool], inside: Column) -> DataFrame:
-        """``wanted`` picks partitions by their value, and ``inside`` the changes that lie in them."""
+    def _read(
+        self, spark: SparkSession, wanted: Callable[[str], bool], inside: Column
+    ) -> DataFrame:
+        """``wanted`` picks partitions by value, and ``inside`` the changes that lie in them."""
         commit = self.current(spark)
         names = [name for value, name in commit.folders.items() if wanted(value)]
         stored = self._scan(spark, names, self.schema)

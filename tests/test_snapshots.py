@@ -74,7 +74,8 @@ def test_a_string_that_holds_an_object_is_no_object(spark, opening):
     weather_body = f'{{"hour_hour": {{"hour11": {quoted(entry)}, "hour1": {json.dumps(entry)}}}}}'
     station, weather = (frame(spark, [response(b)], RESPONSE) for b in (station_body, weather_body))
     assert_rows(snapshots.station_records(station).select("stationcode"), [(None,), ("A",)])
-    assert published(snapshots.station_messages(station, 1)) == [dict.fromkeys(STATION_MESSAGE.names)]
+    (message,) = published(snapshots.station_messages(station, position=1))
+    assert message == dict.fromkeys(STATION_MESSAGE.names)
     entries = snapshots.weather_entries(weather)
     assert_rows(entries.select("hour_index", "wind"), [(11, None), (1, 7)])
     assert published(snapshots.weather_messages(weather)) == []
