@@ -100,6 +100,27 @@ class JsonObject:
         )
         return let(both, write)
 
+    def member_types(self) -> Column:
+        """Each top-level member's name as ``key`` and JSON type as ``value``; null if no object.
+
+        A number is an ``int`` if it has 32 bits at most and is written with digits alone.
+        """
+
+        def json_type(_: Column, text: Column, typed: Column) -> Column:
+            return (
+                F.when(text.isNull(), "null")
+                .when(F.schema_of_variant(typed) == "STRING", "string")
+                .when(text.isin("true", "false"), "boolean")
+                .when(text.startswith("["), "array")
+                .when(text.startswith("{"), "object")
+                .when(text.try_cast("int").isNotNull(), "int")
+                .otherwise("number")
+            )
+
+        both = (F.from_json(self.text, f"MAP<STRING, {kind}>") for kind in ("STRING", "VARIANT"))
+        types = F.map_entries(F.map_zip_with(*both, json_type))
+        return F.when(self._sealed(StructType()).isNotNull(), types)
+
     def _sealed(self, schema: StructType) -> Column:
         """The text parsed with ``schema``, or null unless it is exactly one object.
 

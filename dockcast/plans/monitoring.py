@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dockcast.defaults import MUNICIPALITY, PUBLISHED_POSITION
 from dockcast.functions.measures import in_municipality
 from dockcast.operators import quality, sketches
+from dockcast.operators.drift import schema_drift
 from dockcast.operators.episodes import feed_faults
-from dockcast.operators.messages import STATION_FEED, decode
+from dockcast.operators.messages import STATION_FEED, WEATHER_FEED, decode
 from dockcast.operators.snapshots import poll_health, station_records
 from dockcast.plans.inputs import load_updates
 from dockcast.sources import tables
@@ -35,6 +36,12 @@ def station_feed_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_faults(load_updates(spark, data_dir))
 
 
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and day, the members that messages have or lack, and their JSON types."""
+    stations = schema_drift(tables.station_topic(data_dir).read(spark), STATION_FEED)
+    return stations.union(schema_drift(tables.weather_topic(data_dir).read(spark), WEATHER_FEED))
+
+
 def late_message_audit(
     spark: SparkSession, data_dir: str, municipality: str = MUNICIPALITY
 ) -> DataFrame:

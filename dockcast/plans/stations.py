@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.defaults import LOCAL_ZONE, MUNICIPALITY
 from dockcast.maintenance.history import history_table, load_history, merge_messages
-from dockcast.operators import episodes, series
+from dockcast.operators import demand, episodes, series
 from dockcast.operators.messages import STATION_FEED, decode
 from dockcast.operators.selections import installed_in
 from dockcast.operators.smoothing import smoothed_occupancy
 from dockcast.operators.updates import COUNTS, updates_with_copies
-from dockcast.plans.inputs import load_updates
+from dockcast.plans.inputs import load_hours, load_updates
 from dockcast.sinks.exports import export_table
 from dockcast.sources import tables
 from dockcast.storage.scratch import work_folder
@@ -72,6 +72,17 @@ def station_service_time(spark: SparkSession, data_dir: str, zone: str = LOCAL_Z
     return series.service_time(load_updates(spark, data_dir), zone=zone)
 
 
+def station_unmet_demand(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The rides that each station loses while it stands empty, in wet and in dry weather."""
+    updates, hours = load_updates(spark, data_dir), load_hours(spark, data_dir)
+    return demand.unmet_demand(updates, hours, zone=zone)
+
+
+def station_target_stock(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The nightly refill with which each station would have turned away the fewest riders."""
+    return demand.target_stock(load_updates(spark, data_dir), zone=zone)
+
+
 def station_empty_full_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a station had no bikes or no free docks."""
     return episodes.empty_full_episodes(load_updates(spark, data_dir))
