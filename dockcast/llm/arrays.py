@@ -116,7 +116,7 @@ def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     hashes, covered = symbols.astype(np.uint64), 1
     while covered < width:
         step = min(covered, width - covered)
-        left = hashes[:-step] * _BASE
+        left = hashes[:-step] * pow(_BASE, covered, 1 << 64)
         left ^= left >> 29
         left += hashes[step:]
         hashes, covered = left, covered + step
