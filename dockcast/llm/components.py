@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import portions
-from dockcast.llm.frames import stored
+from dockcast.llm.frames import stored, with_summary
 
 _LINKS_AT_ONCE = 1 << 19
 
@@ -51,7 +51,7 @@ def spanning_links(neighbours: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to its smallest neighbour."""
     lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return links.join(lowest, "root", "left").select(
+    return with_summary(links, lowest, ["root"], "left").select(
         "node", F.coalesce("lowest", "root").alias("root")
     )
 
@@ -60,7 +60,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(lowest, "node").select(moved, "lowest").toDF("node", "root").distinct()
+    relinked = with_summary(links, lowest, ["node"]).select(moved, "lowest")
+    return relinked.toDF("node", "root").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

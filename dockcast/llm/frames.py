@@ -11,8 +11,12 @@ from dockcast.storage.scratch import work_folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 _LAST_ID = 2**63 - 1
-# Once a table is written, nothing reads the shuffle files that led to it.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITE_SETTINGS = {
+    # Once a table is written, nothing reads the shuffle files that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Split a hot key of a join even where that costs the next step a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -23,7 +27,7 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, name)
-    with configured(spark, _FREE_SHUFFLE_FILES):
+    with configured(spark, _WRITE_SETTINGS):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -69,6 +73,19 @@ def one_row_per(rows: DataFrame, key: str, text_column: str) -> DataFrame:
     return rows.withColumn(place, F.row_number().over(order)).filter(F.col(place) == 1).drop(place)
 
 
+def with_summary(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join an aggregate with one row per ``key`` to ``rows``, such that a hot key can be split.
+
+    Spark splits a key only if both sides come straight from a shuffle, and it would spare the
+    aggregate that shuffle. Packing the key into a struct makes it a new key for both.
+    """
+    packed = spare_name(rows, "packed")
+    summary = summary.withColumn(packed, F.struct(*key)).drop(*key)
+    return rows.join(summary, F.struct(*key) == F.col(packed), how).drop(packed)
+
+
 def running_totals(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column], totals: Mapping[str, Column]
 ) -> DataFrame:

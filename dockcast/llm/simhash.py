@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from dockcast.llm.components import component_roots, spanning_links
-from dockcast.llm.frames import document_key, one_row_per, spare_name, stored, utf8
+from dockcast.llm.frames import document_key, one_row_per, spare_name, stored, utf8, with_summary
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -94,7 +94,7 @@ def _close_neighbours(prints: DataFrame, max_distance: int, bucket_size: int) ->
     while not found or not crowded.isEmpty():
         variants = _variants(crowded, segments)
         shared = variants.groupBy(*signature).count().filter(F.col("count") > 1)
-        members = stored(variants.join(shared, signature), "variants")
+        members = stored(with_summary(variants, shared, signature), "variants")
         probes = members.filter(small)
         index = probes.groupBy(*signature).agg(F.collect_list("node").alias("bucket"))
         found.append(probes.join(index, signature).select("node", close.alias("neighbours")))
@@ -147,7 +147,7 @@ def near_duplicate_groups(
     """
     rows, prints = _groups(docs, shingle_words, max_distance, bucket_size, id_column, text_column)
     names = prints.groupBy("root").agg(F.min("id").alias("component_id"))
-    return rows.join(prints.select("node", "root").join(names, "root"), "node").select(
+    return rows.join(with_summary(prints.select("node", "root"), names, ["root"]), "node").select(
         F.col("id").alias(id_column),
         F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"),
         "component_id",

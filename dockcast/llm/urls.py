@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.llm.cascade import Cascade, CascadeTooLarge, build_cascade
-from dockcast.llm.frames import spare_name, stored
+from dockcast.llm.frames import spare_name, stored, with_summary
 
 # A key is a verdict, a host and a path in a row. Both verdicts are equally long.
 ALLOW, BLOCK = "allow", "block"
@@ -141,7 +141,7 @@ def judge_urls(
         pages = pages.withColumn(found, _strongest_listed(cascade, shapes, url))
     except CascadeTooLarge:
         strongest = _strongest_joined(pages.select(url), listed, shapes)
-        pages = pages.join(strongest.toDF(url, found), url, "left")
+        pages = with_summary(pages, strongest.toDF(url, found), [url], "left")
     results = {
         "host": F.col(url)["host"],
         "path": F.col(url)["path"],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import portions, span_hashes, whole_groups, window_hashes
 from dockcast.llm.components import component_roots
-from dockcast.llm.frames import running_totals, stored
+from dockcast.llm.frames import running_totals, stored, with_summary
 from dockcast.session import configured
 from tests.builders import frame
 from tests.comparison import assert_rows
@@ -28,6 +28,22 @@ def test_running_totals_carry_over_the_ranges_of_a_large_group(spark):
     assert_rows(sums.select("id", "total"), list(enumerate(expected)))
 
 
+def test_a_key_with_a_third_of_the_rows_is_split_when_its_summary_is_joined(spark, capsys):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
+    rows = spark.range(0, 90_000, numPartitions=6).withColumn("key", key)
+    small_cluster = {
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with configured(spark, small_cluster):
+        joined = with_summary(rows, rows.groupBy("key").count(), ["key"])
+        assert len(joined.collect()) == 90_000
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_long_chain_and_a_star_are_two_components(spark):
     chain = np.random.default_rng(1).permutation(60).tolist()
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:], strict=False)]
