@@ -28,7 +28,7 @@ MONTHS = (
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _MONTH = "|".join(MONTHS)
 # A number is not the middle of a word, a decimal fraction or a longer dotted or dashed number.
-_BEFORE, _AFTER = r"(?<!\w)(?<![0-9][.,/-])", r"(?!\w|[.,/-][0-9])"
+_BEFORE, _AFTER = r"(?<!\w)(?<![0-9][.-])", r"(?!\w|[.-][0-9])"
 
 
 def _alphabet(character: str) -> str:
