@@ -26,6 +26,8 @@ _ENDED_BY = {
 _WITHIN_PARAGRAPH = frozenset(("br", "button", "label"))
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A name such as "has-sidebar" describes the page and not the element.
+_PAGE_STATE = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -59,7 +61,7 @@ def _describe(tag: str, attributes: list[tuple[str, str | None]]) -> tuple[set[s
     tokens, hidden = {f"<{tag}>"}, tag in _NOT_SHOWN
     for name, value in attributes:
         if name in ("class", "id", "role") and value:
-            tokens.update(word.lower() for word in _NAME_WORD.findall(value))
+            tokens.update(map(str.lower, _NAME_WORD.findall(_PAGE_STATE.sub("", value))))
         elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
             hidden = True
     return tokens, hidden

@@ -25,7 +25,7 @@ LAYOUTS = {
         <main><article>{BODY}</article><section id="comments"><h3>Replies</h3>
         <article><p>{FIRST}</p></article></section></main><aside><p>{NOTE}</p></aside>
         <form><p>{NOTE}</p><button>Send</button></form><footer>{NOTE}</footer>""",
-    "class names": f"""<body class="has-sidebar"><div class="cookieNotice">{NOTE}</div>
+    "class names": f"""<div class="page has-sidebar"><div class="cookieNotice">{NOTE}</div>
         <div id="menu"><ul>{LINKS}</ul></div><div class="post-body">{BODY}</div>
         <div class="comment-list"><div><p>{NOTE}</p></div></div><div class="footer">{NOTE}</div>""",
     "clutter inside": f"""<article><header><h1>{TITLE}</h1></header><p>{FIRST}</p>
