@@ -1,6 +1,5 @@
 """Properties of the physical plans on which their behaviour on a large cluster depends."""
 
-import inspect
 import re
 from datetime import timedelta
 from pathlib import Path
@@ -12,27 +11,11 @@ from pyspark.sql import functions as F
 from dockcast.operators.ordered import with_next_time
 from dockcast.plans.catalog import PLANS
 from dockcast.plans.inputs import load_updates
-from dockcast.plans.sql import statement
+from dockcast.plans.sql import stated_plans, statement
 from dockcast.session import configured
 from dockcast.sources.parquet import PARTITIONS_SETTING
 from tests.comparison import assert_matches_sql
-
-# These fit a model while they are built, so the DataFrame they return shows little of their work.
-FITTED = {
-    "availability_forecast",
-    "empty_station_risk",
-    "station_profile_clusters",
-    "usage_forecast_from_weather",
-    "weather_effect_adjusted",
-    "weather_factor_importance",
-    "weather_relation_by_cluster",
-    "weather_robust_fit",
-}
-QUERIES = [
-    name
-    for name, plan in PLANS.items()
-    if name not in FITTED and "output" not in inspect.signature(plan).parameters
-]
+from tests.plan_checks import only_scalable_plans
 
 
 def explained(rows: DataFrame, capsys) -> str:
@@ -42,14 +25,10 @@ def explained(rows: DataFrame, capsys) -> str:
     return re.sub(r"#\d+L?", "", capsys.readouterr().out)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_python_no_all_pairs_and_no_whole_station_in_a_window(
-    spark, sample_data, name, capsys, monkeypatch
-):
-    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
-    plan = explained(PLANS[name](spark, sample_data), capsys)
-    assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
-    assert not re.search(r"windowspecdefinition\(stationcode, (duedate|first_at) ", plan)
+@pytest.mark.parametrize("name", sorted(PLANS.keys() - stated_plans()))
+def test_plans_without_a_statement_can_scale_too(spark, sample_data, name):
+    with only_scalable_plans():
+        PLANS[name](spark, sample_data).toArrow()
 
 
 def test_copies_of_an_update_are_thinned_out_before_the_shuffle(spark, sample_data, capsys):

@@ -5,6 +5,7 @@ import pytest
 from dockcast.plans.catalog import PLANS
 from dockcast.plans.sql import stated_plans, statement
 from tests.comparison import assert_matches_sql
+from tests.plan_checks import only_scalable_plans
 
 # Plans that return a row per factor or term even without data.
 ROWS_WITHOUT_DATA = {
@@ -23,8 +24,9 @@ def test_plan_matches_its_statement_on_awkward_data(spark, awkward_data, name):
 
 
 @pytest.mark.parametrize("name", stated_plans())
-def test_plan_matches_its_statement_on_sample_data(spark, sample_data, name):
-    assert_matches_sql(PLANS[name](spark, sample_data), statement(name), sample_data)
+def test_plan_matches_its_statement_on_sample_data_and_can_scale(spark, sample_data, name):
+    with only_scalable_plans():
+        assert_matches_sql(PLANS[name](spark, sample_data), statement(name), sample_data)
 
 
 @pytest.mark.parametrize("name", PLANS)
