@@ -23,6 +23,7 @@ from dockcast.llm.frames import document_key, one_row_per, stored, utf8
 from dockcast.llm.repeats.units import Units
 
 DOC = "doc struct<id: long, text_hash: long>"
+BLOCK_WINDOWS = 2048
 
 _BYTES_AT_ONCE = 1 << 20
 _POSITION_BITS = 16
@@ -149,20 +150,20 @@ def shared_passages(
     passages: DataFrame,
     windows: Windows,
     copies: DataFrame | None = None,
-    block_windows: int | None = None,
+    block_windows: int = BLOCK_WINDOWS,
 ) -> DataFrame:
     """The parts of ``passages``, outside ``copies``, whose anchors occur in more than one place.
 
-    With ``block_windows``, each gets a ``block``, and equal windows get the same one. A block is
-    named after a stretch of so many positions in one of the texts that have the anchor. So the
-    windows of a long repeat stay together, and their text is sent about once.
+    Each gets a ``block``, and equal windows get the same one. A block is named after a stretch of
+    ``block_windows`` positions in one of the texts that have the anchor. So the windows of a long
+    repeat stay together, and their text is sent about once.
     """
     anchors = _anchors(passages, windows)
     ends = F.col("place"), F.col("last_place")
     places = anchors.groupBy("anchor").agg(
         F.min(F.least(*ends)).alias("home"), F.max(F.greatest(*ends)).alias("other")
     )
-    block = F.expr(f"home div {block_windows}") if block_windows else F.lit(0).cast("long")
+    block = F.expr(f"home div {block_windows}")
     shared = places.filter(F.col("home") != F.col("other")).select("anchor", block.alias("block"))
     runs = anchors.join(stored(shared, "anchors"), "anchor")
     if copies is not None:
@@ -173,7 +174,7 @@ def shared_passages(
     key = F.struct("doc", "start").alias("key")
     texts = one_row_per(passages.select(key, "data"), "key", "data")
     marked = texts.join(stored(runs.select(key, "runs"), "runs"), "key")
-    pieces = _cut_out(marked.select("key.*", "data", "runs"), windows, block_windows or 4096)
+    pieces = _cut_out(marked.select("key.*", "data", "runs"), windows, block_windows)
     return stored(pieces, "passages")
 
 

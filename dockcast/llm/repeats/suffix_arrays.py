@@ -23,6 +23,7 @@ from dockcast.llm.arrays import expand_ranges, joined_bytes, true_runs, whole_gr
 from dockcast.llm.frames import spare_name, stored
 from dockcast.llm.repeats.lyndon import suffix_array
 from dockcast.llm.repeats.passages import (
+    BLOCK_WINDOWS,
     DOC,
     Windows,
     in_corpus_order,
@@ -33,7 +34,6 @@ from dockcast.llm.repeats.passages import (
 from dockcast.llm.repeats.removal import cut_repeats
 from dockcast.llm.repeats.units import Bytes
 
-_BLOCK_WINDOWS = 2048
 _COMPARED_AT_ONCE = 1 << 19
 
 
@@ -115,7 +115,7 @@ def remove_repeated_bytes(
     """
     windows = Windows(Bytes, min_bytes, max(2 * min_bytes // 5, 1))
     # All distinct windows of a block fill half an array at most, so splitting always finds repeats.
-    block_windows = min(array_bytes // (2 * min_bytes), _BLOCK_WINDOWS)
+    block_windows = min(array_bytes // (2 * min_bytes), BLOCK_WINDOWS)
     if block_windows < 1:
         raise ValueError("array_bytes must be at least twice min_bytes")
     documents = whole_documents(docs, id_column, text_column)

@@ -6,8 +6,9 @@ corpus's suffix tree and is built on its own. An internal node a whole window de
 every leaf under it but the earliest is a later occurrence. Overlapping occurrences join into the
 maximal repeated spans, so the trees need not go deeper than one window.
 
-Suffixes that are proven to end in a leaf above that depth are left out beforehand. A window that
-is too frequent by itself is split at random, and each part is given its earliest occurrence.
+Suffixes that are proven to end in a leaf above that depth are left out beforehand, and the others
+are shuffled once. A window that is too frequent by itself is split at random, and the earliest
+occurrences of its parts meet in a second, small tree.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.llm.arrays import run_starts, whole_groups
+from dockcast.llm.arrays import joined_bytes
 from dockcast.llm.frames import spare_name, stored
 from dockcast.llm.repeats.passages import (
     DOC,
@@ -30,7 +31,11 @@ from dockcast.llm.repeats.passages import (
     whole_documents,
 )
 from dockcast.llm.repeats.removal import cut_repeats
-from dockcast.llm.repeats.units import Words
+from dockcast.llm.repeats.units import SpacedWords, Words
+
+# Bounds the prefixes of each length that every task is told to lengthen.
+_MOST_PREFIXES = 1 << 15
+_PROBES_PER_GROUP = 64
 
 
 @dataclass(frozen=True)
@@ -52,81 +57,133 @@ def build_subtree(suffixes: np.ndarray) -> Subtree:
     count, vocabulary = len(suffixes), int(suffixes.max()) + 1
     parent, depth, leaf_parent = np.zeros((3, count), np.int64)
     active, nodes = np.arange(count), 1
-    for level, words in enumerate(suffixes.T, 1):
+    for level, column in enumerate(np.ascontiguousarray(suffixes.T), 1):
+        above, words = leaf_parent[active], column[active]
+        # Where all suffixes go on alike the edge just grows. Elsewhere the node branches.
+        some_word, branches = np.empty(nodes, words.dtype), np.zeros(nodes, bool)
+        some_word[above] = words
+        branches[above[words != some_word[above]]] = True
+        parting = branches[above]
+        depth[above[~parting]] = level
         edges, taken, leaves = np.unique(
-            leaf_parent[active] * vocabulary + words[active],
-            return_inverse=True,
-            return_counts=True,
+            above[parting] * vocabulary + words[parting], return_inverse=True, return_counts=True
         )
-        # Where all suffixes go on alike the edge just grows. Elsewhere the node branches.
-        node = edges // vocabulary
-        grows = np.bincount(node)[node] == 1
-        fresh = np.flatnonzero(~grows & (leaves > 1))
-        children = np.arange(nodes, nodes + len(fresh))
-        parent[children], node[fresh] = node[fresh], children
-        depth[node[grows]] = depth[children] = level
-        leaf_parent[active] = node[taken]
-        active, nodes = active[leaves[taken] > 1], nodes + len(fresh)
+        node, inner = edges // vocabulary, np.flatnonzero(leaves > 1)
+        children = np.arange(nodes, nodes + len(inner))
+        parent[children], depth[children], node[inner] = node[inner], level, children
+        leaf_parent[active[parting]] = node[taken]
+        parting[parting.nonzero()] = leaves[taken] == 1
+        active, nodes = active[~parting], nodes + len(inner)
     return Subtree(parent[:nodes], depth[:nodes], leaf_parent)
 
 
-def _suffixes(passages: DataFrame, width: int) -> DataFrame:
-    """The first ``width`` words of each suffix that has as many."""
-    words = passages.withColumn("words", F.split(F.col("data").cast("string"), " "))
-    starts = words.withColumn("skip", F.explode(F.sequence(F.lit(0), F.size("words") - width)))
-    return starts.select(
+def _suffix_starts(passages: DataFrame, width: int) -> DataFrame:
+    """One row per window of each passage, with the words to ``skip`` and all words' ``offsets``."""
+
+    @F.arrow_udf("array<int>")
+    def word_offsets(texts: pa.Array) -> pa.Array:
+        data, bounds = joined_bytes(texts, b"  ")
+        starts = np.flatnonzero(np.roll(data, 1) == ord(" "))
+        rows = starts.searchsorted(bounds)
+        within = starts - np.repeat(bounds[:-1], np.diff(rows))
+        return pa.ListArray.from_arrays(rows, within.astype(np.int32))
+
+    skips = F.sequence(F.lit(0), F.size("offsets") - 1 - width)
+    return passages.withColumn("offsets", word_offsets("data")).withColumn("skip", F.explode(skips))
+
+
+def _first_words(count: int) -> Column:
+    start, stop = (F.col("offsets")[F.col("skip") + words] for words in (0, count))
+    return F.substr("data", start + 1, stop - start - 1)
+
+
+def _crowded_prefixes(passages: DataFrame, lengths: list[int], tree_size: int) -> dict[int, list]:
+    """For each length, the hashes of the prefixes that have too many suffixes for one group.
+
+    Sizes are estimated from random probes, as for any range partitioning. They decide where a
+    suffix is judged, and never how.
+    """
+    words = F.size(F.split(F.col("data").cast("string"), " "))
+    total = passages.agg(F.sum(words - lengths[-1] + 1)).first()[0] or 0
+    group_size = max(tree_size, total / _MOST_PREFIXES)
+    share = min(_PROBES_PER_GROUP / group_size, 1.0)
+    prefixes = F.array(*(F.xxhash64(_first_words(length)) for length in lengths))
+    crowded = (
+        _suffix_starts(passages, lengths[-1])
+        .sample(share, seed=0)
+        .select(F.posexplode(prefixes).alias("level", "prefix"))
+        .groupBy("level", "prefix")
+        .count()
+        .filter(F.col("count") > share * group_size)
+        .groupBy("level")
+        .agg(F.collect_list("prefix"))
+    )
+    return {lengths[level]: hashes for level, hashes in crowded.collect()}
+
+
+def _grouped_suffixes(passages: DataFrame, width: int, tree_size: int) -> DataFrame:
+    """Each suffix with the ``group`` of its shortest prefix, of 1, 2, 4... words, that fits.
+
+    If there is none, the group is one of several and the suffix is marked ``split``.
+    """
+    lengths = [*(1 << power for power in range((width - 1).bit_length())), width]
+    crowded = _crowded_prefixes(passages, lengths, tree_size)
+
+    def if_it_fits(length: int) -> Column:
+        prefix = F.xxhash64(_first_words(length))
+        return F.when(~prefix.isin(crowded.get(length, [])), prefix)
+
+    # Equal suffixes that follow one another into the shuffle are compressed to about one.
+    together = passages.repartitionByRange("block", "doc").sortWithinPartitions("block")
+    suffixes = _suffix_starts(together, width).select(
         "doc",
         (F.col("start") + F.col("skip")).alias("start"),
-        F.concat_ws(" ", F.slice("words", F.col("skip") + 1, width)).alias("suffix"),
+        _first_words(width).alias("suffix"),
+        F.coalesce(*map(if_it_fits, lengths)).alias("group"),
     )
+    tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.xxhash64("suffix", F.pmod(F.xxhash64("doc", "start"), F.lit(tasks)))
+    return suffixes.withColumns({"split": F.isnull("group"), "group": F.coalesce("group", part)})
 
 
-def _prefix(words: int) -> Column:
-    return F.xxhash64(F.substring_index("suffix", " ", words))
-
-
-def _grouped(suffixes: DataFrame, width: int, tree_bytes: int) -> DataFrame:
-    """Give each suffix the ``group`` of its shortest prefix, of 1, 2, 4... words, that fits."""
-    parts = F.ceil(F.sum(F.octet_length("suffix")) / tree_bytes).alias("parts")
-    grouped, words = suffixes.withColumn("group", _prefix(1)), 1
-    while True:
-        large = stored(grouped.groupBy("group").agg(parts).filter(F.col("parts") > 1), "prefixes")
-        if large.isEmpty():
-            return grouped
-        if words == width:
-            return _salted(grouped, large)
-        words = min(2 * words, width)
-        longer = F.when(F.col("parts").isNull(), F.col("group")).otherwise(_prefix(words))
-        grouped = grouped.join(large, "group", "left").withColumn("group", longer).drop("parts")
-
-
-def _salted(grouped: DataFrame, large: DataFrame) -> DataFrame:
-    """Split groups of equal windows into ``parts``, and put the earliest window into each part."""
-    earliest = (
-        grouped.join(large, "group")
-        .groupBy("group", "suffix", "parts")
-        .agg(F.min(F.struct("doc", "start")).alias("at"))
-        .select("group", "at.*", "suffix", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
-    salt = F.pmod(F.xxhash64("doc", "start"), F.col("parts")).alias("salt")
-    dealt = grouped.join(large, "group", "left").select("group", "doc", "start", "suffix", salt)
-    return dealt.union(earliest).withColumn("group", F.xxhash64("group", "salt")).drop("salt")
+def _are_later(suffixes: pa.Array, width: int) -> np.ndarray:
+    """Which of the suffixes, given in corpus order, hang under a deep node behind another."""
+    spelled = suffixes.dictionary_encode()
+    words = pc.split_pattern(spelled.dictionary, " ").flatten().dictionary_encode()
+    tree = build_subtree(words.indices.to_numpy().reshape(-1, width)[spelled.indices.to_numpy()])
+    later = np.zeros(len(suffixes), bool)
+    later[tree.later_leaves(width)] = True
+    return later
 
 
-def _later_occurrences(suffixes: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    suffixes = in_corpus_order(suffixes)
-    places = (*suffixes["doc"].flatten(), suffixes["start"])
-    suffixes = suffixes.take(run_starts(*(place.to_numpy() for place in places)))
-    words = pc.split_pattern(suffixes["suffix"], " ").flatten().dictionary_encode()
-    later = build_subtree(words.indices.to_numpy().reshape(-1, width)).later_leaves(width)
-    first = suffixes["start"].to_numpy()[later]
-    return pa.record_batch({"doc": suffixes["doc"].take(later), "first": first, "stop": first + 1})
+def _judge(suffixes: DataFrame, width: int, tree_size: int) -> DataFrame:
+    """The places of later occurrences and, with their ``suffix``, of the first in a split group.
+
+    Small groups share a tree. Where a tree ends within a group, it hands the earliest occurrences
+    of its last window on to the next, so no tree outgrows ``tree_size``.
+    """
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        handed_on = []
+        for some in (b[at : at + tree_size] for b in batches for at in range(0, len(b), tree_size)):
+            rows = in_corpus_order(pa.concat_batches([*handed_on, some]))
+            later = _are_later(rows["suffix"], width)
+            repeats, firsts = rows.filter(later), rows.filter(~later)
+            handed_on = [firsts.filter(pc.equal(firsts["order"], some["order"][-1]))]
+            nothing = pa.nulls(len(repeats), pa.binary())
+            yield repeats.select(["doc", "start"]).append_column("suffix", nothing)
+            yield firsts.filter(firsts["split"]).select(["doc", "start", "suffix"])
+
+    order = F.shiftleft("group", 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64("suffix"), 32))
+    dealt = suffixes.repartition("group").withColumn("order", order).sortWithinPartitions("order")
+    return stored(dealt.mapInArrow(judge, f"{DOC}, start int, suffix binary"), "verdicts")
 
 
 def remove_repeated_words(
     docs: DataFrame,
     min_words: int = 20,
-    tree_bytes: int = 8 << 20,
+    tree_size: int = 10_000,
+    keep_layout: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -134,29 +191,26 @@ def remove_repeated_words(
 
     Earlier means in a document with a smaller id, or further left in the same one. Words are
     compared exactly and the white space between them is ignored. The text is replaced by what is
-    left, in its own layout. Added are the former ``n_words``, ``n_removed``, and the maximal
-    removed ``spans`` in words. ``tree_bytes`` is the suffix text per subtree; it does not change
-    the result.
+    left: in its own layout, or else with single spaces. Added are the former ``n_words``,
+    ``n_removed``, and the maximal removed ``spans`` in words. ``tree_size`` is the number of
+    suffixes per subtree; it does not change the result.
 
     A null text has no words and stays null. Long texts count in full. Null ids come last, and
     different texts with one id are ordered by hash. Rows that repeat id and text are one document
     and get equal results. An empty table stays empty. Input columns with the added names are
     replaced, and all others pass through.
     """
-
-    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for groups in whole_groups(batches, "group", "suffix", tree_bytes):
-            yield _later_occurrences(groups, min_words)
-
-    windows = Windows(Words, min_words, max(2 * min_words // 5, 1))
+    windows = Windows(Words if keep_layout else SpacedWords, min_words, max(2 * min_words // 5, 1))
     documents = whole_documents(docs, id_column, text_column)
     copies = later_copies(documents)
-    suffixes = _suffixes(shared_passages(documents, windows, copies), min_words)
+    passages = shared_passages(documents, windows, copies)
+    verdicts = _judge(_grouped_suffixes(passages, min_words, tree_size), min_words, tree_size)
+    finalists = verdicts.dropna(subset="suffix").distinct()
+    finalists = finalists.withColumns({"group": F.xxhash64("suffix"), "split": F.lit(False)})
     found = (
-        _grouped(suffixes, min_words, tree_bytes)
-        .repartition("group")
-        .sortWithinPartitions("group")
-        .mapInArrow(repeats, f"{DOC}, first int, stop int")
+        verdicts.filter(F.isnull("suffix"))
+        .union(_judge(finalists, min_words, tree_size))
+        .withColumns({"first": F.col("start"), "stop": F.col("start") + 1})
     )
     name = spare_name(docs, "cut")
     cut = F.col(name)

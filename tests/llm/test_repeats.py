@@ -111,12 +111,12 @@ def test_bytes_are_removed_alike_however_blocks_are_split(spark, make_texts, wid
 
 
 @pytest.mark.parametrize(
-    ("make_texts", "width", "tree_bytes"),
-    [(tangled_texts, 20, 1 << 20), (tangled_texts, 20, 2000), (random_texts, 1, 30)],
+    ("make_texts", "width", "tree_size"),
+    [(tangled_texts, 20, 10_000), (tangled_texts, 20, 15), (random_texts, 1, 10)],
 )
-def test_words_are_removed_alike_however_prefixes_are_split(spark, make_texts, width, tree_bytes):
+def test_words_are_removed_alike_however_prefixes_are_split(spark, make_texts, width, tree_size):
     texts = make_texts()
-    found = records(remove_repeated_words(documents(spark, texts), width, tree_bytes))
+    found = records(remove_repeated_words(documents(spark, texts), width, tree_size))
     expected = plainly_removed([tuple(words_of(text)) for text in texts], width)
     assert [(words_of(row["text"]), row["spans"]) for row in found] == expected
     for row, text in zip(found, texts, strict=True):
