@@ -30,6 +30,8 @@ def spanning_links(neighbours: DataFrame) -> DataFrame:
     """Turn rows of ``node`` and ``neighbours`` into few links that connect the same nodes.
 
     Each task reduces what it sees to a forest, so a dense group is never shuffled pair by pair.
+    Which forest depends on the order of the rows, so it is stored before any shuffle: a task that
+    is run again must not mix its links with those of its first attempt.
     """
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +47,8 @@ def spanning_links(neighbours: DataFrame) -> DataFrame:
                     forest = forest[:, :0]
         yield pa.record_batch(list(forest), ["node", "root"])
 
-    return neighbours.select("node", "neighbours").mapInArrow(reduce, "node long, root long")
+    forests = neighbours.select("node", "neighbours").mapInArrow(reduce, "node long, root long")
+    return stored(forests, "links")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
