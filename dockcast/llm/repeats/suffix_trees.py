@@ -31,7 +31,7 @@ from dockcast.llm.repeats.passages import (
     whole_documents,
 )
 from dockcast.llm.repeats.removal import cut_repeats
-from dockcast.llm.repeats.units import SpacedWords, Words
+from dockcast.llm.repeats.units import Words
 
 # Bounds the prefixes of each length that every task is told to lengthen.
 _MOST_PREFIXES = 1 << 15
@@ -183,7 +183,6 @@ def remove_repeated_words(
     docs: DataFrame,
     min_words: int = 20,
     tree_size: int = 10_000,
-    keep_layout: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -191,16 +190,16 @@ def remove_repeated_words(
 
     Earlier means in a document with a smaller id, or further left in the same one. Words are
     compared exactly and the white space between them is ignored. The text is replaced by what is
-    left: in its own layout, or else with single spaces. Added are the former ``n_words``,
-    ``n_removed``, and the maximal removed ``spans`` in words. ``tree_size`` is the number of
-    suffixes per subtree; it does not change the result.
+    left, in its own layout. Added are the former ``n_words``, ``n_removed``, and the maximal
+    removed ``spans`` in words. ``tree_size`` is the number of suffixes per subtree; it does not
+    change the result.
 
     A null text has no words and stays null. Long texts count in full. Null ids come last, and
     different texts with one id are ordered by hash. Rows that repeat id and text are one document
     and get equal results. An empty table stays empty. Input columns with the added names are
     replaced, and all others pass through.
     """
-    windows = Windows(Words if keep_layout else SpacedWords, min_words, max(2 * min_words // 5, 1))
+    windows = Windows(Words, min_words, max(2 * min_words // 5, 1))
     documents = whole_documents(docs, id_column, text_column)
     copies = later_copies(documents)
     passages = shared_passages(documents, windows, copies)

@@ -54,13 +54,6 @@ class Words(Bytes):
         return super().without(self._starts[spans])
 
 
-class SpacedWords(Words):
-    """Words that are put together again with one space between them."""
-
-    def without(self, spans: np.ndarray) -> bytes:
-        return b" ".join(super().without(spans).split())
-
-
 Units = type[Bytes]
 
 
