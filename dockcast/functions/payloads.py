@@ -4,15 +4,17 @@ Parsing never fails. Text that is not exactly one JSON object gives a null struc
 mistyped member gives a null field while its neighbours survive.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     LongType,
     StringType,
     StructType,
@@ -37,7 +39,8 @@ _HOUR_LABEL = r"^([01]?\d|2[0-3]):[0-5]\d\z"
 EARLIEST_SECOND, LATEST_SECOND = -62_135_596_800, 253_402_300_799
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "hash of the text"
+# A member name that no payload can know.
+_SEAL = token_hex(8)
 
 # As in 2024-03-05T11:02:10+01:00.
 _PUBLISHED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssxxxxx"
@@ -62,12 +65,16 @@ class JsonObject:
         the few texts with a null member are read once more, with no member declared.
         """
 
-        def checked(outer: Column) -> Column:
+        def well_formed(outer: Column) -> Column:
             members = self._unwrap(outer)
             complete = reduce(and_, (members[name].isNotNull() for name in schema.names))
-            return F.when(complete | self._sealed(StructType()).isNotNull(), members)
+            return complete | self.is_object()
 
-        return let(self._sealed(self._wrap(with_times_as_text(schema))), checked)
+        return self._unwrap(self._sealed(self._wrap(with_times_as_text(schema)), well_formed))
+
+    def is_object(self) -> Column:
+        """Whether the text is exactly one well-formed JSON object."""
+        return self._sealed(StructType(), F.isnotnull).isNotNull()
 
     def typed(self, parsed: Column, schema: StructType) -> list[Column]:
         """One column per field of ``schema``, from the struct that :meth:`parse` returned."""
@@ -119,27 +126,25 @@ class JsonObject:
 
         both = (F.from_json(self.text, f"MAP<STRING, {kind}>") for kind in ("STRING", "VARIANT"))
         types = F.map_entries(F.map_zip_with(*both, json_type))
-        return F.when(self._sealed(StructType()).isNotNull(), types)
+        return F.when(self.is_object(), types)
 
-    def _sealed(self, schema: StructType) -> Column:
-        """The text parsed with ``schema``, or null unless it is exactly one object.
+    def _sealed(self, schema: StructType, accept: Callable[[Column], Column]) -> Column:
+        """The text parsed with ``schema``, or null unless it is one object that ``accept`` passes.
 
         ``from_json`` alone ignores whatever follows the first object and returns a struct of nulls
         for garbage, just as for ``{}``. So the text is parsed as the first of exactly two elements
-        of an array. The second holds the text's hash, which the text itself cannot forge.
+        of an array, and the second is a seal that the text cannot forge.
         """
-        seal = F.xxhash64(self.text)
         envelope = F.from_json(
-            F.concat(F.lit("["), self.text, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]")),
-            ArrayType(StructType(list(schema)).add(_SEAL, LongType())),
+            F.concat(F.lit("["), self.text, F.lit(f',{{"{_SEAL}":true}}]')),
+            ArrayType(StructType(list(schema)).add(_SEAL, BooleanType())),
             _STRICT_JSON,
         )
 
-        def content(parts: Column) -> Column:
-            sound = (F.array_size(parts) == 2) & (F.get(parts, 1)[_SEAL] == seal)
-            return F.when(sound, F.get(parts, 0))
+        def sound(parts: Column) -> Column:
+            return (F.array_size(parts) == 2) & F.get(parts, 1)[_SEAL] & accept(F.get(parts, 0))
 
-        return let(envelope, content)
+        return F.get(F.get(F.filter(F.array(envelope), sound), 0), 0)
 
     def _instant(self, text: Column, name: str) -> Column:
         """An ISO time or a bare day, or else a JSON integer of epoch seconds.

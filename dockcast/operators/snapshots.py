@@ -5,7 +5,8 @@ element, so that one odd element cannot spoil its neighbours. Only the health re
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from dockcast.schemas import (
 _HOUR_KEY = r"^hour([1-9]\d{0,8})\z"
 
 # The start of a JSON string whose content may begin with a brace, plainly or behind escapes.
+# Searching for its first two characters is much quicker than for the pattern.
+_QUOTED_STARTS = ('"{', '" ', '"\\')
 _QUOTED_OBJECT = r'" *(?:\{|\\[nrt]|\\u00[027])'
 
 # Where a response gives many messages, their ids end in this many bits for the record's place.
@@ -46,7 +49,8 @@ def _body(member: str, container: Callable[[DataType], DataType], pair_up: Calla
     typed = body.parse(struct_of(**{member: container(VariantType())}))[member]
     plain = body.parse(struct_of(**{member: container(StringType())}))
     checked = plain.withField(member, pair_up(plain[member], typed))
-    return F.when(body.text.rlike(_QUOTED_OBJECT), checked).otherwise(plain)
+    suspect = reduce(or_, map(body.text.contains, _QUOTED_STARTS)) & body.text.rlike(_QUOTED_OBJECT)
+    return F.when(suspect, checked).otherwise(plain)
 
 
 def _unless_string(text: Column, typed: Column) -> Column:
@@ -67,7 +71,7 @@ def _record_fields(record: Column) -> JsonObject:
 
 
 def _is_entry(text: Column) -> Column:
-    return JsonObject(text).parse(WEATHER_MESSAGE).isNotNull()
+    return JsonObject(text).is_object()
 
 
 def _checked(position: int) -> int:

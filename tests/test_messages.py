@@ -58,7 +58,7 @@ def test_anything_but_one_whole_object_gives_only_nulls(spark):
     payloads = [whole[:length] for length in range(len(whole))]
     payloads += [None, f"[{whole}]", whole * 2, f"{whole}}}", whole.replace('"', "'")]
     payloads += [f'{whole},"x":1', f'{whole},"complete":true}} junk', f"{whole},{whole}"]
-    payloads += [f"{whole}]", f'{whole},{{"hash of the text":0}}] junk', f"{whole},"]
+    payloads += [f"{whole}]", f'{whole},{{"complete":true}}] junk', f"{whole},"]
     payloads += [whole.replace('"9:00"', number) for number in ("NaN", "-Infinity", "[NaN]")]
     payloads.append(whole.replace("9:00", "é").encode("latin-1"))
     assert set(in_order(spark, payloads, decode, WEATHER_FEED, "wind")) == {None}
