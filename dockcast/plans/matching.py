@@ -20,7 +20,7 @@ from dockcast.sinks.result_log import ResultLog
 from dockcast.sources import tables
 from dockcast.storage.scratch import work_folder
 from dockcast.streaming.combined import PAIRED_WINDOWS_SCHEMA, BikesWithWeather, hours_table
-from dockcast.streaming.runner import NO_IDLE_BATCHES, Run
+from dockcast.streaming.runner import Run
 
 
 def _both_histories(
@@ -104,9 +104,8 @@ def bikes_weather_to_console(
         if not news.isEmpty():
             fan_out(print_batch, printed.append)(news, batch)
 
-    backlog = Run.inside(folder, settings=NO_IDLE_BATCHES)
-    job.start_windows(spark, print_news, backlog).awaitTermination()
-    job.close_windows(spark, print_news, Run.inside(folder)).awaitTermination()
+    for start in (job.start_windows, job.close_windows):
+        start(spark, print_news, Run.inside(folder)).awaitTermination()
     newest = first_per_key(printed.read(spark), key, [F.desc("pairs")])
     return newest.drop("window", "pairs", "batch")
 

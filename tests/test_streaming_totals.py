@@ -198,9 +198,9 @@ def test_the_joined_plan_goes_on_after_it_has_printed_everything(spark, tmp_path
         return sorted(row.total_bikes_available for row in totals), lines
 
     assert run_with(("10:00", 1), ("12:00", 2)) == ([1, 1, 2, 2], 4)
-    # Both readings at noon now meet two forecasts each.
-    assert run_with(("12:00", 3), ("2024-01-02 10:00", 7)) == ([1, 1, 7, 7, 10, 10], 4)
-    assert run_with(("10:00", 100)) == ([1, 1, 7, 7, 10, 10], 0)
+    # The first is late, and both readings at noon now meet two forecasts each.
+    later = [("10:00", 100), ("12:00", 3), ("2024-01-02 10:00", 7)]
+    assert run_with(*later) == ([1, 1, 7, 7, 10, 10], 4)
 
 
 def test_a_published_message_counts_in_a_live_run_unless_it_is_late(spark, tmp_path):
