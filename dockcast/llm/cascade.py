@@ -3,7 +3,7 @@
 The first level encodes the listed keys. The second encodes the first's false positives among all
 other keys of the universe, the third the listed keys that the second lets through, and so on until
 a level makes no mistake (Larisch et al. 2017). A key is listed if it passes an odd number of
-levels. Executors hash the keys, and only the filters' bits reach the driver.
+levels. Executors hash the keys, and only the filters' bits are collected.
 """
 
 from collections.abc import Iterator

@@ -28,6 +28,8 @@ _WITHIN_PARAGRAPH = frozenset(("br", "button", "label"))
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A name such as "has-sidebar" describes the page and not the element.
 _PAGE_STATE = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+# Beyond any code point, and possibly too long for Python to read as a number.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -134,7 +136,7 @@ def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space made one space."""
     reader = _Reader()
     # Browsers read "<![" as the start of a comment, where the parser expects a marked section.
-    reader.feed(html.replace("<![", "<! ["))
+    reader.feed(_HUGE_REFERENCE.sub("\ufffd", html).replace("<![", "<! ["))
     reader.close()
     reader.end_block()
     return reader.blocks

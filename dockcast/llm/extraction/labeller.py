@@ -28,12 +28,14 @@ _BYTES_AT_ONCE = 1 << 20
 class Training:
     """How much the labeller learns from.
 
-    ``sample_pages`` pages of at most ``max_page_bytes`` each are fetched, chosen by hash. That
-    bounds the training only: extraction reads every page in full.
+    ``sample_pages`` pages of at most ``max_page_bytes`` each are fetched, chosen by hash, and those
+    with at most ``max_page_blocks`` are learned from. That bounds the training only: extraction
+    reads every page in full.
     """
 
     sample_pages: int = 200
     max_page_bytes: int = 256 << 10
+    max_page_blocks: int = 500
     layouts: int = 1200
     path_tokens: int = 256
     steps: int = 300
@@ -83,7 +85,8 @@ def train_labeller(
     words = [word for page in parsed for block in page for word in block.text.split()]
     layouts = Layouts(words or "lorem ipsum dolor sit amet".split(), training.seed)
     examples = [layouts.example() for _ in range(training.layouts)]
-    return fit_labeller([*filter(None, map(labelled_by_markup, parsed)), *examples], training)
+    short = (page for page in parsed if len(page) <= training.max_page_blocks)
+    return fit_labeller([*filter(None, map(labelled_by_markup, short)), *examples], training)
 
 
 def _main_texts(labeller: Labeller, html: pa.Array) -> Iterator[tuple[str, int, int]]:

@@ -56,8 +56,8 @@ def utf8(text: str) -> Column:
 def document_key(id_column: str, text_column: str) -> Column:
     """A key without nulls that identifies and orders documents.
 
-    The order is that of the ids, null last. A hash of the text tells apart rows that share an id,
-    so only rows that repeat both id and text have the same key.
+    The order is that of the integer ids, null last. A hash of the text tells apart rows that share
+    an id, so only rows that repeat both id and text have the same key.
     """
     return F.struct(
         F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)).alias("id"),

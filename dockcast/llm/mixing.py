@@ -5,7 +5,7 @@ the documents as inclusion probabilities in proportion to a priority; a document
 reaches one gets a further copy for certain. The others are ranked by random odds divided by their
 inclusion odds, and a fixed number of them, the sum of their probabilities, is taken.
 
-No step gathers a source in one task or the sources on the driver, and texts are read once.
+No step gathers a source in one task or collects the sources, and a plan reads the texts once.
 """
 
 from collections.abc import Mapping, Sequence

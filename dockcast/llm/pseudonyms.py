@@ -277,7 +277,7 @@ def _rewritten(permute: Permutation, text_column: str, findings_column: str) ->
         results = [_rewrite(permute, text) if text else (text, []) for text in texts.to_pylist()]
         return pa.array(results, record)
 
-    return pseudonyms(F.col(text_column).cast("string"))
+    return pseudonyms(F.make_valid_utf8(F.col(text_column).cast("string")))
 
 
 def pseudonymise(

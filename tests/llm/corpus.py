@@ -1,16 +1,14 @@
 """Building small corpora. All texts here are made up for the tests."""
 
 import re
-from pathlib import Path
 from random import Random
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.llm.sql import statement
 from tests.builders import frame
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_matches_sql
 
 DOCUMENT = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
@@ -76,11 +74,4 @@ def records(rows: DataFrame) -> list[dict]:
 
 def assert_matches_statement(query, spark: SparkSession, data_dir: str) -> None:
     """The query gives the same columns and rows as the DuckDB statement of its name."""
-    with duckdb.connect() as database:
-        for table in ("documents", "pages"):
-            database.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
-        expected = database.sql(statement(query.__name__)).to_arrow_table()
-    found = query(spark, data_dir).toArrow()
-    assert found.schema.names == expected.schema.names
-    assert found.schema.types == expected.schema.types
-    assert_rows(found, rows_of(expected))
+    assert_matches_sql(query(spark, data_dir), statement(query.__name__), data_dir)

@@ -5,6 +5,8 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from dockcast.llm import tables
 from dockcast.llm.extraction import network
@@ -20,6 +22,14 @@ NOTE = prose(25, 5)
 BODY = f"<h1>{TITLE}</h1><p>{FIRST}</p><h2>{SUBTITLE}</h2><p>{SECOND}</p>"
 LINKS = "".join(f'<li><a href="/">{word}</a>' for word in prose(5, 6).split())
 
+FRAGMENTS = [
+    *"<p> </p> <a> </a> <li> <td> <tr> </div> <div> <br/> <svg> </html> <script> </script>".split(),
+    *"< > </ <! <? <![ <!-- --> & &#xD800; &#0; = ' x".split(),
+    " ",
+    "<b class",
+    "&#" + "9" * 5000,
+]
+
 LAYOUTS = {
     "elements": f"""<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header>
         <main><article>{BODY}</article><section id="comments"><h3>Replies</h3>
@@ -59,6 +69,13 @@ def test_leaf_blocks_are_the_visible_runs_of_text(markup, texts):
     assert [block.text.removesuffix("<p") for block in leaf_blocks(markup)] == texts
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25))
+def test_no_markup_stops_the_reader(fragments):
+    for block in leaf_blocks("".join(fragments)):
+        assert block.text == " ".join(block.text.split()) != "" and 0 <= block.link_share <= 1
+
+
 def test_end_tags_that_may_be_left_out_do_not_nest_elements():
     page = leaf_blocks('<div id="mainText"><p><b>a<p>b<table><tr><td>c<tr><th>d</table></div>')
     paths = [block.element.path - {"<div>", "main", "text", "<table>", "<tr>"} for block in page]
