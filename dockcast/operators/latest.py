@@ -155,4 +155,5 @@ def state_changes(fresh: DataFrame) -> DataFrame:
 def final_states(fresh: DataFrame) -> DataFrame:
     """The ``duedate`` and ``state`` of each station that a :func:`fresh_reports` message moved."""
     news = fresh.where(F.isnotnull("message_id"))
-    return first_per_key(news, STATION, [F.desc("duedate")]).select(*STATION, "duedate", "state")
+    newest = F.max(F.struct("duedate", "state")).alias("newest")
+    return news.groupBy(*STATION).agg(newest).select(*STATION, "newest.*")

@@ -37,5 +37,4 @@ def only_scalable_plans() -> Iterator[None]:
             patch.setattr(ClassicDataFrame, name, recording(getattr(ClassicDataFrame, name)))
         yield
     assert plans
-    for plan in plans:
-        assert not re.search(f"{_PYTHON_OR_ALL_PAIRS}|{_WHOLE_STATION_WINDOW}", plan), plan
+    assert not re.findall(f"{_PYTHON_OR_ALL_PAIRS}|{_WHOLE_STATION_WINDOW}", "".join(plans))
