@@ -11,9 +11,11 @@ _BASE = 0x9E3779B97F4A7C15
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The indexes at which a run of equal rows begins."""
-    changed = np.ones(len(columns[0]), bool)
-    changed[1:] = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
-    return np.flatnonzero(changed)
+    changed = np.zeros(len(columns[0]), bool)
+    changed[:1] = True
+    for values in columns:
+        changed[1:] |= values[1:] != values[:-1]
+    return changed.nonzero()[0]
 
 
 def run_lengths(starts: np.ndarray, total: int) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import run_lengths, run_starts, text_portions, window_hashes
-from dockcast.llm.frames import document_key, one_row_per, stored, utf8
+from dockcast.llm.frames import document_key, one_row_per, stored, utf8, with_summary
 from dockcast.llm.repeats.units import Units
 
 DOC = "doc struct<id: long, text_hash: long>"
@@ -59,7 +59,7 @@ def later_copies(documents: DataFrame) -> DataFrame:
     """
     digests = stored(documents.select("doc", F.sha2("data", 256).alias("digest")), "digests")
     firsts = digests.groupBy("digest").agg(F.min("doc.id").alias("first"))
-    later = digests.join(firsts, "digest").filter(F.col("doc.id") > F.col("first"))
+    later = with_summary(digests, firsts, ["digest"]).filter(F.col("doc.id") > F.col("first"))
     return stored(later.select("doc").distinct(), "copies")
 
 
@@ -121,7 +121,11 @@ def _anchors(passages: DataFrame, windows: Windows) -> DataFrame:
 
 
 def _cut_out(passages: DataFrame, windows: Windows, most_windows: int) -> DataFrame:
-    """Cut the sorted ``runs`` out of each passage, joining those of one block that touch."""
+    """Cut the sorted ``runs`` out of each passage, joining those of one block that touch.
+
+    A run longer than a window is text with a short period. It is cut into short passages, because
+    its suffixes depend on each other in a chain that array steps cannot shorten.
+    """
     schema = pa.schema({"block": pa.int64(), "start": pa.int32(), "data": pa.binary()})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,13 +135,14 @@ def _cut_out(passages: DataFrame, windows: Windows, most_windows: int) -> DataFr
             row = np.repeat(np.arange(len(batch)), batch["runs"].value_lengths())
             first, stop, block = (field.to_numpy() for field in batch["runs"].flatten().flatten())
             gaps = np.cumsum(first != np.roll(stop, 1))
-            heads = run_starts(row, block, gaps)
+            limit = np.where(stop - first > windows.width, windows.width, most_windows)
+            heads = run_starts(row, block, gaps, limit)
             tails = heads + run_lengths(heads, len(row)) - 1
-            joined = np.column_stack((row[heads], block[heads], first[heads], stop[tails]))
+            joined = np.column_stack((row, block, limit.clip(max=most_windows), first))[heads]
             rows, pieces = [], []
-            for text, home, begin, end in joined.tolist():
-                for at in range(begin, end, most_windows):
-                    data = texts[text].between(at, min(at + most_windows, end) + windows.width - 1)
+            for text, home, step, begin, end in np.column_stack((joined, stop[tails])).tolist():
+                for at in range(begin, end, step):
+                    data = texts[text].between(at, min(at + step, end) + windows.width - 1)
                     rows.append(text)
                     pieces.append({"block": home, "start": starts[text] + at, "data": data})
             found = pa.RecordBatch.from_pylist(pieces, schema)
