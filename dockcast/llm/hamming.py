@@ -60,7 +60,8 @@ def _growing_windows(shingles: np.ndarray, sizes: list[int]) -> Iterator[np.ndar
 
 def window_fingerprints(shingles: np.ndarray, sizes: list[int]) -> list[np.ndarray]:
     """For each of the ascending ``sizes``, the SimHash of every run of so many shingle hashes."""
-    prints = [np.empty(max(len(shingles) - size + 1, 0), np.uint64) for size in sizes]
+    rows = zip(np.empty((len(sizes), len(shingles)), np.uint64), sizes, strict=True)
+    prints = [row[size - 1 :] for row, size in rows]
     stride = max(_WINDOWS_AT_ONCE, sizes[-1])
     for start in range(0, len(shingles), stride):
         parts = _growing_windows(shingles[start : start + stride + sizes[-1] - 1], sizes)
@@ -95,14 +96,17 @@ class HammingIndex:
         for at in range(0, len(values), _LOOKUPS_AT_ONCE):
             some = slice(at, at + _LOOKUPS_AT_ONCE)
             self._listed_in.take(values[some], mode="wrap", out=flags[some])
-        flags.view("<u4")[:] &= _OWN_BLOCK_FLAGS
-        return np.flatnonzero(flags != 0)
+        own = flags.view("<u4") & _OWN_BLOCK_FLAGS
+        probes = np.flatnonzero(own != 0)
+        set_flags = np.flatnonzero(own[probes].view(np.uint8) != 0)
+        return probes[set_flags >> 2] << 2 | set_flags & 3
 
     def near(self, probes: np.ndarray) -> set[tuple[int, int]]:
         """The positions of each probe and indexed fingerprint that are within the radius."""
         values = probes.view(np.uint16)
         hits = self._listed(values)
-        lists = self._keys.searchsorted(values[hits].astype(np.int32) * _BLOCKS + hits % _BLOCKS)
+        keys = values[hits].astype(np.int32) * _BLOCKS + (hits & _BLOCKS - 1).astype(np.int32)
+        lists = self._keys.searchsorted(keys)
         first = self._bounds[lists]
         counts = self._bounds[lists + 1] - first
         pairs = set()
