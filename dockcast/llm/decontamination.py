@@ -52,7 +52,7 @@ class Search:
     shard_bytes: int = 4 << 20
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of the shingle that starts at each word, and the bounds of the texts in words."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " ")
     data, bounds = joined_bytes(pc.replace_substring(plain, "ß", "ss").cast(pa.binary()), b" ")
@@ -66,7 +66,7 @@ class _Shard:
     def __init__(self, items: list[tuple], search: Search):
         self._search, self._ids = search, [item_id for item_id, _ in items]
         texts = pa.array([text for _, text in items], pa.string())
-        self._shingles, self._bounds = _shingles(texts, search.shingle_words)
+        self._shingles, self._bounds = shingle_hashes(texts, search.shingle_words)
         sizes = np.diff(self._bounds) - search.shingle_words + 1
         self._by_size = {}
         for size in np.unique(sizes[sizes > 0]).tolist():
@@ -90,7 +90,7 @@ class _Shard:
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the most similar window of each item that it holds."""
         extra = self._search.shingle_words - 1
-        shingles, bounds = _shingles(texts, self._search.shingle_words)
+        shingles, bounds = shingle_hashes(texts, self._search.shingle_words)
         best = [{} for _ in range(len(texts))]
         for start, size, item in self._candidates(shingles):
             row = bounds.searchsorted(start, "right") - 1

@@ -4,10 +4,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dockcast.llm import tables
-from dockcast.llm.decontamination import Search, drop_contaminated, find_leaks
+from dockcast.llm.decontamination import Search, drop_contaminated, find_leaks, shingle_hashes
 from dockcast.llm.hamming import HammingIndex, window_fingerprints
 from dockcast.llm.queries import benchmark_leaks
 from tests.builders import frame
@@ -28,15 +29,21 @@ def benchmark_of(spark, texts: list):
     return frame(spark, list(enumerate(texts)), "item_id BIGINT, text STRING")
 
 
-def best_similarity(text: str | None, item: str) -> float:
-    def shingles(of: str) -> list[tuple]:
-        words = re.findall(r"\w+", of.lower())
-        return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+def plain_fingerprint(words: list[str]) -> np.ndarray:
+    hashes, _ = shingle_hashes(pa.array([" ".join(words)]), 5)
+    return np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).mean(axis=0) > 0.5
+
 
-    found, wanted = shingles(text or ""), Counter(shingles(item))
-    size = wanted.total()
-    windows = (Counter(found[at : at + size]) for at in range(len(found) - size + 1))
-    return max(((w & wanted).total() / (w | wanted).total() for w in windows), default=0)
+def best_similarity(text: str | None, item: str) -> float:
+    """The highest similarity among the item-sized windows within 11 bits of the item."""
+    found, wanted = (re.findall(r"\w+", of.lower()) for of in (text or "", item))
+    scores = [0.0]
+    for at in range(len(found) - len(wanted) + 1):
+        pair = found[at : at + len(wanted)], wanted
+        own, other = (Counter(tuple(w[n : n + 5]) for n in range(len(w) - 4)) for w in pair)
+        if own & other and np.not_equal(*map(plain_fingerprint, pair)).sum() <= 11:
+            scores.append((own & other).total() / (own | other).total())
+    return max(scores)
 
 
 def edited(item: str, *places: int) -> str:
@@ -86,6 +93,14 @@ def test_leaks_are_those_of_all_windows_in_one_shard_or_several(spark, shard_byt
         assert [(leak["item_id"], leak["similarity"]) for leak in row["leaks"]] == expected
 
 
+def test_all_verbatim_items_and_most_with_a_changed_word_are_found(spark):
+    items = [prose(60, 700 + number) for number in range(200)]
+    quotes = [*items, *(edited(item, 30) for item in items)]
+    docs = documents(spark, [f"{prose(9, 1)} {quote} {prose(9, 2)}" for quote in quotes])
+    found = [bool(row["leaks"]) for row in records(find_leaks(docs, benchmark_of(spark, items)))]
+    assert all(found[:200]) and sum(found[200:]) > 160
+
+
 def test_a_leak_at_the_end_of_a_very_long_text_is_located(spark):
     docs = documents(spark, [f"{prose(200_000, 1)} {ITEMS[1]}"])
     benchmark = benchmark_of(spark, [ITEMS[1], *(prose(20 + n, 600 + n) for n in range(40))])
