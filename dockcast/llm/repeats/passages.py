@@ -1,10 +1,10 @@
 """Narrowing a corpus down to the passages that can hold a repeated window, without missing one.
 
 Shuffling every suffix would multiply the corpus by the window's length. Instead each window names
-an anchor: the one of its short substrings with the smallest hash. Equal windows have equal anchors,
-and neighbouring windows mostly share theirs, so there are few. A window whose anchor the corpus has
-in one place only cannot be repeated. The others are cut out as passages, for a suffix structure to
-judge.
+an anchor: the one of its short substrings whose beginning has the smallest hash. Equal windows have
+equal anchors, and neighbouring windows mostly share theirs, so there are few. A window whose anchor
+the corpus has in one place only cannot be repeated. The others are cut out as passages, for a
+suffix structure to judge.
 
 A passage is a row of ``doc``, the ``start`` of its first window in that document, and ``data``. It
 stands for the windows that lie wholly within it, and no window is in two passages.
@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.llm.arrays import run_lengths, run_starts, text_portions, window_hashes
+from dockcast.llm.arrays import run_lengths, run_starts, scramble, text_portions
 from dockcast.llm.frames import document_key, one_row_per, stored, utf8, with_summary
 from dockcast.llm.repeats.units import Units
 
@@ -26,6 +27,8 @@ DOC = "doc struct<id: long, text_hash: long>"
 BLOCK_WINDOWS = 2048
 
 _BYTES_AT_ONCE = 1 << 20
+# Large odd numbers, one for each leading symbol that ranks an anchor.
+_MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F)
 _POSITION_BITS = 16
 _WINDOWS_AT_ONCE = 1 << _POSITION_BITS - 1
 
@@ -71,23 +74,35 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _anchor_starts(symbols: np.ndarray, windows: Windows) -> np.ndarray:
+    """Where the anchor of each window starts. The leftmost wins a tie."""
+    count, narrow = len(symbols) - windows.anchor_width + 1, symbols.astype(np.uint32)
+    factors = enumerate(_MULTIPLIERS[: windows.anchor_width])
+    ranks = sum(narrow[skip : skip + count] * factor for skip, factor in factors)
+    placed = ranks >> _POSITION_BITS << _POSITION_BITS | np.arange(count, dtype=np.uint32)
+    return _sliding_minimum(placed, windows.width - windows.anchor_width + 1).astype(np.uint16)
+
+
 def _anchor_runs(symbols: np.ndarray, bounds: np.ndarray, windows: Windows) -> Iterator[np.ndarray]:
     """Runs of windows with one anchor: text, anchor, first, stop, place and last place."""
+    weights = scramble(np.arange(1, windows.anchor_width + 1, dtype=np.uint64)) | 1
     for offset in range(0, len(symbols) - windows.width + 1, _WINDOWS_AT_ONCE):
         some = symbols[offset : offset + _WINDOWS_AT_ONCE + windows.width - 1]
-        hashes = window_hashes(some, windows.anchor_width).view(np.int64)
-        placed = hashes << _POSITION_BITS | np.arange(len(hashes))
-        chosen = _sliding_minimum(placed, windows.width - windows.anchor_width + 1)
-        chosen &= (1 << _POSITION_BITS) - 1
-        anchors = hashes[chosen]
+        chosen = _anchor_starts(some, windows)
         inside = bounds[slice(*bounds.searchsorted([offset, offset + len(chosen)]))] - offset
-        first = np.union1d(run_starts(anchors), inside)
+        first = np.sort(np.concatenate((run_starts(chosen), inside)))
         text = bounds.searchsorted(first + offset, "right") - 1
         last_window = bounds[text + 1] - windows.width - offset
         stop = np.minimum(first + run_lengths(first, len(chosen)), last_window + 1)
         text, first, stop = (column[first < stop] for column in (text, first, stop))
-        places = np.stack((first, stop, chosen[first], chosen[stop - 1])) + offset - bounds[text]
-        yield np.vstack((text, anchors[first], places))
+
+        place = chosen[first].astype(np.int64)
+        contents = sliding_window_view(some, windows.anchor_width)[place]
+        anchor = (contents.astype(np.uint64, copy=False) @ weights).view(np.int64)
+        heads = run_starts(text, anchor)
+        tails = heads + run_lengths(heads, len(text)) - 1
+        places = np.stack((first[heads], stop[tails], place[heads], place[tails]))
+        yield np.vstack((text[heads], anchor[heads], places + offset - bounds[text[heads]]))
 
 
 def _anchors(passages: DataFrame, windows: Windows) -> DataFrame:

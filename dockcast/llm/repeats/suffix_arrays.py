@@ -57,7 +57,10 @@ def _judge_blocks(passages: pa.RecordBatch, width: int) -> Iterator[pa.RecordBat
     repeated = np.zeros(len(data), bool)
     repeated[expand_ranges(bounds[:-1], lengths - width)] = True
     undecided = repeated & np.repeat(passages["split"].to_numpy(zero_copy_only=False), lengths)
-    repeated[_earliest_starts(data, repeated, width)] = False
+    # Copies of a passage would only add neighbours behind its suffixes, so it is sorted once.
+    once = np.unique(passages["data"].dictionary_encode().indices, return_index=True)[1]
+    entered = expand_ranges(bounds[once], lengths[once])
+    repeated[entered[_earliest_starts(data[entered], repeated[entered], width)]] = False
     for marks, with_data in ((repeated, False), (undecided & ~repeated, True)):
         first, stop = true_runs(marks)
         row = bounds.searchsorted(first, "right") - 1
