@@ -211,7 +211,7 @@ def bikes_weather_console(spark: SparkSession, args: Namespace) -> None:
     job = combined.BikesWithWeather(*_both_topics(args), args.municipality, windows, args.lateness)
     job.start_windows(spark, show, run).awaitTermination()
     if args.close:
-        job.close_windows(spark, show, run).awaitTermination()
+        show(job.open_windows(spark, run), "open")
 
 
 @_command(opt.both_topics, opt.municipality, *_TO_FOLDER)

@@ -20,7 +20,7 @@ from dockcast.functions.times import (
 )
 from dockcast.operators.ordered import with_next_time
 from dockcast.operators.updates import weather_observations
-from dockcast.operators.windows import DEFAULT_WINDOWS, WATERMARK_CLOCK, SlidingWindows
+from dockcast.operators.windows import DEFAULT_WINDOWS, WATERMARK_CLOCK, SlidingWindows, moved_back
 from dockcast.schemas import BIKES
 
 
@@ -94,33 +94,66 @@ def same_instant_windows(
         sides = [windows.watermarked(side, "instant", lateness) for side in sides]
         key.append(WATERMARK_CLOCK)
 
-    instants = (
-        sides[0]
-        .unionByName(sides[1], allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(
-            F.count("reading").alias("readings"),
-            F.count("observation").alias("observations"),
-            F.sum(BIKES).alias("bikes"),
-            *(F.sum(name).alias(f"{name}_sum") for name in ("temperature", "wind")),
-            *(F.count(name).alias(f"{name}_count") for name in ("temperature", "wind")),
-        )
-        .where((F.col("readings") > 0) & (F.col("observations") > 0))
-    )
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    instants = both.groupBy(*key).agg(*_named(_instant_sums()))
+    return _with_means(_paired_windows(instants, windows))
 
-    def mean_over_pairs(name: str) -> Column:
-        weight = F.col("readings").cast("double")
-        total, count = F.sum(weight * F.col(f"{name}_sum")), F.sum(weight * F.col(f"{name}_count"))
-        return F.try_divide(total, count).alias(f"avg_{name}")
 
-    measures = [
-        F.sum(F.col("readings") * F.col("observations")).alias("pairs"),
-        F.sum(F.col("bikes") * F.col("observations")).alias("total_bikes_available"),
-        mean_over_pairs("temperature"),
-        mean_over_pairs("wind"),
-    ]
-    totals = windows.aggregate(instants, "instant", [utc_day("instant").alias("date")], measures)
-    return totals.withColumn("date", F.col("date").cast("string"))
+def unfinished_windows(
+    instant_state: DataFrame, window_state: DataFrame, windows: SlidingWindows = DEFAULT_WINDOWS
+) -> DataFrame:
+    """What a stream of :func:`same_instant_windows` would still emit if its input ended now.
+
+    Each state holds the keys and then the sums of one of its two aggregations. An instant leaves
+    the first as it is added to the second, so every pair counts once.
+    """
+    instants = instant_state.toDF("instant", WATERMARK_CLOCK, *_instant_sums())
+    begun = moved_back(window_state.toDF("window", "moved", "date", *_window_sums()))
+    waiting = _paired_windows(instants.drop(WATERMARK_CLOCK), windows)
+    totals = {name: F.sum(name) for name in _window_sums()}
+    return _with_means(begun.unionByName(waiting).groupBy("window", "date").agg(*_named(totals)))
+
+
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def _instant_sums() -> dict[str, Column]:
+    return {
+        "readings": F.count("reading"),
+        "observations": F.count("observation"),
+        "bikes": F.sum(BIKES),
+        "temperature_sum": F.sum("temperature"),
+        "temperature_count": F.count("temperature"),
+        "wind_sum": F.sum("wind"),
+        "wind_count": F.count("wind"),
+    }
+
+
+def _window_sums() -> dict[str, Column]:
+    weather = ("temperature_sum", "temperature_count", "wind_sum", "wind_count")
+    return {
+        "pairs": F.sum(F.col("readings") * F.col("observations")),
+        "total_bikes_available": F.sum(F.col("bikes") * F.col("observations")),
+        **{name: F.sum(F.col("readings").cast("double") * F.col(name)) for name in weather},
+    }
+
+
+def _paired_windows(instants: DataFrame, windows: SlidingWindows) -> DataFrame:
+    paired = instants.where((F.col("readings") > 0) & (F.col("observations") > 0))
+    day = utc_day("instant").alias("date")
+    return windows.aggregate(paired, "instant", [day], _named(_window_sums()))
+
+
+def _with_means(sums: DataFrame) -> DataFrame:
+    return sums.select(
+        "window",
+        F.col("date").cast("string"),
+        "pairs",
+        "total_bikes_available",
+        F.try_divide("temperature_sum", "temperature_count").alias("avg_temperature"),
+        F.try_divide("wind_sum", "wind_count").alias("avg_wind"),
+    )
 
 
 def match_coverage(readings: DataFrame, weather: DataFrame) -> DataFrame:

@@ -66,17 +66,18 @@ class SlidingWindows:
         length, slide = interval_text(self.length), interval_text(self.slide)
         if WATERMARK_CLOCK not in rows.columns:
             return rows.groupBy(F.window(time, length, slide), *keys).agg(*measures)
+        moved = micros_between(time, WATERMARK_CLOCK).alias("moved")
+        clock_windows = F.window(WATERMARK_CLOCK, length, slide)
+        return moved_back(rows.groupBy(clock_windows, moved, *keys).agg(*measures))
 
-        def true_bound(name: str) -> Column:
-            return F.timestamp_micros(F.unix_micros(f"window.{name}") - F.col("moved")).alias(name)
 
-        moved = micros_between(time, WATERMARK_CLOCK).alias("moved")
-        return (
-            rows.groupBy(F.window(WATERMARK_CLOCK, length, slide), moved, *keys)
-            .agg(*measures)
-            .withColumn("window", F.struct(true_bound("start"), true_bound("end")))
-            .drop("moved")
-        )
+def moved_back(rows: DataFrame) -> DataFrame:
+    """Turn each ``window`` on the watermark's clock into the true one, ``moved`` micros earlier."""
+
+    def true_bound(name: str) -> Column:
+        return F.timestamp_micros(F.unix_micros(f"window.{name}") - F.col("moved")).alias(name)
+
+    return rows.withColumn("window", F.struct(true_bound("start"), true_bound("end"))).drop("moved")
 
 
 DEFAULT_WINDOWS = SlidingWindows()

@@ -18,6 +18,8 @@ from dockcast.sinks.console import print_batch
 from dockcast.sinks.exports import export_table
 from dockcast.sinks.result_log import ResultLog
 from dockcast.sources import tables
+from dockcast.storage.files import unique_name
+from dockcast.storage.frames import cached
 from dockcast.storage.scratch import work_folder
 from dockcast.streaming.combined import PAIRED_WINDOWS_SCHEMA, BikesWithWeather, hours_table
 from dockcast.streaming.runner import Run
@@ -104,8 +106,10 @@ def bikes_weather_to_console(
         if not news.isEmpty():
             fan_out(print_batch, printed.append)(news, batch)
 
-    for start in (job.start_windows, job.close_windows):
-        start(spark, print_news, Run.inside(folder)).awaitTermination()
+    run = Run.inside(folder)
+    job.start_windows(spark, print_news, run).awaitTermination()
+    with cached(job.open_windows(spark, run)) as still_open:
+        print_news(still_open, f"{unique_name()}-open")
     newest = first_per_key(printed.read(spark), key, [F.desc("pairs")])
     return newest.drop("window", "pairs", "batch")
 

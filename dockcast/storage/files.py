@@ -69,14 +69,6 @@ class Folder:
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"cannot move {self.join(name)} to {self.join(new_name)}")
 
-    def copy_to(self, other: "Folder") -> None:
-        """Copy the folder with all that it holds. The other must not exist yet."""
-        copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
-        if other.exists() or not copy(
-            self._fs, self._at(""), other._fs, other._at(""), False, self._fs.getConf()
-        ):
-            raise OSError(f"cannot copy {self.path} to {other.path}")
-
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._at(name))

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockcast.defaults import JOIN_LATENESS, MUNICIPALITY
-from dockcast.functions.literals import literal_rows
+from dockcast.functions.literals import no_rows
 from dockcast.functions.measures import in_municipality
-from dockcast.functions.payloads import LATEST_SECOND
 from dockcast.functions.times import hour_start, utc_day, utc_month
-from dockcast.operators.joins import same_instant_windows
+from dockcast.operators.joins import same_instant_windows, unfinished_windows
 from dockcast.operators.latest import with_weather_hour
 from dockcast.operators.messages import STATION_FEED, WEATHER_FEED
 from dockcast.operators.ordered import last_arrival_first
@@ -25,18 +24,14 @@ from dockcast.schemas import BIKES, COMMUNE
 from dockcast.sinks import Sink
 from dockcast.sinks.keyed_table import KeyedTable
 from dockcast.sources.topics import Topic
-from dockcast.storage.files import Folder
 from dockcast.streaming.distinct import distinct_then_summarize
-from dockcast.streaming.runner import LARGE_STATE, Run, consume, fork, start
+from dockcast.streaming.runner import LARGE_STATE, Run, consume, has_state, read_state, start
 
 PAIRED_WINDOWS_SCHEMA = (
     "window STRUCT<start: TIMESTAMP, end: TIMESTAMP>, date STRING, pairs BIGINT,"
     " total_bikes_available BIGINT, avg_temperature DOUBLE, avg_wind DOUBLE"
 )
 
-_END_OF_INPUT = "end-of-input"
-_END_OF_INPUT_SCHEMA = "time TIMESTAMP"
-
 
 @dataclass(frozen=True)
 class BikesWithWeather:
@@ -53,33 +48,20 @@ class BikesWithWeather:
 
         A window closes when both topics have moved past its end by the allowance for lateness.
         """
-        progress = Folder(spark, run.progress)
-        progress.create(_END_OF_INPUT)
-        end = spark.readStream.schema(_END_OF_INPUT_SCHEMA).parquet(
-            progress.join(_END_OF_INPUT), recursiveFileLookup=True
-        )
-
-        def until_end(messages: DataFrame, time: str) -> DataFrame:
-            return messages.unionByName(end.toDF(time), allowMissingColumns=True)
-
-        results = same_instant_windows(
-            until_end(self._stations(spark, run), "duedate"),
-            until_end(consume(spark, self.weather_topic, WEATHER_FEED, run), "date"),
-            self.windows,
-            self.lateness,
-        )
+        weather = consume(spark, self.weather_topic, WEATHER_FEED.only("temperature", "wind"), run)
+        stations = self._stations(spark, run)
+        results = same_instant_windows(stations, weather, self.windows, self.lateness)
         return start(results, sink, "append", run, LARGE_STATE)
 
-    def close_windows(self, spark: SparkSession, sink: Sink, run: Run) -> StreamingQuery:
-        """Emit the windows that :meth:`start_windows` has left open, as if both topics had ended.
+    def open_windows(self, spark: SparkSession, run: Run) -> DataFrame:
+        """The windows that a stopped :meth:`start_windows` has left open, as they stand.
 
-        This moves the clock past every possible time, in a copy of the progress. The run itself can
-        go on, and will emit these windows again when they do close, with any pairs added by then.
+        The run can go on, and will emit them when they do close, with any pairs added by then.
         """
-        ending = fork(spark, run)
-        end_of_time = literal_rows(spark, [(2 * LATEST_SECOND,)], _END_OF_INPUT_SCHEMA)
-        Folder(spark, ending.progress).publish(f"{_END_OF_INPUT}/now", end_of_time.write.parquet)
-        return self.start_windows(spark, sink, ending)
+        if not has_state(spark, run):
+            return no_rows(spark, PAIRED_WINDOWS_SCHEMA)
+        window_state, instant_state = read_state(spark, run, 0), read_state(spark, run, 1)
+        return unfinished_windows(instant_state, window_state, self.windows)
 
     def start_hours(self, spark: SparkSession, output: str, run: Run) -> StreamingQuery:
         """Keep, per UTC hour, the mean of its distinct readings beside its newest weather.

@@ -8,17 +8,18 @@ from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dockcast.functions.times import interval_text
 from dockcast.operators.messages import Feed, decode
+from dockcast.schemas import struct_of
 from dockcast.session import configured
 from dockcast.sinks import Sink
 from dockcast.sources.topics import Topic
 from dockcast.storage.files import Folder, unique_name
 from dockcast.storage.frames import cached
-from dockcast.storage.scratch import work_folder
 
 # For state that grows with the stations or instants: keep it on disk and upload only the changes.
 LARGE_STATE = {
@@ -68,14 +69,25 @@ class Run:
         return replace(self, progress=posixpath.join(self.progress, name))
 
 
-def fork(spark: SparkSession, run: Run) -> Run:
-    """A run under a new name that goes on from a copy of the progress of a stopped ``run``."""
-    original, copy = Folder(spark, run.progress), Folder(spark, work_folder(spark, "fork"))
-    if original.exists():
-        original.copy_to(copy)
-    if copy.exists(_RUN_NAME_FILE):
-        copy.move(_RUN_NAME_FILE, f"forked-from/{unique_name()}")
-    return replace(run, progress=copy.path, continuous=False)
+def has_state(spark: SparkSession, run: Run) -> bool:
+    """Whether ``run`` has finished a batch, so that :func:`read_state` has something to read."""
+    return Folder(spark, run.progress).find_last("commits/[0-9]*") is not None
+
+
+def read_state(spark: SparkSession, run: Run, operator: int) -> DataFrame:
+    """The keys and then the running values of a stopped ``run``'s aggregation.
+
+    Stateful operators are numbered from 0, starting at the sink. The executors read the state
+    where it lies, and leave it unchanged.
+    """
+    state = spark.read.format("statestore").option("operatorId", operator).load(run.progress)
+
+    def numbered(part: str) -> Column:
+        """Spark calls every sum ``sum``, and would mix up fields that share a name."""
+        fields = enumerate(state.schema[part].dataType)
+        return F.col(part).cast(struct_of(**{f"{part}_{at}": f.dataType for at, f in fields}))
+
+    return state.select(numbered("key"), numbered("value")).select("key.*", "value.*")
 
 
 def consume(spark: SparkSession, topic: Topic, feed: Feed, run: Run) -> DataFrame:

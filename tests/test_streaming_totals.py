@@ -16,7 +16,7 @@ from dockcast.sinks.result_log import ResultLog
 from dockcast.sources import tables
 from dockcast.streaming.bike_totals import TOTALS_SCHEMA, BikeTotals, totals_table
 from dockcast.streaming.combined import BikesWithWeather
-from dockcast.streaming.runner import NO_IDLE_BATCHES, consume, running, start, wait_for
+from dockcast.streaming.runner import consume, running, start, wait_for
 from dockcast.streaming.weather import start_averages
 from tests.builders import (
     at,
@@ -27,7 +27,7 @@ from tests.builders import (
     weather_message,
     write_tables,
 )
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.streams import Recorder, files_under, lose_last_commit
 
 # Time and bikes of one message per batch; the last one is an hour late.
@@ -175,18 +175,28 @@ def test_a_joined_window_is_emitted_once_when_both_topics_have_passed_it(
         closed = {"09:55": (6, 9.0), "10:00": (6, 9.0)}
         assert emitted_after(query, [("10:00", 2), ("10:15", 4)], [("10:00", 10)]) == closed
         assert emitted_after(query, [("10:00", 100), ("20:00", 7)], [("10:00", 100)]) == {}
-    job.close_windows(spark, sink, run).awaitTermination()
-    assert by_window(sink.take(), 3) == {"19:55": 7, "20:00": 7}
+    assert by_window(rows_of(job.open_windows(spark, run)), 3) == {"19:55": 7, "20:00": 7}
 
 
-def test_closing_that_was_cut_short_can_be_repeated(spark, station_topic, weather_topic, run):
+def test_open_windows_can_be_read_again_and_still_close(spark, station_topic, weather_topic, run):
     job, sink = BikesWithWeather(station_topic, weather_topic), Recorder()
-    send(station_topic, station_message("10:00", bikes=3))
-    send(weather_topic, weather_message("10:00"))
-    job.close_windows(spark, sink, replace(run, settings=NO_IDLE_BATCHES)).awaitTermination()
-    assert sink.take() == []
-    job.close_windows(spark, sink, run).awaitTermination()
-    assert by_window(sink.take(), 3) == {"09:55": 3, "10:00": 3}
+
+    def run_with(*instants: tuple[str, int, int]) -> list:
+        send(station_topic, *(station_message(time, bikes=bikes) for time, bikes, _ in instants))
+        send(weather_topic, *(weather_message(time, degrees) for time, _, degrees in instants))
+        job.start_windows(spark, sink, run).awaitTermination()
+        return sink.take()
+
+    def measures(rows: list) -> dict:
+        return by_window([(row[0], row[2:5]) for row in rows])
+
+    assert rows_of(job.open_windows(spark, run)) == []
+    # The watermark stops at 10:04, so the window from 10:00 has an instant on either side of it.
+    assert run_with(("10:01", 3, 8), ("10:09", 4, 11)) == []
+    expected = {"09:55": (1, 3, 8.0), "10:00": (2, 7, 9.5), "10:05": (1, 4, 11.0)}
+    assert measures(rows_of(job.open_windows(spark, run))) == expected
+    assert measures(rows_of(job.open_windows(spark, run))) == expected
+    assert measures(run_with(("12:00", 1, 5))) == expected
 
 
 def test_the_joined_plan_goes_on_after_it_has_printed_everything(spark, tmp_path, output, capsys):
