@@ -66,7 +66,12 @@ def document_key(id_column: str, text_column: str) -> Column:
 
 
 def one_row_per(rows: DataFrame, key: str, text_column: str) -> DataFrame:
-    """One of the rows with each value of ``key``, chosen by the columns other than the text."""
+    """One of the rows with each value of ``key``, chosen by the columns other than the text.
+
+    A join on ``key`` can follow without a second shuffle of the texts. For that all fields of the
+    key are declared nullable, like those of a stored table; otherwise the join would cast the key.
+    """
+    rows = rows.withColumn(key, F.col(key).cast(rows.schema[key].dataType.simpleString()))
     others = [f"`{name.replace('`', '``')}`" for name in rows.columns if name != text_column]
     place = spare_name(rows, "place")
     order = Window.partitionBy(key).orderBy(F.struct(*others).cast("string"))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import portions, span_hashes, whole_groups, window_hashes
 from dockcast.llm.components import component_roots
-from dockcast.llm.frames import running_totals, stored, with_summary
+from dockcast.llm.frames import document_key, one_row_per, running_totals, stored, with_summary
 from dockcast.session import configured
 from tests.builders import frame
 from tests.comparison import assert_rows
+from tests.llm.corpus import documents
 
 
 def test_tables_are_stored_in_the_folder_that_the_session_names(spark):
@@ -71,3 +72,13 @@ def test_hashes_are_equal_exactly_for_equal_content():
         for hashes in (window_hashes(data, width), span_hashes(data, starts, starts + width)):
             pairs = set(zip(contents, hashes.tolist(), strict=True))
             assert len(pairs) == len(set(contents)) == len(set(hashes.tolist()))
+
+
+def test_texts_are_shuffled_once_to_drop_repeated_rows_and_join_a_stored_table(spark):
+    docs = stored(documents(spark, ["a", "a", "b", None], [1, 1, 2, None]), "documents")
+    keyed = docs.withColumn("key", document_key("doc_id", "text"))
+    keys = stored(keyed.select("key").distinct(), "keys")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = one_row_per(keyed, "key", "text").join(keys, "key")
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+        assert joined.count() == 3
