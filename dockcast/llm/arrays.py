@@ -27,7 +27,7 @@ def run_lengths(starts: np.ndarray, total: int) -> np.ndarray:
 
 def expand_ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The numbers of all ranges ``[start, start + length)``, one range after the other."""
-    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+    return np.arange(lengths.sum()) + (starts - lengths.cumsum() + lengths).repeat(lengths)
 
 
 def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:

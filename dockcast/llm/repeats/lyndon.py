@@ -6,14 +6,20 @@ appended to the word of each member's previous smaller suffix, which moves those
 groups. The second phase goes up through the finished groups and emits the order within each, which
 follows from suffixes that have been emitted before.
 
-Consecutive groups that do not depend on one another are handled in one array step.
+Consecutive groups that do not depend on one another are handled in one array step, and so are the
+next groups of all the texts that are sorted together. Many short texts therefore take far fewer
+steps than one long one.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 
-from dockcast.llm.arrays import run_lengths, run_starts
+from dockcast.llm.arrays import expand_ranges, run_lengths, run_starts
 
-_FIRST_REACH = 64
+# The 256 bytes, and two smaller symbols that enclose each text.
+_SYMBOLS = 258
+_FIRST_REACH = 16
 _LOW_HALF = (1 << 32) - 1
 
 
@@ -23,18 +29,21 @@ class _Groups:
     def __init__(self, text: np.ndarray):
         size = len(text)
         self.order = np.argsort(text, kind="stable")
-        self.slot = np.empty(size, np.int64)
-        self.slot[self.order] = np.arange(size)
+        # A suffix's four numbers are read together, so they lie side by side in memory.
+        self.slot, self.group, self.left, self.right = np.empty((size, 4), np.int64).T
+        # The suffixes not yet visited, as a linked list. To the left lies the previous smaller one.
+        places = np.arange(-1, size + 1)
+        self.left[:], self.slot[self.order], self.right[:] = places[:-2], places[1:-1], places[2:]
         counts = np.bincount(text)
         starts = np.cumsum(counts) - counts
-        self.group = starts[text]
+        self.group[:] = starts[text]
         self.end = np.zeros(size, np.int64)
         self.end[starts[counts > 0]] = (starts + counts)[counts > 0]
 
     def split_off(self, moving: np.ndarray, reason: np.ndarray) -> None:
         """Move suffixes to new groups at the top of their own, one for each value of ``reason``."""
         old = self.group[moving]
-        ranked = np.argsort(old * (reason.max() + 1) + reason)
+        ranked = (old << 32 | reason).argsort()
         moving, old, reason = moving[ranked], old[ranked], reason[ranked]
         starts = run_starts(old)
         counts = run_lengths(starts, len(moving))
@@ -55,24 +64,23 @@ class _Groups:
         self.order[slots], self.slot[moving] = moving, slots
 
 
-def _group_by_lyndon_words(groups: _Groups) -> tuple[np.ndarray, np.ndarray]:
-    """Refine the groups. Returns how often each suffix's word repeats, and what follows."""
-    size = len(groups.order)
-    # The suffixes not yet visited, as a linked list. To the left lies the previous smaller one.
-    left, right = np.arange(-1, size - 1), np.arange(1, size + 1)
-    repeats = np.ones(size, np.int64)
-    top, reach = size, _FIRST_REACH
-    while top > 2:
-        edge = groups.group[groups.order[max(top - reach, 2) - 1]]
-        bottom = groups.end[edge] if groups.end[edge] < top else edge
-        members = groups.order[bottom:top]
+def _group_by_lyndon_words(groups: _Groups, bounds: np.ndarray) -> np.ndarray:
+    """Refine the groups of each text. Returns how often each suffix's word repeats."""
+    left, right = groups.left, groups.right
+    repeats = np.ones(len(groups.order), np.int32)
+    top, lowest, reach = bounds[1:], bounds[:-1] + 2, np.full(len(bounds) - 1, _FIRST_REACH)
+    while (busy := top > lowest).any():
+        top, lowest, reach = top[busy], lowest[busy], reach[busy]
+        edge = groups.group[groups.order[np.maximum(top - reach, lowest) - 1]]
+        bottom = np.where(groups.end[edge] < top, groups.end[edge], edge)
+        sizes = top - bottom
+        members = groups.order[expand_ranges(bottom, sizes)]
         group, neighbour = groups.group[members], groups.group[left[members]]
         # Of two groups with adjacent members, the lower one must wait for the higher.
-        clash = (neighbour >= bottom) & (neighbour != group)
-        keys = group << 32 | members
-        if clash.any():
-            first = groups.end[np.minimum(group, neighbour)[clash].max()]
-            keys, bottom = keys[first - bottom :], first
+        lower = np.minimum(group, neighbour) * (neighbour != group)
+        waiting = np.maximum.reduceat(lower, sizes.cumsum() - sizes)
+        bottom = np.where(waiting < bottom, bottom, groups.end[waiting])
+        keys = (group << 32 | members)[group >= bottom.repeat(sizes)]
         keys.sort()
         group, members = keys >> 32, keys & _LOW_HALF
 
@@ -82,40 +90,62 @@ def _group_by_lyndon_words(groups: _Groups) -> tuple[np.ndarray, np.ndarray]:
         smaller, after = before[heads], right[members[heads + counts - 1]]
         right[smaller], left[after] = after, smaller
         if len(heads) < len(members):
-            right[members] = np.repeat(after, counts)
-            repeats[members] = np.repeat(heads + counts, counts) - np.arange(len(members))
+            periodic = np.flatnonzero(counts > 1)
+            times = counts[periodic]
+            chained = members[expand_ranges(heads[periodic], times)]
+            right[chained] = after[periodic].repeat(times)
+            repeats[chained] = -expand_ranges(-times, times)
         # A group has a slot for every repeat, so this orders by word and then by repeats.
-        groups.split_off(smaller, group[heads] - bottom + counts)
-        top, reach = bottom, max(2 * (top - bottom), _FIRST_REACH)
-    return repeats, right
+        groups.split_off(smaller, group[heads] + counts)
+        top, reach = bottom, (reach + 3 * (top - bottom) + _FIRST_REACH) // 3
+    return repeats
 
 
-def _emit(groups: _Groups, repeats: np.ndarray, after: np.ndarray) -> None:
+def _emit(groups: _Groups, repeats: np.ndarray, bounds: np.ndarray) -> None:
     """Sort each group by the repeats of its word and then by the suffix after them."""
     order, rank = groups.order, groups.slot
-    group = groups.group[order]
-    slots = np.flatnonzero(groups.end[group] - group > 1)
-    members, group = order[slots], group[slots]
-    after = after[members]
+    names = np.flatnonzero(groups.end > 0)
+    sizes = run_lengths(names, len(order))
+    tied = (sizes > 1).repeat(sizes)
+    slots = np.flatnonzero(tied)
+    members, group = order[slots], names.repeat(sizes * (sizes > 1))
+    after = groups.right[members]
     source = groups.group[after]
-    source[groups.end[source] - source == 1] = 0
+    source *= tied[source]
     keys = (group + repeats[members]) << 32
-    done, reach = 0, _FIRST_REACH
-    while done < len(slots):
-        stop = group.searchsorted(group[min(done + reach, len(slots)) - 1], "right")
-        waiting = source[done:stop] >= group[done]
-        if waiting.any():
-            stop = group.searchsorted(group[done + waiting.argmax()])
-        ready = slice(done, stop)
-        emitted = members[ready][np.argsort(keys[ready] | rank[after[ready]])]
+    done, last = slots.searchsorted(bounds[:-1]), slots.searchsorted(bounds[1:])
+    reach = np.full(len(done), _FIRST_REACH)
+    while (busy := done < last).any():
+        done, last, reach = done[busy], last[busy], reach[busy]
+        edge = np.minimum(done + reach, last) - 1
+        stop = edge + groups.end[group[edge]] - slots[edge]
+        sizes = stop - done
+        ahead = expand_ranges(done, sizes)
+        waiting = np.where(source[ahead] >= group[done].repeat(sizes), ahead, len(slots))
+        waiting = np.minimum.reduceat(waiting, sizes.cumsum() - sizes)
+        first = waiting[held := waiting < stop]
+        stop[held] = first + group[first] - slots[first]
+        ready = expand_ranges(done, stop - done)
+        emitted = members[ready][(keys[ready] | rank[after[ready]]).argsort()]
         order[slots[ready]], rank[emitted] = emitted, slots[ready]
-        done, reach = stop, max(4 * (stop - done), _FIRST_REACH)
+        done, reach = stop, 2 * (stop - done) + _FIRST_REACH
+
 
+def suffix_array(data: np.ndarray, cuts: Sequence[int] = ()) -> np.ndarray:
+    """The starts of the suffixes of an array of bytes, from the smallest suffix to the largest.
 
-def suffix_array(data: np.ndarray) -> np.ndarray:
-    """The starts of the suffixes of an array of bytes, from the smallest suffix to the largest."""
+    Ascending ``cuts`` divide the bytes into texts. Each gets a suffix array of its own, which takes
+    the text's place in the result and counts from the start of ``data``.
+    """
+    lengths = np.diff([0, *cuts, len(data)])
+    numbers, bounds = np.arange(len(lengths)), np.cumsum([0, *(lengths + 2)])
     # Smaller symbols at both ends give every suffix a previous and a next smaller one.
-    text = np.pad(data.astype(np.uint16) + 2, 1, constant_values=(1, 0))
+    symbol_type = np.min_scalar_type(_SYMBOLS * len(lengths))
+    text = (_SYMBOLS * numbers).astype(symbol_type).repeat(lengths + 2)
+    inner = np.ones(len(text), bool)
+    inner[bounds[:-1]] = inner[bounds[1:] - 1] = False
+    text[bounds[:-1]] += 1
+    text[inner] += data.astype(symbol_type) + 2
     groups = _Groups(text)
-    _emit(groups, *_group_by_lyndon_words(groups))
-    return groups.order[2:] - 1
+    _emit(groups, _group_by_lyndon_words(groups, bounds), bounds)
+    return groups.order[np.roll(inner, 1)] - (2 * numbers + 1).repeat(lengths)

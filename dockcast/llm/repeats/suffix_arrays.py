@@ -15,11 +15,19 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.llm.arrays import expand_ranges, joined_bytes, true_runs, whole_groups
+from dockcast.llm.arrays import (
+    expand_ranges,
+    joined_bytes,
+    run_lengths,
+    run_starts,
+    true_runs,
+    whole_groups,
+)
 from dockcast.llm.frames import spare_name, stored
 from dockcast.llm.repeats.lyndon import suffix_array
 from dockcast.llm.repeats.passages import (
@@ -35,13 +43,21 @@ from dockcast.llm.repeats.removal import cut_repeats
 from dockcast.llm.repeats.units import Bytes
 
 _COMPARED_AT_ONCE = 1 << 19
+# Blocks that start within so many bytes of each other share a suffix array.
+_SHARED_ARRAY_BYTES = 1 << 13
+
+
+def _array_numbers(passages: pa.RecordBatch) -> np.ndarray:
+    """The suffix array of each of the passages, which are sorted by ``part``."""
+    sizes = pc.binary_length(passages["data"]).to_numpy()
+    firsts = run_starts(passages["part"].to_numpy())
+    numbers = (sizes.cumsum() - sizes)[firsts] // _SHARED_ARRAY_BYTES
+    return numbers.repeat(run_lengths(firsts, len(sizes)))
 
 
-def _earliest_starts(data: np.ndarray, is_start: np.ndarray, width: int) -> np.ndarray:
-    """The first of the marked positions at which each distinct window of ``width`` bytes starts."""
-    order = suffix_array(data)
-    order = order[is_start[order]]
-    windows, step = sliding_window_view(data, width), _COMPARED_AT_ONCE // width
+def _earliest_starts(data: np.ndarray, order: np.ndarray, width: int) -> np.ndarray:
+    """Among sorted suffixes, the first start of each distinct window of ``width`` bytes."""
+    windows, step = sliding_window_view(data, width), max(_COMPARED_AT_ONCE // width, 1)
     differs = np.ones(len(order), bool)
     for at in range(1, len(order), step):
         some = windows[order[at - 1 : at + step]]
@@ -51,7 +67,7 @@ def _earliest_starts(data: np.ndarray, is_start: np.ndarray, width: int) -> np.n
 
 def _judge_blocks(passages: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
     """Ranges of repeated windows and, with ``data``, those that a split block leaves open."""
-    passages = in_corpus_order(passages)
+    passages = in_corpus_order(passages.append_column("array", _array_numbers(passages)))
     data, bounds = joined_bytes(passages["data"], b"\0")
     lengths = np.diff(bounds)
     repeated = np.zeros(len(data), bool)
@@ -59,8 +75,12 @@ def _judge_blocks(passages: pa.RecordBatch, width: int) -> Iterator[pa.RecordBat
     undecided = repeated & np.repeat(passages["split"].to_numpy(zero_copy_only=False), lengths)
     # Copies of a passage would only add neighbours behind its suffixes, so it is sorted once.
     once = np.unique(passages["data"].dictionary_encode().indices, return_index=True)[1]
+    array = passages["array"].to_numpy()
+    once = once[np.argsort(array[once], kind="stable")]
     entered = expand_ranges(bounds[once], lengths[once])
-    repeated[entered[_earliest_starts(data[entered], repeated[entered], width)]] = False
+    cuts = lengths[once].cumsum()[run_starts(array[once])[1:] - 1]
+    order = entered[suffix_array(data[entered], cuts)]
+    repeated[_earliest_starts(data, order[repeated[order]], width)] = False
     for marks, with_data in ((repeated, False), (undecided & ~repeated, True)):
         first, stop = true_runs(marks)
         row = bounds.searchsorted(first, "right") - 1
@@ -108,7 +128,7 @@ def remove_repeated_bytes(
     Earlier means in a document with a smaller id, or further left in the same one. The text is
     replaced by what is left, with U+FFFD for a character that was cut in two. Added are the exact
     ``kept_bytes``, the former ``n_bytes``, ``n_removed``, and the maximal removed ``spans``.
-    ``array_bytes`` is the text per suffix array, which takes about 100 times that in memory; it
+    ``array_bytes`` is the text sorted at once, which takes about 100 times that in memory; it
     does not change the result.
 
     A null text counts as empty and stays null. Long texts count in full. Null ids come last, and

@@ -7,7 +7,7 @@ from random import Random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from dockcast.llm import tables
@@ -75,6 +75,17 @@ def test_the_suffix_array_sorts_all_suffixes(parts):
     assert suffix_array(np.frombuffer(text, np.uint8)).tolist() == expected
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(st.tuples(few_symbols, st.integers(1, 6), few_symbols), min_size=1, max_size=6))
+@example([(b"ab", 2, b"a")] * 300)
+def test_texts_that_are_sorted_together_each_get_their_own_array(parts):
+    texts, expected, cuts = [part * times + rest for part, times, rest in parts], [], []
+    for text in texts:
+        cuts.append(len(expected))
+        expected += [cuts[-1] + at for at in sorted(range(len(text)), key=lambda at: text[at:])]
+    assert suffix_array(np.frombuffer(b"".join(texts), np.uint8), cuts[1:]).tolist() == expected
+
+
 def test_the_suffix_array_sorts_prose_with_long_repeats():
     text = (prose(900, 1) + prose(500, 2) + prose(700, 1)).encode()
     expected = sorted(range(len(text)), key=lambda start: text[start:])
