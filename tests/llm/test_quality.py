@@ -4,6 +4,8 @@ from base64 import encodebytes
 from collections import Counter
 from random import Random
 
+import pytest
+
 from dockcast.llm import tables
 from dockcast.llm.quality import PROSE_BANDS, drop_low_quality, fit_bands, judge_quality
 from dockcast.llm.queries import quality_verdicts
@@ -61,12 +63,47 @@ def test_compression_rejects_what_the_counts_let_through(spark):
     assert [row["kept"] for row in verdicts] == [reason is None for reason in cases.values()]
 
 
-def test_fitted_bands_narrow_only_where_there_are_examples(spark):
+def test_fitted_bands_narrow_also_beyond_the_examples(spark):
     docs = documents(spark, [prose(80 + 2 * seed, seed) for seed in range(100)] + [None, ""])
     fitted = {length: band for length, *band in fit_bands(docs, docs).bands}
     given = {length: band for length, *band in PROSE_BANDS}
     assert given[1024][0] < fitted[1024][0] < fitted[1024][1] < given[1024][1]
-    assert fitted[16384] == given[16384]
+    assert given[16384][0] < fitted[16384][0] < fitted[16384][1] < given[16384][1]
+
+
+def symbol_spam(text: str) -> str:
+    """Junk made up for the tests: every word trails a run of one symbol."""
+    random = Random(1)
+    return " ".join(word + 5 * random.choice("#*$") for word in text.split())
+
+
+@pytest.mark.parametrize(
+    "counts", [range(80, 1280, 10), [int(60 * 1.11**n) for n in range(45)]], ids=["dense", "sparse"]
+)
+def test_junk_goes_and_prose_stays_at_lengths_without_examples(spark, counts):
+    good = documents(spark, [prose(count, count) for count in counts])
+    junk = [symbol_spam(prose(90_000, 1))[:size] for size in (45_000, 1_000_000)]
+    clean = [prose(count, 2) for count in (50, 6_500, 400_000)]
+    verdicts = records(judge_quality(documents(spark, junk + clean), fit_bands(good, good)))
+    assert not any(row["base_failed"] for row in verdicts)
+    assert [row["kept"] for row in verdicts] == [False, False, True, True, True]
+
+
+def test_bands_are_carried_to_texts_shorter_than_the_examples(spark):
+    good = documents(spark, [prose(count, count) for count in range(400, 1200, 10)])
+    docs = documents(spark, [symbol_spam(prose(80, 1)), *(prose(60 + n, n) for n in range(80))])
+    verdicts = records(judge_quality(docs, fit_bands(good, good)))
+    assert [row["reason"] for row in verdicts] == ["repetitive"] + [None] * 80
+
+
+def test_rare_lengths_keep_their_examples_in_a_bounded_sample(spark):
+    long = [prose(3500 + 60 * seed, seed) for seed in range(40)]
+    docs = documents(spark, long + [prose(80 + seed % 50, seed) for seed in range(2000)])
+    sampled, whole = (
+        {length: band for length, *band in fit_bands(docs, docs, max_examples=count).bands}
+        for count in (200, 3000)
+    )
+    assert sampled[32768] == pytest.approx(whole[32768])
 
 
 def test_bands_fitted_to_half_the_ratings_sort_the_other_half(spark, sample_data):
