@@ -1,8 +1,8 @@
-"""Finding benchmark items in documents by SimHash over item-sized windows.
+"""Finding benchmark items in documents by comparing them with item-sized windows.
 
-For each item length, every window of that many words gets a SimHash. A multi-index over blocks of
-the fingerprint then finds every item that lies within a Hamming radius. The weighted Jaccard
-similarity of the shingles, each weighing as much as it occurs, verifies the candidates.
+A window is a leak if the weighted Jaccard similarity of its shingles to those of an item, each
+weighing as much as it occurs, reaches a threshold. An index of the items' shingles rules out the
+windows that share too few of them to reach it, and all others are compared in full.
 
 The benchmark travels to the documents, so texts are not shuffled. A benchmark beyond a stated size
 goes in several shards, with one pass over the corpus for each.
@@ -30,6 +30,7 @@ from dockcast.llm.arrays import (
 )
 from dockcast.llm.frames import document_key, running_totals, spare_name, stored, utf8
 from dockcast.llm.hamming import HammingIndex, window_fingerprints
+from dockcast.llm.overlap import OverlapIndex
 
 _BYTES_AT_ONCE = 1 << 20
 _PROBES_AT_ONCE = 1 << 22
@@ -44,10 +45,13 @@ class Search:
 
     Words are runs of letters and digits, in any case. An item of fewer than ``shingle_words`` words
     is too common a phrase to tell anything, and matches nothing.
+
+    Every window that reaches ``min_similarity`` is found. Giving a ``radius`` asks for an
+    approximate search instead, of only the windows whose SimHash is within so many bits of an item.
     """
 
     shingle_words: int = 5
-    radius: int = 11
+    radius: int | None = None
     min_similarity: float = 0.8
     shard_bytes: int = 4 << 20
 
@@ -60,25 +64,20 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return window_hashes(span_hashes(data, starts, ends), width), np.searchsorted(starts, bounds)
 
 
-class _Shard:
-    """Some benchmark items, indexed by their number of shingles and their fingerprints."""
+class _FingerprintIndex:
+    """Items, given one after the other, indexed by their number of shingles and their SimHash."""
 
-    def __init__(self, items: list[tuple], search: Search):
-        self._search, self._ids = search, [item_id for item_id, _ in items]
-        texts = pa.array([text for _, text in items], pa.string())
-        self._shingles, self._bounds = shingle_hashes(texts, search.shingle_words)
-        sizes = np.diff(self._bounds) - search.shingle_words + 1
-        self._by_size = {}
-        for size in np.unique(sizes[sizes > 0]).tolist():
+    def __init__(self, shingles: np.ndarray, sizes: np.ndarray, radius: int):
+        self._by_size, starts = {}, sizes.cumsum() - sizes
+        for size in np.unique(sizes).tolist():
             members = np.flatnonzero(sizes == size)
-            joined = self._shingles[expand_ranges(self._bounds[members], sizes[members])]
+            joined = shingles[expand_ranges(starts[members], sizes[members])]
             prints = window_fingerprints(joined, [size])[0][::size].copy()
-            self._by_size[size] = members, HammingIndex(prints, search.radius)
+            self._by_size[size] = members, HammingIndex(prints, radius)
 
-    def _candidates(self, shingles: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    def windows(self, shingles: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Start and size of each window whose fingerprint is near that of an item, and the item."""
-        if not (sizes := list(self._by_size)):
-            return
+        sizes = list(self._by_size)
         stride = _PROBES_AT_ONCE // len(sizes)
         for offset in range(0, len(shingles), stride):
             prints = window_fingerprints(shingles[offset : offset + stride + sizes[-1]], sizes)
@@ -87,6 +86,28 @@ class _Shard:
                 for start, member in sorted(index.near(probes[:stride])):
                     yield offset + start, size, members[member]
 
+
+class _Shard:
+    """Some benchmark items, and an index of those that have a shingle."""
+
+    def __init__(self, items: list[tuple], search: Search):
+        self._search, self._ids = search, [item_id for item_id, _ in items]
+        texts = pa.array([text for _, text in items], pa.string())
+        self._shingles, self._bounds = shingle_hashes(texts, search.shingle_words)
+        sizes = np.diff(self._bounds) - search.shingle_words + 1
+        self._indexed, sizes = np.flatnonzero(sizes > 0), sizes[sizes > 0]
+        joined = self._shingles[expand_ranges(self._bounds[self._indexed], sizes)]
+        if search.radius is None:
+            self._index = OverlapIndex(joined, sizes, search.min_similarity)
+        else:
+            self._index = _FingerprintIndex(joined, sizes, search.radius)
+
+    def _candidates(self, shingles: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Start and size of each window that is to be compared with an item, and the item."""
+        if len(self._indexed):
+            for start, size, member in self._index.windows(shingles):
+                yield start, size, self._indexed[member]
+
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the most similar window of each item that it holds."""
         extra = self._search.shingle_words - 1
@@ -149,7 +170,7 @@ def find_leaks(
 
     An entry has the ``item_id`` and the ``similarity``, ``first_word`` (from 0) and ``n_words`` of
     the most similar window, the first among equals. A verbatim item is always found, whatever its
-    case and punctuation. An edited one is found if its window also lies within the radius.
+    case and punctuation. So is an edited one that is similar enough, unless a radius is given.
 
     Null and empty texts, on either side, match nothing, and neither does an item longer than the
     document. Long texts are searched in full. Repeated documents get equal results and repeated

@@ -2,13 +2,13 @@
 
 import re
 from collections import Counter
+from random import Random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from dockcast.llm import tables
-from dockcast.llm.decontamination import Search, drop_contaminated, find_leaks, shingle_hashes
+from dockcast.llm.decontamination import Search, drop_contaminated, find_leaks
 from dockcast.llm.hamming import HammingIndex, window_fingerprints
 from dockcast.llm.queries import benchmark_leaks
 from tests.builders import frame
@@ -29,20 +29,14 @@ def benchmark_of(spark, texts: list):
     return frame(spark, list(enumerate(texts)), "item_id BIGINT, text STRING")
 
 
-def plain_fingerprint(words: list[str]) -> np.ndarray:
-    hashes, _ = shingle_hashes(pa.array([" ".join(words)]), 5)
-    return np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).mean(axis=0) > 0.5
-
-
 def best_similarity(text: str | None, item: str) -> float:
-    """The highest similarity among the item-sized windows within 11 bits of the item."""
+    """The highest similarity among all item-sized windows."""
     found, wanted = (re.findall(r"\w+", of.lower()) for of in (text or "", item))
     scores = [0.0]
     for at in range(len(found) - len(wanted) + 1):
         pair = found[at : at + len(wanted)], wanted
         own, other = (Counter(tuple(w[n : n + 5]) for n in range(len(w) - 4)) for w in pair)
-        if own & other and np.not_equal(*map(plain_fingerprint, pair)).sum() <= 11:
-            scores.append((own & other).total() / (own | other).total())
+        scores.append((own & other).total() / (own | other).total())
     return max(scores)
 
 
@@ -93,14 +87,36 @@ def test_leaks_are_those_of_all_windows_in_one_shard_or_several(spark, shard_byt
         assert [(leak["item_id"], leak["similarity"]) for leak in row["leaks"]] == expected
 
 
-def test_all_verbatim_items_and_most_with_a_changed_word_are_found(spark):
+def test_all_items_with_a_changed_word_are_found_and_most_within_a_radius(spark):
     items = [prose(60, 700 + number) for number in range(200)]
     quotes = [*items, *(edited(item, 30) for item in items)]
     docs = documents(spark, [f"{prose(9, 1)} {quote} {prose(9, 2)}" for quote in quotes])
-    found = [bool(row["leaks"]) for row in records(find_leaks(docs, benchmark_of(spark, items)))]
+    benchmark = benchmark_of(spark, items)
+    assert all(row["leaks"] for row in records(find_leaks(docs, benchmark)))
+    found = [bool(row["leaks"]) for row in records(find_leaks(docs, benchmark, Search(radius=11)))]
     assert all(found[:200]) and sum(found[200:]) > 160
 
 
+def test_edited_items_right_at_the_threshold_are_all_found(spark):
+    items = [prose(49, 900 + number) for number in range(200)]
+    docs = documents(spark, [edited(item, 24) for item in items])
+    found = [row["leaks"] for row in records(find_leaks(docs, benchmark_of(spark, items)))]
+    window = {"similarity": 0.8, "first_word": 0, "n_words": 49}
+    assert found == [[{"item_id": number, **window}] for number in range(200)]
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.8, 1])
+def test_items_that_repeat_and_share_shingles_are_found_at_any_threshold(spark, threshold):
+    random = Random(1)
+    items = [" ".join(random.choices("aab", k=count)) for count in range(5, 50, 4)]
+    texts = [edited(f"{a} {b}", random.randrange(60)) for a in items for b in items[::4]]
+    search = Search(min_similarity=threshold)
+    for row in records(find_leaks(documents(spark, texts), benchmark_of(spark, items), search)):
+        scores = enumerate(best_similarity(row["text"], item) for item in items)
+        expected = [(item_id, score) for item_id, score in scores if score >= threshold]
+        assert [(leak["item_id"], leak["similarity"]) for leak in row["leaks"]] == expected
+
+
 def test_a_leak_at_the_end_of_a_very_long_text_is_located(spark):
     docs = documents(spark, [f"{prose(200_000, 1)} {ITEMS[1]}"])
     benchmark = benchmark_of(spark, [ITEMS[1], *(prose(20 + n, 600 + n) for n in range(40))])
