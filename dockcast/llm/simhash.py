@@ -8,6 +8,9 @@ variants finds all close pairs, and their bit distance is verified.
 Copies share one fingerprint and enter the index once. A variant that too many different
 fingerprints share is split by the same scheme, applied to the bits that it leaves open. No link is
 lost on the way.
+
+The tables here grow with the corpus and take many times their file size in memory, so they are
+joined by merging and never broadcast.
 """
 
 from functools import reduce
@@ -97,7 +100,8 @@ def _close_neighbours(prints: DataFrame, max_distance: int, bucket_size: int) ->
         members = stored(with_summary(variants, shared, signature), "variants")
         probes = members.filter(small)
         index = probes.groupBy(*signature).agg(F.collect_list("node").alias("bucket"))
-        found.append(probes.join(index, signature).select("node", close.alias("neighbours")))
+        probed = probes.join(index.hint("merge"), signature)
+        found.append(probed.select("node", close.alias("neighbours")))
         crowded = members.filter(~small).select("node", "mask").distinct()
     return reduce(DataFrame.unionByName, found)
 
@@ -124,7 +128,8 @@ def _groups(
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     nodes = prints.select("node").repartition(tasks, F.xxhash64("node"))
     roots = component_roots(spanning_links(_close_neighbours(nodes, max_distance, bucket_size)))
-    return rows, prints.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = prints.join(roots.hint("merge"), "node", "left")
+    return rows, rooted.withColumn("root", F.coalesce("root", "node"))
 
 
 def near_duplicate_groups(
@@ -169,6 +174,6 @@ def drop_near_duplicates(
     """
     _, prints = _groups(docs, shingle_words, max_distance, bucket_size, id_column, text_column)
     key = spare_name(docs, "key")
-    keepers = prints.groupBy("root").agg(F.min("doc").alias(key))
+    keepers = prints.groupBy("root").agg(F.min("doc").alias(key)).hint("merge")
     keyed = docs.withColumn(key, document_key(id_column, text_column))
     return one_row_per(keyed, key, text_column).join(keepers, key, "semi").drop(key)

@@ -7,6 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from dockcast.llm import tables
+from dockcast.llm.frames import stored
 from dockcast.llm.queries import simhash_groups
 from dockcast.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.comparison import assert_rows, rows_of
@@ -20,6 +21,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from tests.plan_checks import recorded_plans
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -71,5 +73,13 @@ def test_one_row_of_each_group_stays_despite_null_ids_and_repeated_rows(spark):
     assert kept.columns == docs.columns and untouched_columns(records(kept)) == set(CLASHING)
 
 
+def test_dropping_copies_broadcasts_nothing_however_small_the_files_are(spark):
+    docs = stored(documents(spark, [prose(80, seed % 5) for seed in range(20)]), "documents")
+    with recorded_plans() as plans:
+        kept = records(drop_near_duplicates(docs))
+    assert [row["doc_id"] for row in kept] == [0, 1, 2, 3, 4]
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []

@@ -17,11 +17,8 @@ def _physical_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def only_scalable_plans() -> Iterator[None]:
-    """Fail if anything written, kept or fetched in the block has a plan that cannot scale.
-
-    That is Python on the executors, a join of all pairs, or a window over a whole station.
-    """
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of everything that is written, kept or fetched in the block."""
     plans = []
 
     def recording(action):
@@ -35,6 +32,16 @@ def only_scalable_plans() -> Iterator[None]:
         patch.setattr(ClassicDataFrame, "write", property(recording(ClassicDataFrame.write.fget)))
         for name in ("checkpoint", "persist", "collect", "toArrow"):
             patch.setattr(ClassicDataFrame, name, recording(getattr(ClassicDataFrame, name)))
-        yield
+        yield plans
     assert plans
+
+
+@contextmanager
+def only_scalable_plans() -> Iterator[None]:
+    """Fail if anything written, kept or fetched in the block has a plan that cannot scale.
+
+    That is Python on the executors, a join of all pairs, or a window over a whole station.
+    """
+    with recorded_plans() as plans:
+        yield
     assert not re.findall(f"{_PYTHON_OR_ALL_PAIRS}|{_WHOLE_STATION_WINDOW}", "".join(plans))
