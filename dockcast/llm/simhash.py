@@ -152,7 +152,8 @@ def near_duplicate_groups(
     """
     rows, prints = _groups(docs, shingle_words, max_distance, bucket_size, id_column, text_column)
     names = prints.groupBy("root").agg(F.min("id").alias("component_id"))
-    return rows.join(with_summary(prints.select("node", "root"), names, ["root"]), "node").select(
+    named = with_summary(prints.select("node", "root"), names, ["root"])
+    return rows.join(named.hint("merge"), "node").select(
         F.col("id").alias(id_column),
         F.lower(F.lpad(F.hex("node"), 16, "0")).alias("fingerprint"),
         "component_id",

@@ -81,5 +81,13 @@ def test_dropping_copies_broadcasts_nothing_however_small_the_files_are(spark):
     assert not any("Broadcast" in plan for plan in plans)
 
 
+def test_naming_groups_broadcasts_nothing_however_small_the_files_are(spark):
+    texts = [prose(80, seed % 5) for seed in range(20)]
+    with recorded_plans() as plans:
+        groups = near_duplicate_groups(documents(spark, texts)).collect()
+    assert sorted(groups) == groups_by_all_pairs(dict(enumerate(texts)))
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
