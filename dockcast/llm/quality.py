@@ -7,17 +7,18 @@ whose parts average out.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from zstandard import ZstdCompressor
 
 from dockcast.llm.arrays import window_hashes
-from dockcast.llm.frames import utf8, with_fields
+from dockcast.llm.frames import exact_quantiles, stored, utf8, with_fields
 
 # Length in bytes, then the lowest and highest ratio. Wide enough for prose in any common script.
 PROSE_BANDS = (
@@ -39,7 +40,7 @@ _WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _SYMBOLS = b"#*$%&|<>"
 _EXAMPLES_PER_BAND = 30
-_CHUNKS_PER_EXAMPLE = 8
+_BAND_ENDS = (0.005, 0.995)
 _TREND_OCTAVES = 2
 # About what the frame and the code tables take in a compressed text of any length.
 _HEADER_BYTES = 64
@@ -105,14 +106,17 @@ def _ratio(compressor: ZstdCompressor, text: bytes) -> float:
     return len(compressor.compress(text)) / len(text) if text else 1.0
 
 
-def _odd_chunk_share(compressor: ZstdCompressor, text: bytes, rules: Rules) -> float:
+def _chunk_ratios(compressor: ZstdCompressor, text: bytes, size: int) -> list[float]:
     """The last chunk ends with the text, so all chunks have the size that the band is for."""
-    size, (low, high) = rules.chunk_bytes, rules.chunk_band
     if len(text) < size:
-        return 0.0
+        return []
     starts = [*range(0, len(text) - size, size), len(text) - size]
-    odd = sum(not low <= _ratio(compressor, text[at : at + size]) <= high for at in starts)
-    return odd / len(starts)
+    return [_ratio(compressor, text[at : at + size]) for at in starts]
+
+
+def _odd_chunk_share(compressor: ZstdCompressor, text: bytes, rules: Rules) -> float:
+    ratios, (low, high) = _chunk_ratios(compressor, text, rules.chunk_bytes), rules.chunk_band
+    return sum(not low <= ratio <= high for ratio in ratios) / max(len(ratios), 1)
 
 
 def _judge(compressor: ZstdCompressor, text: bytes, low: float, high: float, rules: Rules) -> dict:
@@ -179,54 +183,71 @@ def drop_low_quality(
 
 
 def _measured(compressor: ZstdCompressor, text: bytes, size: int) -> dict:
-    """Each text gives equally many chunks, evenly spread, so that no long one decides the band."""
-    count = _CHUNKS_PER_EXAMPLE if len(text) >= size else 0
-    starts = np.linspace(0, len(text) - size, count, dtype=int)
-    chunks = [_ratio(compressor, text[at : at + size]) for at in starts]
+    chunks = _chunk_ratios(compressor, text, size)
     return {"length": len(text), "ratio": _ratio(compressor, text), "chunks": chunks}
 
 
-def _examples(texts: DataFrame, trusted: DataFrame, rules: Rules, count: int) -> list[Row]:
-    """Measure ``count`` trusted texts at most: about as many of each octave of length, or all."""
+def _examples(texts: DataFrame, trusted: DataFrame, rules: Rules) -> DataFrame:
+    """The ``length``, ``ratio`` and ratios of all ``chunks`` of every different trusted text."""
 
     @F.arrow_udf(from_arrow_type(_EXAMPLE))
     def compression_ratios(batch: pa.Array) -> pa.Array:
         compressor, size = ZstdCompressor(level=rules.level), rules.chunk_bytes
         return pa.array([_measured(compressor, text.as_py(), size) for text in batch], _EXAMPLE)
 
-    texts = texts.filter(F.length("text") > 0)
+    measured = texts.select(
+        "id", F.xxhash64("text").alias("text_hash"), compression_ratios("text").alias("example")
+    )
+    # Only the figures are shuffled. Spark would run a semi join first, and so shuffle the texts.
+    good = measured.join(trusted.distinct().hint("merge"), "id")
+    return stored(good.select("text_hash", "example.*").distinct().drop("text_hash"), "examples")
+
+
+def _trial_ids(texts: DataFrame, trusted: DataFrame, count: int) -> DataFrame:
+    """``count`` trusted ids at most: about as many of each octave of length, or all."""
     octaves = texts.select("id", F.floor(F.log2(F.length("text"))).alias("octave"))
     octaves = octaves.join(trusted, "id", "semi").distinct()
     counted = octaves.join(F.broadcast(octaves.groupBy("octave").count()), "octave")
     # A hash scaled to the octave's size stands in for a rank, which would sort it in one task.
     rank = F.abs(F.xxhash64("id").cast("double")) * F.col("count")
-    chosen = counted.orderBy(rank, "id").limit(count).select("id")
-    measured = (
-        texts.join(F.broadcast(chosen), "id", "semi")
-        .select(compression_ratios("text").alias("example"))
-        .select("example.*")
-        .distinct()
-    )
-    return measured.orderBy(F.xxhash64("length", "ratio")).limit(count).collect()
+    return counted.orderBy(rank, "id").limit(count).select("id")
 
 
-def _limits(ratios: np.ndarray, slack: tuple[float, float]) -> tuple[float, float]:
-    low, high = np.quantile(ratios, [0.005, 0.995]) + ratios.std() * np.array([-1, 1]) * slack
-    return float(low), float(high)
+def _limits(
+    ends: Sequence[float], deviation: float, slack: tuple[float, float]
+) -> tuple[float, float]:
+    return float(ends[0] - slack[0] * deviation), float(ends[1] + slack[1] * deviation)
 
 
-def _fitted_band(
-    length: int, examples: np.ndarray, slack: tuple[float, float], reach: float = 1
-) -> _Band | None:
-    """Limits at ``length`` from the examples within ``reach`` octaves, if there are enough."""
-    octaves, ratios = np.log2(examples[:, 0] / length), examples[:, 1]
-    near, wider = np.abs(octaves) <= reach, np.abs(octaves) <= max(reach, _TREND_OCTAVES)
-    distinct = np.unique(octaves[near])
-    if len(distinct) < _EXAMPLES_PER_BAND or not distinct[0] < 0 < distinct[-1]:
-        return None
-    levelled = ratios[near] - np.polyfit(octaves[near], ratios[near], 1)[0] * octaves[near]
-    trend = min(np.polyfit(octaves[wider], np.log2(ratios[wider]), 1)[0], 0)
-    return _Band(length, *_limits(levelled, slack), float(np.median(levelled)), float(trend))
+def _fitted_bands(
+    examples: DataFrame, lengths: list[int], slack: tuple[float, float], reach: float = 1
+) -> list[_Band]:
+    """Limits at each of ``lengths`` that has enough examples within ``reach`` octaves."""
+    band, length, octaves, ratio = map(F.col, ("band", "length", "octaves", "ratio"))
+    around = (
+        examples.select("length", "ratio", F.explode(F.lit(lengths)).alias("band"))
+        .withColumn("octaves", F.log2(length / band))
+        .filter(F.abs(octaves) <= max(reach, _TREND_OCTAVES))
+    )
+    near = F.abs(octaves) <= reach
+    lines = around.groupBy("band").agg(
+        F.count_distinct(F.when(near, length)).alias("lengths"),
+        (F.bool_or(near & (length < band)) & F.bool_or(near & (length > band))).alias("enclosed"),
+        F.regr_slope(ratio, F.when(near, octaves)).alias("slope"),
+        F.regr_slope(F.log2(ratio), octaves).alias("trend"),
+    )
+    lines = lines.filter(F.col("enclosed") & (F.col("lengths") >= _EXAMPLES_PER_BAND)).collect()
+    if not lines:
+        return []
+    slope = F.coalesce(*(F.when(band == line.band, line.slope) for line in lines))
+    levelled = around.filter(near & slope.isNotNull()).withColumn("ratio", ratio - slope * octaves)
+    deviations = dict(levelled.groupBy("band").agg(F.stddev_pop(ratio)).collect())
+    quantiles = exact_quantiles(levelled, "band", "ratio", [0.5, *_BAND_ENDS])
+    trends = {line.band: min(line.trend, 0.0) for line in lines}
+    return [
+        _Band(at, *_limits(ends, deviations[at], slack), middle, trends[at])
+        for at, (middle, *ends) in sorted(quantiles.collect())
+    ]
 
 
 def _band_at(length: int, fitted: list[_Band]) -> tuple[int, float, float]:
@@ -249,42 +270,67 @@ def _band_at(length: int, fitted: list[_Band]) -> tuple[int, float, float]:
     return length, low, high
 
 
-def _fitted_rules(rules: Rules, sample: list[Row], slack: tuple[float, float]) -> Rules:
-    examples = np.array([(row["length"], row["ratio"]) for row in sample], float).reshape(-1, 2)
+def _text_bands(
+    examples: DataFrame, rules: Rules, slack: tuple[float, float]
+) -> tuple[tuple[int, float, float], ...]:
     lengths = [band[0] for band in rules.bands]
-    fitted = [_fitted_band(length, examples, slack) for length in lengths]
-    if sample and not any(fitted):
-        fitted = [_fitted_band(int(np.median(np.unique(examples[:, 0]))), examples, slack, np.inf)]
-    if fitted := [band for band in fitted if band]:
-        rules = replace(rules, bands=tuple(_band_at(length, fitted) for length in lengths))
-    else:
+    fitted = _fitted_bands(examples, lengths, slack)
+    if not fitted:
+        seen = examples.select(F.lit(0).alias("corpus"), "length").distinct()
+        if seen.count() >= _EXAMPLES_PER_BAND:
+            (median,) = exact_quantiles(seen, "corpus", "length", [0.5]).first().quantiles
+            fitted = _fitted_bands(examples, [int(median)], slack, np.inf)
+    if not fitted:
         logging.getLogger(__name__).warning("too few good examples to fit the whole-text bands")
-    chunks = [row["chunks"] for row in sample if row["chunks"]]
-    if len(chunks) >= _EXAMPLES_PER_BAND:
-        return replace(rules, chunk_band=_limits(np.array(chunks), slack))
-    logging.getLogger(__name__).warning("too few good examples to fit the chunk band")
-    return rules
+        return rules.bands
+    return tuple(_band_at(length, fitted) for length in lengths)
+
+
+def _chunk_band(
+    examples: DataFrame, rules: Rules, slack: tuple[float, float]
+) -> tuple[float, float]:
+    """The chunks of a text share a weight of one, so that no long text decides the band.
+
+    A chunk compresses to whole bytes, so there are about ``chunk_bytes`` different ratios at most.
+    """
+    # Decimal weights sum to the same in any order.
+    weight = (1 / F.size("chunks")).cast("decimal(16, 15)")
+    weighted = examples.filter(F.size("chunks") > 0).withColumn("weight", weight)
+    chunks = weighted.select(F.explode("chunks").alias("ratio"), "weight")
+    histogram = sorted(chunks.groupBy("ratio").agg(F.sum("weight")).collect())
+    ratios, weights = np.array(histogram, float).reshape(-1, 2).T
+    if round(weights.sum()) < _EXAMPLES_PER_BAND:
+        logging.getLogger(__name__).warning("too few good examples to fit the chunk band")
+        return rules.chunk_band
+    ends = np.quantile(ratios, _BAND_ENDS, weights=weights, method="inverted_cdf")
+    return _limits(ends, np.sqrt(np.cov(ratios, aweights=weights, ddof=0)), slack)
 
 
 def fit_bands(
     docs: DataFrame,
     trusted_ids: DataFrame,
     rules: Rules | None = None,
-    max_examples: int = 20_000,
+    max_examples: int | None = None,
     slack: tuple[float, float] = (0.75, 4.0),
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> Rules:
     """Fit the whole-text bands and the chunk band of ``rules`` to documents known to be good.
 
-    At most ``max_examples`` of the ``trusted_ids`` are used, chosen by hash within each octave of
-    length, so rare lengths keep their examples. A band covers the middle 99% of the examples around
-    its length, and ``slack`` standard deviations more below and above. Copies count once.
+    Every document of ``trusted_ids`` counts, with all its chunks, and copies count once. A band
+    covers the middle 99% of the examples around its length, by exact quantiles, and ``slack``
+    standard deviations more below and above. To try how well fewer ratings would do, give
+    ``max_examples``: so many are chosen by hash, about equally from each octave of length.
 
     A length with too few examples gets the nearest fitted band, carried along the fitted trend.
     The given limits stay, with a warning, only if all lengths together have too few examples.
     """
     rules = rules or Rules()
     texts = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
+    texts = texts.filter(F.length("text") > 0)
     trusted = trusted_ids.select(F.col(id_column).alias("id"))
-    return _fitted_rules(rules, _examples(texts, trusted, rules, max_examples), slack)
+    if max_examples is not None:
+        trusted = _trial_ids(texts, trusted, max_examples)
+    examples = _examples(texts, trusted, rules)
+    bands, chunk_band = _text_bands(examples, rules, slack), _chunk_band(examples, rules, slack)
+    return replace(rules, bands=bands, chunk_band=chunk_band)

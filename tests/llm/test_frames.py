@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from dockcast.llm.arrays import portions, span_hashes, whole_groups, window_hashes
 from dockcast.llm.components import component_roots
-from dockcast.llm.frames import document_key, one_row_per, running_totals, stored, with_summary
+from dockcast.llm.frames import (
+    document_key,
+    exact_quantiles,
+    one_row_per,
+    running_totals,
+    stored,
+    with_summary,
+)
 from dockcast.session import configured
 from tests.builders import frame
 from tests.comparison import assert_rows
@@ -29,6 +36,16 @@ def test_running_totals_carry_over_the_ranges_of_a_large_group(spark):
     assert_rows(sums.select("id", "total"), list(enumerate(expected)))
 
 
+def test_quantiles_are_exact_across_ranges_and_ties(spark):
+    groups = {0: np.random.default_rng(3).integers(0, 200, 500).tolist(), 1: [7], 2: [1, 4]}
+    pairs = [(group, value) for group, values in groups.items() for value in values]
+    rows, shares = frame(spark, pairs, "part INT, value INT"), [0, 0.005, 0.5, 0.995, 1]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = dict(exact_quantiles(rows, "part", "value", shares).collect())
+    for group, values in groups.items():
+        np.testing.assert_allclose(found[group], np.quantile(values, shares), 1e-12)
+
+
 def test_a_key_with_a_third_of_the_rows_is_split_when_its_summary_is_joined(spark, capsys):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
     rows = spark.range(0, 90_000, numPartitions=6).withColumn("key", key)

@@ -4,7 +4,9 @@ from base64 import encodebytes
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
+from zstandard import ZstdCompressor
 
 from dockcast.llm import tables
 from dockcast.llm.quality import PROSE_BANDS, drop_low_quality, fit_bands, judge_quality
@@ -106,6 +108,31 @@ def test_rare_lengths_keep_their_examples_in_a_bounded_sample(spark):
     assert sampled[32768] == pytest.approx(whole[32768])
 
 
+def plain_ratios(texts: list[str]) -> np.ndarray:
+    compressor = ZstdCompressor(level=3)
+    return np.array([len(compressor.compress(text.encode())) / len(text) for text in texts])
+
+
+def test_a_band_is_fitted_to_every_good_text_and_to_copies_once(spark):
+    good = [prose(28 + seed % 25, seed) for seed in range(21_000)]
+    docs = documents(spark, [*good, *good[:1] * 500, *(symbol_spam(text) for text in good[:500])])
+    fitted = fit_bands(docs, docs.filter("doc_id < 21500"))
+    octaves, ratios = np.log2([len(text) / 256 for text in good]), plain_ratios(good)
+    assert np.abs(octaves).max() <= 1
+    levelled = ratios - np.polyfit(octaves, ratios, 1)[0] * octaves
+    limits = np.quantile(levelled, [0.005, 0.995]) + levelled.std() * np.array([-0.75, 4])
+    assert fitted.bands[2] == pytest.approx((256, *limits), abs=1e-9)
+
+
+def test_the_chunk_band_is_fitted_to_every_chunk_and_texts_weigh_the_same(spark):
+    texts = [prose(6000, seed)[: 1024 * (32 if seed % 2 else 16)] for seed in range(31)]
+    chunks = [[text[at : at + 1024] for at in range(0, len(text), 1024)] for text in texts]
+    ratios = np.array([plain_ratios(own * (32 // len(own))) for own in chunks])
+    ends = np.quantile(ratios, [0.005, 0.995], method="inverted_cdf")
+    limits, docs = ends + ratios.std() * np.array([-0.75, 4]), documents(spark, texts)
+    assert fit_bands(docs, docs).chunk_band == pytest.approx(tuple(limits), abs=1e-9)
+
+
 def test_bands_fitted_to_half_the_ratings_sort_the_other_half(spark, sample_data):
     docs, labels = tables.documents(spark, sample_data), tables.labels(spark, sample_data)
     rules = fit_bands(docs, labels.filter("quality = 1 AND doc_id % 2 = 0"))
