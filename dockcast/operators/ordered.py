@@ -160,17 +160,31 @@ def _continues(
 
 
 def _merge(pieces: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Join each piece that ``continues`` to the one before, numbering a slice's runs from 1."""
-    so_far = _slice_order(key, "first_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        pieces.withColumn("run", F.sum(F.when(F.col("continues"), 0).otherwise(1)).over(so_far))
-        .groupBy(*key, "slice", "run", *values)
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("length").alias("length"),
-            F.max_by("next_at", "last_at").alias("next_at"),
-        )
+    """Join each piece that ``continues`` to the one before, numbering a slice's runs from 1.
+
+    A run is read off its last piece as the sorted rows pass. There can be nearly as many runs as
+    rows, and grouping would hold all those of a task in a hash table.
+    """
+    order = _slice_order(key, "first_at")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = ~F.col("continues").eqNullSafe(True)
+    last_pieces = pieces.withColumns(
+        {
+            "run": F.sum(starts.cast("int")).over(so_far),
+            "run_start": F.max(F.when(starts, F.col("first_at"))).over(so_far),
+            "rows_so_far": F.sum("length").over(so_far),
+            "ends_run": F.lead(starts, 1, True).over(order),
+        }
+    ).where("ends_run")
+    return last_pieces.select(
+        *key,
+        "slice",
+        "run",
+        *values,
+        F.col("run_start").alias("first_at"),
+        "last_at",
+        (F.col("rows_so_far") - F.lag("rows_so_far", 1, 0).over(order)).alias("length"),
+        "next_at",
     )
 
 

@@ -71,6 +71,13 @@ def test_runs_are_stitched_across_slices(series, shuffled, max_gap, width):
     assert_rows(ordered.runs(shuffled, ["key"], "time", ["value"], max_gap, width), expected)
 
 
+def test_runs_take_one_sort_per_shuffle_and_no_table_of_groups(shuffled, capsys):
+    ordered.runs(shuffled, ["key"], "time", ["value"], GAP).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan
+    assert plan.count("Sort [") == plan.count("Exchange") == 2
+
+
 @pytest.mark.parametrize("widths", [[1], [7], [5, 4], [1000]])
 def test_running_aggregates_see_only_strictly_earlier_rows(spark, widths):
     dice = random.Random(3)
